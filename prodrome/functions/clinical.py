@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prodrome.functions.numeric import finite_or_zero, number_or_zero
+from prodrome.functions.fields import number_or_zero
+from prodrome.functions.numeric import finite_or_zero
 
 # The known units, and how many of each make one metre or one kilogram.
 HEIGHT_UNITS = {"cm": 100.0, "in": 39.370}
@@ -15,19 +16,19 @@ WEIGHT_UNITS = {"kg": 1.0, "lbs": 2.20462262185}
 HEART_CODE_RANGE = (390.0, 495.0)
 
 
-def _converted(value: Column, unit: Column, known_units: Mapping[str, float]) -> Column:
-    by_unit = [F.when(unit == name, value / size) for name, size in known_units.items()]
-    return F.coalesce(*by_unit, F.lit(0.0))
+def _converted(value: Column, unit_field: str, known_units: Mapping[str, float]) -> Column:
+    sizes = " ".join(f"WHEN '{unit}' THEN {size}D" for unit, size in known_units.items())
+    return F.coalesce(value / F.expr(f"CASE `{unit_field}` {sizes} END"), F.lit(0.0))
 
 
-def height_in_metres(height: Column, unit: Column) -> Column:
+def height_in_metres(height: Column, unit_field: str) -> Column:
     """Convert a height. Units match exactly, and an unknown one gives 0."""
-    return _converted(height, unit, HEIGHT_UNITS)
+    return _converted(height, unit_field, HEIGHT_UNITS)
 
 
-def weight_in_kilograms(weight: Column, unit: Column) -> Column:
+def weight_in_kilograms(weight: Column, unit_field: str) -> Column:
     """Convert a weight. Units match exactly, and an unknown one gives 0."""
-    return _converted(weight, unit, WEIGHT_UNITS)
+    return _converted(weight, unit_field, WEIGHT_UNITS)
 
 
 def body_mass_index(height_m: Column, weight_kg: Column) -> Column:
@@ -35,8 +36,8 @@ def body_mass_index(height_m: Column, weight_kg: Column) -> Column:
     return finite_or_zero(F.try_divide(weight_kg, height_m * height_m))
 
 
-def is_heart_code(code: Column) -> Column:
+def is_heart_code(code_field: str) -> Column:
     """Whether a code's text reads as a number strictly inside ``HEART_CODE_RANGE``."""
     low, high = HEART_CODE_RANGE
-    number = number_or_zero(code)
+    number = number_or_zero(code_field)
     return (number > low) & (number < high)

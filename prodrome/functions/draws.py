@@ -21,9 +21,7 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
 
 
-def poisson_one(draw: Column) -> Column:
-    """Turn a uniform draw into a Poisson count with mean 1."""
-    count = F.when(draw < _POISSON_CDF[0], 0)
-    for value, share in enumerate(_POISSON_CDF[1:], start=1):
-        count = count.when(draw < share, value)
-    return count.otherwise(len(_POISSON_CDF))
+def poisson_one(draw: str) -> Column:
+    """Turn the named column of uniform draws into Poisson counts with mean 1."""
+    steps = " ".join(f"WHEN `{draw}` < {share}D THEN {count}" for count, share in enumerate(_POISSON_CDF))
+    return F.expr(f"CASE {steps} ELSE {len(_POISSON_CDF)} END")

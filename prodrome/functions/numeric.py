@@ -1,11 +1,8 @@
-"""Arithmetic that is safe under ANSI mode, and numbers read from text."""
+"""Arithmetic on doubles that may be extreme."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal text in ASCII digits: optional sign, point and exponent, with any ASCII padding.
-_DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-
 
 def is_finite(value: Column | str) -> Column:
     """False for the infinities and for NaN, which Spark orders above them."""
@@ -20,17 +17,3 @@ def finite_or_zero(value: Column) -> Column:
 def sigmoid(margin: Column | str) -> Column:
     """The logistic function; extreme margins give exactly 0 or 1."""
     return 1.0 / (1.0 + F.exp(F.negative(margin)))
-
-
-def try_number(text: Column) -> Column:
-    """Finite decimal text as a double, else null.
-
-    Stricter than a cast, which would also read ``NaN``, ``inf``, ``1d`` and hexadecimal text.
-    """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
-
-
-def number_or_zero(text: Column) -> Column:
-    """A reading as a double; anything that is no number counts as 0."""
-    return F.coalesce(try_number(text), F.lit(0.0))

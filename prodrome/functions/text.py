@@ -1,4 +1,4 @@
-"""Fields of export rows and records, and names taken from paths."""
+"""Fields cut out of whole CSV records, and names taken from paths."""
 
 import re
 
@@ -11,16 +11,6 @@ _FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
 _LAST_WORD = r"(?<!\w)(\w+)(?:\.csv)?(?![\s\S])"
 
 
-def is_present(text: Column) -> Column:
-    """Whether a field holds anything at all; white space counts as something."""
-    return F.isnotnull(text) & (text != "")
-
-
-def or_empty(name: str) -> Column:
-    """The named column with ``''`` in place of null."""
-    return F.coalesce(name, F.lit("")).alias(name)
-
-
 def has_csv_field(record: Column, position: int) -> Column:
     """Whether a CSV record is long enough to have a field at ``position``, counted from 0."""
     return record.rlike(rf"\A(?:{_FIELD},){{{position}}}")

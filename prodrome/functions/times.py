@@ -3,25 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))"
-_INSTANT = rf"\A{_DAY}T{_CLOCK}{_OFFSET}\z"
-
-
-def is_instant(text: Column) -> Column:
-    """Whether text is a real ``yyyy-MM-ddTHH:mm:ss`` time with ``Z`` or an offset of up to 18 hours.
-
-    The offset may be written ``hh``, ``hhmm`` or ``hh:mm``. Null text gives false. Only the day is
-    parsed here, so a query that never uses the time doesn't pay for the full conversion.
-    """
-    return text.rlike(_INSTANT) & F.isnotnull(text.try_cast("date"))
-
-
-def to_instant(text: Column) -> Column:
-    """The timestamp named by text that passed ``is_instant``."""
-    return text.try_cast("timestamp")
-
 
 def earlier_by(instant: Column | str, milliseconds: int) -> Column:
     """Go back by elapsed time. Subtracting an interval would follow daylight saving instead."""

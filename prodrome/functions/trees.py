@@ -1,6 +1,6 @@
 """Decision trees as a column expression."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -25,32 +25,27 @@ class Node(NamedTuple):
     vote: int | None = None
 
 
-def forest_votes(nodes: Iterable[Node], indices: Column, values: Column) -> Column:
+def forest_votes(nodes: Sequence[Node], indices: Column, values: Column) -> Column:
     """How many trees lead a sparse vector to a leaf that votes 1. A missing node gives no vote.
 
-    The forest is a single array literal that each row walks by position. Nested ``CASE``
+    The splits are laid out in array literals that each row walks by position. Nested ``CASE``
     expressions would grow the generated code with every node.
     """
-    nodes = list(nodes)
     splits = [node for node in nodes if node.vote is None]
     position = {(node.tree_id, node.node_no): at for at, node in enumerate(splits)}
     position |= {(node.tree_id, node.node_no): _VOTE for node in nodes if node.vote == 1}
-    steps = [
-        {
-            "feature": node.feature_index,
-            "threshold": node.threshold,
-            "low": position.get((node.tree_id, 2 * node.node_no), _NO_VOTE),
-            "high": position.get((node.tree_id, 2 * node.node_no + 1), _NO_VOTE),
-        }
-        for node in splits
-    ]
-    step_at = constant(steps, "array<struct<feature int, threshold double, low int, high int>>")
+
+    def children(side: int) -> Column:
+        found = [position.get((node.tree_id, 2 * node.node_no + side), _NO_VOTE) for node in splits]
+        return constant(found, "array<int>")
+
+    features = constant([node.feature_index for node in splits], "array<int>")
+    thresholds = constant([node.threshold for node in splits], "array<double>")
     roots = constant([at for (_, node_no), at in position.items() if node_no == 1], "array<int>")
     levels = F.array_repeat(F.lit(0), max((node.node_no.bit_length() for node in splits), default=0))
 
     def descend(at: Column, _level: Column) -> Column:
-        step = step_at[at]
-        goes_low = value_at(indices, values, step["feature"]) <= step["threshold"]
-        return F.when(at < 0, at).when(goes_low, step["low"]).otherwise(step["high"])
+        goes_low = value_at(indices, values, features[at]) <= thresholds[at]
+        return F.when(at < 0, at).when(goes_low, children(0)[at]).otherwise(children(1)[at])
 
     return F.size(F.filter(roots, lambda root: F.aggregate(levels, root, descend) == _VOTE))

@@ -1,5 +1,7 @@
 """Bagged logistic regression."""
 
+from collections.abc import Iterable
+
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.param import TypeConverters
@@ -14,7 +16,7 @@ from prodrome.functions.numeric import sigmoid
 from prodrome.functions.vectors import dot, vector_entries, vector_size
 from prodrome.learning.base import BinaryModel, ClassifierColumns, Outputs, Stage, declare
 from prodrome.operators.features import FEATURE_NAME
-from prodrome.operators.sampling import DEFAULT_BAGS, bootstrap_copies
+from prodrome.operators.sampling import DEFAULT_BAGS, bootstrap_draws
 from prodrome.settings import DEFAULT_SEED
 
 MEAN_MARGIN, MEAN_PROBABILITY, MAJORITY_VOTE = RULES = ("mean_margin", "mean_probability", "majority_vote")
@@ -96,23 +98,23 @@ class BaggedLogisticRegression(
         "parallelism": 5,
     }
 
-    def _fit(self, dataset: DataFrame) -> LogisticEnsembleModel:
-        features, label = self.getFeaturesCol(), self.getLabelCol()
-        copies = F.lit(1)
+    def _draws(self, dataset: DataFrame, bag_ids: Iterable[int]) -> DataFrame:
         if self.getOrDefault(self.bootstrap):
-            copies = bootstrap_copies(self.getOrDefault(self.idCol), F.col("bag_id"), self.getSeed())
+            return bootstrap_draws(dataset, bag_ids, self.getSeed(), self.getOrDefault(self.idCol))
+        return dataset.withColumn("bag_id", F.explode(F.lit(list(bag_ids)))).withColumn("copies", F.lit(1))
 
-        bag_ids = list(range(self.getOrDefault(self.numBags)))
-        draws = dataset.withColumn("bag_id", F.explode(constant(bag_ids, "array<int>"))).groupBy("bag_id")
-        bags = sorted(draws.agg(F.sum(copies).alias("size"), F.max(vector_size(features)).alias("width")).collect())
+    def _fit(self, dataset: DataFrame) -> LogisticEnsembleModel:
+        features, label = self.getFeaturesCol(), self.getLabelCol()
+        bag_ids = range(self.getOrDefault(self.numBags))
+        shapes = F.sum("copies").alias("size"), F.max(vector_size(features)).alias("width")
+        bags = sorted(self._draws(dataset, bag_ids).groupBy("bag_id").agg(*shapes).collect())
         if not bags:
             raise ValueError("Logistic regression needs at least one row and one bag.")
 
         def fit_bag(bag_id: int) -> list[float]:
             if not bags[bag_id].size:
                 return [0.0] * bags[bag_id].width
-            repeated = F.explode(F.array_repeat(F.lit(0), copies))
-            sample = dataset.withColumn("bag_id", F.lit(bag_id)).select(features, label, repeated)
+            sample = self._draws(dataset, [bag_id]).selectExpr("*", "explode(array_repeat(0, copies))")
             learner = LogisticRegression(
                 featuresCol=features,
                 labelCol=label,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.clinical import HEIGHT_UNITS, WEIGHT_UNITS
-from prodrome.functions.numeric import try_number
-from prodrome.functions.text import or_empty
+from prodrome.functions.fields import or_empty, try_number
 
 
 def unknown_units(vital_export: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def unreadable_lab_values(lab_export: DataFrame) -> DataFrame:
     """Per lab test, the unreadable results, and the mean with and without them as zeros."""
     return (
         lab_export.where("accepted")
-        .select(or_empty("lab_name"), try_number(F.col("value_text")).alias("number"))
+        .select(or_empty("lab_name"), try_number("value_text").alias("number"))
         .groupBy("lab_name")
         .agg(
             F.count("*").alias("results"),

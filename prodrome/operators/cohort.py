@@ -23,7 +23,7 @@ def _is_diagnosis() -> Column:
 
 
 def _has_code(code: str) -> Column:
-    return _is_diagnosis() & (F.col("feature") == code)
+    return F.col("icd9_code") == code
 
 
 def _before_cut(time: str, gap_ms: int) -> Column:
@@ -168,7 +168,7 @@ def target_feasibility(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataF
     Events shrink to one row per patient and heart code, plus one for all their other events, before
     anything is gathered by patient.
     """
-    heart_code = F.when(_is_diagnosis() & is_heart_code(F.col("feature")), F.col("feature"))
+    heart_code = F.when(is_heart_code("icd9_code"), F.col("icd9_code"))
     firsts = events.groupBy("patient_id", heart_code.alias("icd9_code")).agg(
         F.min("event_time").alias("onset_time"), F.bool_or(_is_diagnosis()).alias("diagnosed")
     )

@@ -1,7 +1,7 @@
 """Validate all-text exports and turn their accepted rows into typed tables.
 
-Ids, codes and names are never trimmed, case-folded or merged, and repeated rows stay. Everything
-here but ``tally_codes`` also works on streams.
+Ids, codes and names are never trimmed, case-folded or merged, and repeated rows stay. Screening and
+the loaders of single exports also work on streams.
 """
 
 from collections.abc import Mapping
@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.clinical import body_mass_index, height_in_metres, weight_in_kilograms
-from prodrome.functions.numeric import number_or_zero
-from prodrome.functions.text import is_present, or_empty
-from prodrome.functions.times import is_instant, to_instant
+from prodrome.functions.fields import is_instant, is_present, number_or_zero, or_empty, to_instant
 from prodrome.sources.layouts import CODES, INPATIENT, LABS, MEDICATIONS, OUTPATIENT, VITALS
 
 DIAGNOSIS, LAB, MEDICATION, VITAL = EVENT_SOURCES = ("diagnosis", "lab", "medication", "vital")
+EVENT_COLUMNS = ["patient_id", "event_time", "event_source", "feature", "event_value"]
 
 REPAIRED = "repaired_encounter"
 VISIT_SETTINGS = {INPATIENT: "inpatient", OUTPATIENT: "outpatient", REPAIRED: "repaired"}
@@ -39,15 +38,13 @@ def screen(export: DataFrame) -> DataFrame:
     A row needs its encounter id, its patient id and a valid date, as far as its export has them.
     """
     columns = export.columns
-    has_id = {name: is_present(F.col(name)) for name in ("encounter_id", "patient_id") if name in columns}
-    has_date = [is_instant(F.col("date_text"))] if "date_text" in columns else []
-    missing_id = [F.when(~present, f"missing_{name}") for name, present in has_id.items()]
-    refused = ~F.col("accepted")
-    return export.withColumn("accepted", reduce(and_, [*has_id.values(), *has_date])).withColumns(
-        {
-            "reason": F.when(refused, F.coalesce(*missing_id, F.lit("invalid_date"))),
-            "raw_row": F.when(refused, F.to_json(F.struct(*columns), {"timeZone": "UTC"})),
-        }
+    ids = [name for name in ("encounter_id", "patient_id") if name in columns]
+    checks = [is_present(name) for name in ids] + ([is_instant("date_text")] if "date_text" in columns else [])
+    missing_ids = " ".join(f"WHEN coalesce({name}, '') = '' THEN 'missing_{name}'" for name in ids)
+    return export.withColumn("accepted", reduce(and_, checks)).selectExpr(
+        "*",
+        f"CASE WHEN accepted THEN NULL {missing_ids} ELSE 'invalid_date' END AS reason",
+        f"if(accepted, NULL, to_json(struct({', '.join(columns)}), map('timeZone', 'UTC'))) AS raw_row",
     )
 
 
@@ -74,7 +71,7 @@ def quarantine(exports: Exports) -> DataFrame:
 
 
 def _event_time() -> Column:
-    return to_instant(F.col("date_text")).alias("event_time")
+    return to_instant("date_text").alias("event_time")
 
 
 def medications(screened: DataFrame) -> DataFrame:
@@ -89,7 +86,7 @@ def lab_results(screened: DataFrame) -> DataFrame:
         _event_time(),
         or_empty("lab_name"),
         or_empty("loinc_code"),
-        number_or_zero(F.col("value_text")).alias("lab_value"),
+        number_or_zero("value_text").alias("lab_value"),
     )
 
 
@@ -98,9 +95,9 @@ def vital_signs(screened: DataFrame) -> DataFrame:
     readings = screened.where("accepted").select(
         "patient_id",
         _event_time(),
-        height_in_metres(number_or_zero(F.col("height")), F.col("height_unit")).alias("height_m"),
-        weight_in_kilograms(number_or_zero(F.col("weight")), F.col("weight_unit")).alias("weight_kg"),
-        *(number_or_zero(F.col(name)).alias(name) for name in _PLAIN_READINGS),
+        height_in_metres(number_or_zero("height"), "height_unit").alias("height_m"),
+        weight_in_kilograms(number_or_zero("weight"), "weight_unit").alias("weight_kg"),
+        *(number_or_zero(name).alias(name) for name in _PLAIN_READINGS),
     )
     return readings.withColumn("bmi", body_mass_index(F.col("height_m"), F.col("weight_kg")))
 
@@ -118,16 +115,8 @@ def visits(exports: Exports) -> DataFrame:
 
 
 def codes(screened: DataFrame) -> DataFrame:
-    """Diagnosis codes as ``encounter_id, icd9_code``."""
-    return screened.where("accepted").select("encounter_id", or_empty("icd9_code"))
-
-
-def tally_codes(visit_codes: DataFrame) -> DataFrame:
-    """One row per encounter id and code, with its number of ``copies``.
-
-    However many rows share an id, a join then meets no more of them than there are distinct codes.
-    """
-    return visit_codes.groupBy("encounter_id", "icd9_code").agg(F.count("*").alias("copies"))
+    """Diagnosis codes as ``encounter_id, icd9_code``; the code may be null."""
+    return screened.where("accepted").select("encounter_id", "icd9_code")
 
 
 def diagnoses(all_visits: DataFrame, visit_codes: DataFrame) -> DataFrame:
@@ -136,39 +125,49 @@ def diagnoses(all_visits: DataFrame, visit_codes: DataFrame) -> DataFrame:
     Repeats on either side multiply. Nothing downstream relies on the join's partitioning, so
     adaptive execution is always free to split an id that is hot on either side.
     """
-    return all_visits.drop("setting").join(visit_codes, "encounter_id")
+    pairs = all_visits.join(visit_codes, "encounter_id")
+    return pairs.select("encounter_id", "patient_id", "event_time", or_empty("icd9_code"))
 
 
-def typed_tables(exports: Exports, tally: bool = False) -> dict[str, DataFrame]:
-    """The typed table of each event source that ``exports`` can feed.
+def tallied_diagnoses(all_visits: DataFrame, visit_codes: DataFrame) -> DataFrame:
+    """Like ``diagnoses``, but equal codes of a visit share one row with their number of ``copies``.
 
-    With ``tally``, equal diagnoses of a visit share one row with a ``copies`` column, which suits
-    every use that only aggregates them.
+    However many rows share an encounter id, a visit meets no more of them than there are distinct
+    codes. Missing codes stay null, which lets a filter on the code reach the scan.
     """
+    tallies = visit_codes.groupBy("encounter_id", "icd9_code").agg(F.count("*").alias("copies"))
+    return all_visits.join(tallies, "encounter_id").select("patient_id", "event_time", "icd9_code", "copies")
+
+
+def patient_tables(exports: Exports) -> dict[str, DataFrame]:
+    """By event source, the typed tables of those ``exports`` whose rows name their own patient and time."""
     loaders = {LAB: (LABS, lab_results), MEDICATION: (MEDICATIONS, medications), VITAL: (VITALS, vital_signs)}
-    tables = {source: load(exports[name]) for source, (name, load) in loaders.items() if name in exports}
+    return {source: load(exports[name]) for source, (name, load) in loaders.items() if name in exports}
+
+
+def typed_tables(exports: Exports) -> dict[str, DataFrame]:
+    """The typed table of each event source that ``exports`` can feed."""
+    tables = patient_tables(exports)
     if CODES in exports:
-        visit_codes = codes(exports[CODES])
-        paired = diagnoses(visits(exports), tally_codes(visit_codes) if tally else visit_codes)
-        tables[DIAGNOSIS] = paired.drop("encounter_id")
+        tables[DIAGNOSIS] = diagnoses(visits(exports), codes(exports[CODES])).drop("encounter_id")
     return tables
 
 
 def events(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack typed tables as ``patient_id, event_time, event_source, feature, event_value, copies``.
+    """Stack typed tables as ``EVENT_COLUMNS``, so that all sources share one cut and one aggregation.
 
-    One long table lets all sources share a single history cut and a single aggregation. A row
-    stands for ``copies`` equal events.
+    Two more columns come along: a row stands for ``copies`` equal events, and ``icd9_code`` is null
+    except for diagnoses, so that steps which only look at codes need not read the other names.
     """
-    feature_and_value = {
-        DIAGNOSIS: ("icd9_code", "1D"),
-        LAB: ("lab_name", "lab_value"),
-        MEDICATION: ("medicine", "1D"),
-        VITAL: ("'BMI'", "bmi"),
+    parts = {
+        DIAGNOSIS: ("coalesce(icd9_code, '')", "1D", "icd9_code"),
+        LAB: ("lab_name", "lab_value", "string(NULL)"),
+        MEDICATION: ("medicine", "1D", "string(NULL)"),
+        VITAL: ("'BMI'", "bmi", "string(NULL)"),
     }
 
     def stacked(source: str, table: DataFrame) -> DataFrame:
-        feature, value = feature_and_value[source]
+        feature, value, code = parts[source]
         return table.selectExpr(
             "patient_id",
             "event_time",
@@ -176,6 +175,15 @@ def events(tables: Mapping[str, DataFrame]) -> DataFrame:
             f"{feature} AS feature",
             f"{value} AS event_value",
             "copies" if "copies" in table.columns else "1L AS copies",
+            f"{code} AS icd9_code",
         )
 
-    return reduce(DataFrame.unionByName, (stacked(source, table) for source, table in tables.items()))
+    return reduce(DataFrame.union, (stacked(source, table) for source, table in tables.items()))
+
+
+def tallied_events(exports: Exports) -> DataFrame:
+    """The events of screened exports, in the form that is cheapest to aggregate."""
+    tables = patient_tables(exports)
+    if CODES in exports:
+        tables[DIAGNOSIS] = tallied_diagnoses(visits(exports), codes(exports[CODES]))
+    return events(tables)

@@ -19,8 +19,7 @@ def count_events(condition: Column | None = None) -> Column:
 
 
 def _diagnoses(events: DataFrame) -> DataFrame:
-    coded = events.where(F.col("event_source") == DIAGNOSIS).withColumnRenamed("feature", "icd9_code")
-    return coded.withColumn("is_heart", is_heart_code(F.col("icd9_code")))
+    return events.where(F.col("event_source") == DIAGNOSIS).withColumn("is_heart", is_heart_code("icd9_code"))
 
 
 def _per_patient(events: DataFrame) -> DataFrame:
@@ -63,12 +62,12 @@ def monthly_heart_codes(events: DataFrame) -> DataFrame:
     return heart_codes(events, utc_month("event_time").alias("event_month"))
 
 
-def monthly_totals(events: DataFrame) -> DataFrame:
-    """Control totals per source and UTC month: events, patients and the sum of values."""
-    return events.groupBy("event_source", utc_month("event_time").alias("event_month")).agg(
-        count_events().alias("event_count"),
+def monthly_totals(event_table: DataFrame) -> DataFrame:
+    """Control totals of a table with one row per event: events, patients and values per source and UTC month."""
+    return event_table.groupBy("event_source", utc_month("event_time").alias("event_month")).agg(
+        F.count("*").alias("event_count"),
         F.count_distinct("patient_id").alias("patients"),
-        F.sum(F.col("event_value") * F.col("copies")).alias("value_sum"),
+        F.sum("event_value").alias("value_sum"),
     )
 
 

@@ -4,9 +4,12 @@ Inputs have one row per ``patient_id`` with a ``label``, and keep their other co
 a function of the patient id and the seed, so it survives retries and any change of row order.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.functions.constants import constant
 from prodrome.functions.draws import poisson_one, uniform
 from prodrome.functions.vectors import fingerprint
 from prodrome.operators.joins import lookup_join
@@ -122,31 +125,30 @@ def with_folds(patients: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFA
     return patients.withColumn("fold", (uniform(seed, "folds", "patient_id") * folds).cast("int"))
 
 
-def bootstrap_copies(patient_id: Column | str, bag_id: Column, seed: int = DEFAULT_SEED) -> Column:
-    """How often a patient is drawn into a bag.
+def bootstrap_draws(
+    rows: DataFrame, bag_ids: Iterable[int], seed: int = DEFAULT_SEED, id_column: str = "patient_id"
+) -> DataFrame:
+    """Each row once per ``bag_id``, with the number of ``copies`` that the bag draws of it, perhaps 0.
 
     Independent Poisson counts with mean 1 resample each class with replacement at its own size,
     without counting or shuffling anything.
     """
-    return poisson_one(uniform(seed, "bootstrap", patient_id, bag_id.cast("bigint")))
-
-
-def _bag_draws(patients: DataFrame, bags: int, seed: int) -> DataFrame:
-    if bags < 1:
-        raise ValueError("There must be at least one bag.")
-    bag_ids = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(bags - 1))).alias("bag_id")
-    return patients.select(bag_ids, "*").withColumn("copies", bootstrap_copies("patient_id", F.col("bag_id"), seed))
+    return (
+        rows.select(F.explode(constant(list(bag_ids), "array<bigint>")).alias("bag_id"), "*")
+        .withColumn("copies", uniform(seed, "bootstrap", id_column, "bag_id"))
+        .withColumn("copies", poisson_one("copies"))
+    )
 
 
 def bootstrap_bags(patients: DataFrame, bags: int = DEFAULT_BAGS, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per ``bag_id`` and patient drawn into it, with their number of ``copies``."""
-    return _bag_draws(patients, bags, seed).where("copies > 0")
+    return bootstrap_draws(patients, range(bags), seed).where("copies > 0")
 
 
 def bag_sizes(patients: DataFrame, bags: int = DEFAULT_BAGS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per bag: the size of the dataset, the patients drawn, and their copies in all and by class."""
     return (
-        _bag_draws(patients, bags, seed)
+        bootstrap_draws(patients, range(bags), seed)
         .groupBy("bag_id")
         .agg(
             F.count("*").alias("dataset_size"),

@@ -15,6 +15,7 @@ from prodrome.operators.joins import for_each
 from prodrome.operators.loading import EVENT_SOURCES
 from prodrome.plans.dataset import Dataset, build_dataset
 from prodrome.plans.training import SEARCH_ITERATIONS, TREE_COUNTS
+from prodrome.reporting import log_summary
 from prodrome.settings import DEFAULT_GAP_MS, DEFAULT_SEED, HEART_FAILURE, YEAR_GAP_MS, Target
 
 _QUALITY = [*metrics.CELLS, "accuracy", "auroc"]
@@ -39,6 +40,8 @@ def compare_classifiers(
     Returns the test ``errors`` per model, none if training lacks a class, and the ``subset_sizes``.
     """
     split = sampling.balanced_test_split(patients, seed=seed)
+    sizes = sampling.subset_sizes(split)
+    log_summary("Patients", sizes)
     training = TrainingSet.of(split.where("in_train"))
     models = dict.fromkeys(["logistic_descent", *(f"forest_{trees}" for trees in tree_counts)])
     if training.has_both_classes:
@@ -52,7 +55,7 @@ def compare_classifiers(
     errors = _test_results(models, split).selectExpr(
         "model", f"{training.cases + training.controls}L AS train_rows", "pairs AS test_rows", "errors", "error_rate"
     )
-    return {"subset_sizes": sampling.subset_sizes(split), "errors": errors.where(F.lit(training.has_both_classes))}
+    return {"subset_sizes": sizes, "errors": errors.where(F.lit(training.has_both_classes))}
 
 
 def compare_sources(dataset: Dataset, seed: int = DEFAULT_SEED) -> DataFrame:

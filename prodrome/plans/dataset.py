@@ -63,10 +63,9 @@ def run_dataset(
     """Store the dataset of a data folder, and the rows that were set aside in ``quarantine``."""
     names = export_names(outpatient)
     exports = loading.screen_all(read_exports(spark, data_dir, names, stored_as))
-    folder = JobFolder(spark, output_dir, [stored_as.path(data_dir, name) for name in names], (stored_as, target))
-    events = loading.events(loading.typed_tables(exports, tally=True))
+    folder = JobFolder(spark, output_dir, stored_as.paths(data_dir, names), (stored_as, target))
     stages = {
         "quarantine": lambda: folder.table("quarantine", lambda: loading.quarantine(exports)),
-        "dataset": lambda: store_dataset(folder, events, target),
+        "dataset": lambda: store_dataset(folder, loading.tallied_events(exports), target),
     }
     return run_concurrently(spark, stages)["dataset"]

@@ -69,5 +69,5 @@ def run_ingest(
     exports = read_exports(spark, data_dir, names, stored_as)
     for name, export in exports.items():
         export.createOrReplaceTempView(name)
-    folder = JobFolder(spark, output_dir, [stored_as.path(data_dir, name) for name in names], stored_as)
+    folder = JobFolder(spark, output_dir, stored_as.paths(data_dir, names), stored_as)
     return ingest(folder, loading.screen_all(exports))

@@ -47,8 +47,7 @@ def run_refresh(
 
     received = _received(exports, "<", until)
     if since is None:
-        events = loading.events(loading.typed_tables(received, tally=True))
-        table.merge(until, aggregate(cohort.history(events, target)).select(FEATURE_COLUMNS))
+        table.merge(until, aggregate(cohort.history(loading.tallied_events(received), target)).select(FEATURE_COLUMNS))
     elif until > since:
         affected = Lookup(_affected_patients(received, _received(received, ">=", since)), ["patient_id"])
         differences = compare(affected.join(table.read(), "left_semi"), _features_of(affected, received, target))
@@ -80,8 +79,10 @@ def _affected_patients(exports: loading.Exports, new: loading.Exports) -> DataFr
 def _features_of(patients: Lookup, exports: loading.Exports, target: Target) -> DataFrame:
     """The features of some patients. Visits are narrowed first, so that few codes find a partner."""
     visits = patients.join(loading.visits(exports), "left_semi")
-    diagnoses = loading.diagnoses(visits, loading.tally_codes(loading.codes(exports[CODES])))
-    others = loading.typed_tables({name: export for name, export in exports.items() if name != CODES})
-    events = loading.events({loading.DIAGNOSIS: diagnoses, **others})
+    diagnoses = loading.tallied_diagnoses(visits, loading.codes(exports[CODES]))
+    events = loading.events({loading.DIAGNOSIS: diagnoses, **loading.patient_tables(exports)})
     onsets = patients.table.join(cohort.onsets(events, target.code), "patient_id", "left")
+    if patients.is_small:
+        # A semi join moves down to the scans, and spares converting the rows of everyone else.
+        events = patients.join(events, "left_semi")
     return aggregate(cohort.cut(lookup_join(events, onsets, ["patient_id"]), target.gap_ms))

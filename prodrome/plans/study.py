@@ -71,7 +71,7 @@ def run_study(
     ``subset_sizes``, ``overview``, ``heart_codes`` and ``preview``.
     """
     names = export_names(settings.outpatient)
-    inputs = [stored_as.path(data_dir, name) for name in names] + ([broken_exports] if broken_exports else [])
+    inputs = stored_as.paths(data_dir, names) + ([broken_exports] if broken_exports else [])
     exports = loading.screen_all(read_exports(spark, data_dir, names, stored_as))
     folder = JobFolder(spark, output_dir, inputs, (stored_as, settings))
     if broken_exports:

@@ -35,7 +35,7 @@ def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all four sources that were known some time before their patient's onset."""
     events = loading.events(loading.typed_tables(inputs.exports(spark, data_dir)))
-    return cohort.history(events).select("patient_id", "event_time", "event_source", "feature", "event_value")
+    return cohort.history(events).select(loading.EVENT_COLUMNS)
 
 
 def history_cut_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def events(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The uncut events of the named exports, by default all, tallied for aggregation."""
-    return loading.events(loading.typed_tables(exports(spark, data_dir, *names), tally=True))
+    return loading.tallied_events(exports(spark, data_dir, *names))
 
 
 def diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:

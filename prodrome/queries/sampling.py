@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.operators import sampling
 from prodrome.queries import inputs
+from prodrome.reporting import log_summary
+from prodrome.sources.scratch import pin
 
 
 def case_control_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,10 @@ def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_bootstrap_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten resamples of the cases and the controls; ``bootstrap_bag_sizes`` reports their sizes."""
-    return sampling.bootstrap_bags(inputs.members(spark, data_dir))
+    """Ten resamples of the cases and the controls. Their sizes and the dataset's go to the log."""
+    patients = pin(inputs.members(spark, data_dir))
+    log_summary("Bag", sampling.bag_sizes(patients).orderBy("bag_id"))
+    return sampling.bootstrap_bags(patients)
 
 
 def bootstrap_bag_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """The Spark session that the command line uses. Library functions work with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lookups of one row per patient are broadcast only up to this measured size.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # The limit for sizes that were measured. The one for estimates keeps its default, since the
+    # exports compress so well that their file sizes understate them.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Split an oversized join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of patients, so keep it off the heap.
@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "prodrome") -> SparkSession:
     """Get a session with the recommended settings, except those given to ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+    submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)

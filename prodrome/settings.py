@@ -22,6 +22,8 @@ class Target:
     gap_ms: int = DEFAULT_GAP_MS
 
     def __post_init__(self) -> None:
+        if not self.code:
+            raise ValueError("A missing code can't be the target.")
         if self.gap_ms < 0:
             raise ValueError("A negative gap would show the outcome to the learners.")
 

@@ -8,11 +8,13 @@ from collections.abc import Iterable, Mapping
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from prodrome.concurrency import map_concurrently
 from prodrome.functions.text import table_name_of
 from prodrome.sources.layouts import TABLE_SCHEMAS, export_schema
+from prodrome.sources.scratch import measure_during
 
 # RFC 4180: quotes are doubled, backslashes mean nothing, and padding belongs to the field.
 _CSV_DIALECT = {
@@ -21,6 +23,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_ROWS_PER_CSV_FILE = 2_000_000
 
 
 class ExportFormat(str, Enum):
@@ -50,7 +53,10 @@ class ExportFormat(str, Enum):
         return columns.add("received_at", TimestampType()) if self is ExportFormat.PARQUET else columns
 
     def path(self, data_dir: str, name: str) -> str:
-        return f"{data_dir}/{name}.{self.source}"
+        return f"{data_dir.rstrip('/')}/{name}.{self.source}"
+
+    def paths(self, data_dir: str, names: Iterable[str]) -> list[str]:
+        return [self.path(data_dir, name) for name in names]
 
 
 def read_exports(
@@ -78,12 +84,19 @@ def register_csv(spark: SparkSession, path: str, name: str | None = None) -> Dat
 
 
 def write_csv_exports(spark: SparkSession, exports: Mapping[str, DataFrame], data_dir: str) -> ExportFormat:
-    """Lay tables out as a new folder of CSV exports, and return the format that reads them back."""
-    stored_as = ExportFormat.MULTILINE_CSV
+    """Lay tables out as a new folder of CSV exports, and return the format that reads them back.
+
+    That is plain, splittable ``CSV`` unless some field turned out to hold a line break.
+    """
+
+    def write(name: str) -> bool:
+        def save(rows: DataFrame) -> None:
+            writer = rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+            writer.csv(ExportFormat.CSV.path(data_dir, name))
 
-    def write(name: str) -> None:
-        fields = exports[name].select(export_schema(name).names)
-        fields.write.options(**_CSV_DIALECT).csv(stored_as.path(data_dir, name))
+        columns = export_schema(name).names
+        text = F.expr(f"concat_ws('', {', '.join(columns)})")
+        has_breaks = F.bool_or(text.contains("\n") | text.contains("\r"))
+        return measure_during(save, exports[name].selectExpr(columns), has_breaks=has_breaks)[1]["has_breaks"]
 
-    map_concurrently(spark, write, exports)
-    return stored_as
+    return ExportFormat.MULTILINE_CSV if any(map_concurrently(spark, write, exports)) else ExportFormat.CSV

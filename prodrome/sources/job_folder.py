@@ -1,6 +1,8 @@
 """The output folder of a restartable batch job."""
 
 import hashlib
+import logging
+import time
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from prodrome.sources.keyed_table import KeyedTable
 
 _OWNER_PREFIX = "_job-"
 
+logger = logging.getLogger(__name__)
+
 
 class JobFolder:
     """Named stages, each written once. A rerun reuses the finished ones and builds the rest.
@@ -41,20 +45,25 @@ class JobFolder:
     def stage(self, name: str, write: Callable[[str], None]) -> str:
         """The path of a finished stage; ``write`` fills a folder with it unless an earlier run did."""
         location = self._root / name
-        if not location.exists():
+        if location.exists():
+            logger.info("Reusing %s", location.path)
+        else:
+            started = time.monotonic()
             location.publish(write)
+            logger.info("Wrote %s in %.1f s", location.path, time.monotonic() - started)
         return location.path
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage that is one Parquet table. The result always reads what was written."""
-        reader = self.spark.read
+        schemas = []
 
         def write(path: str) -> None:
             rows = build()
+            schemas.append(rows.schema)
             rows.write.parquet(path)
-            reader.schema(rows.schema)
 
-        return reader.parquet(self.stage(name, write))
+        path = self.stage(name, write)
+        return self.spark.read.load(path, "parquet", *schemas)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """A table in this folder that later runs go on changing."""

@@ -1,11 +1,18 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from typing import Any
+from collections.abc import Callable
+from queue import Empty, SimpleQueue
+from threading import Thread
+from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+Result = TypeVar("Result")
+
+_OBSERVATION_WAIT_SECONDS = 60
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -29,8 +36,22 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure_during(
+    action: Callable[[DataFrame], Result], rows: DataFrame, **measures: Column
+) -> tuple[Result, dict[str, Any]]:
+    """Run an action on rows, and evaluate aggregates over them in the same pass."""
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    observation = Observation()
+    result = action(rows.observe(observation, *aggregates))
+    # Observed values come by Spark's listener bus, which drops events when it is overloaded.
+    inbox = SimpleQueue()
+    Thread(target=lambda: inbox.put(observation.get), daemon=True).start()
+    try:
+        return result, inbox.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return result, rows.agg(*aggregates).first().asDict()
+
+
 def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Pin rows and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    pinned = pin(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return pinned, observation.get
+    return measure_during(pin, rows, **measures)

@@ -15,9 +15,10 @@ def append_events(landing: Landing, output_dir: str) -> DataFrame:
     """
     folder = landing.output(output_dir, settings="events")
     exports = landing.arriving([LABS, MEDICATIONS, VITALS])
-    streams = {"events": loading.events(loading.typed_tables(exports)), "quarantine": loading.quarantine(exports)}
+    events = loading.events(loading.patient_tables(exports)).select(loading.EVENT_COLUMNS)
+    streams = {"events": events, "quarantine": loading.quarantine(exports)}
     writers = {
         name: rows.writeStream.format("parquet").option("path", folder.path(name)) for name, rows in streams.items()
     }
     landing.run(folder, **writers)
-    return landing.spark.read.schema(streams["events"].schema).parquet(folder.path("events"))
+    return landing.spark.read.schema(events.schema).parquet(folder.path("events"))

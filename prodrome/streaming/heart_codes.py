@@ -22,7 +22,7 @@ def maintain_monthly_heart_codes(landing: Landing, output_dir: str, outpatient:
     visits = loading.visits(landing.at_rest(visit_exports(outpatient)))
 
     def changed_counts(codes: DataFrame) -> DataFrame:
-        diagnoses = loading.diagnoses(visits, loading.tally_codes(codes))
+        diagnoses = loading.tallied_diagnoses(visits, codes)
         arrived = monthly_heart_codes(loading.events({loading.DIAGNOSIS: diagnoses}))
         both = arrived.join(table.read().withColumnRenamed("diagnoses", "earlier"), table.keys, "left")
         return both.selectExpr(*table.keys, "diagnoses + coalesce(earlier, 0) AS diagnoses")

@@ -47,8 +47,8 @@ class Landing:
 
     def output(self, output_dir: str, at_rest: Iterable[str] = (), settings: object = None) -> JobFolder:
         """A job's folder. It refuses to resume once the exports that it takes to be at rest have changed."""
-        inputs = [self.stored_as.path(self.data_dir, name) for name in at_rest]
-        return JobFolder(self.spark, output_dir, inputs, (self.data_dir, settings))
+        inputs = self.stored_as.paths(self.data_dir, at_rest)
+        return JobFolder(self.spark, output_dir, inputs, (self.data_dir.rstrip("/"), settings))
 
     def run(self, folder: JobFolder, **writers: DataStreamWriter) -> None:
         """Run named stream writers side by side until they are done; if one fails, stop the others."""

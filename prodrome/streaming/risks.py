@@ -34,7 +34,7 @@ def maintain_risks(
     features = folder.keyed_table("features", f"{FEATURE_SCHEMA}, events bigint", FEATURE_KEY)
     risks = folder.keyed_table("risks", _RISK_SCHEMA, ["patient_id"])
     model = StoredEnsemble(landing.spark.read.schema(TABLE_SCHEMAS[BAG_WEIGHTS]).parquet(model_path))
-    resting = loading.events(loading.typed_tables(landing.at_rest(resting_names), tally=True))
+    resting = loading.tallied_events(landing.at_rest(resting_names))
     onsets = Lookup(folder.table("onsets", lambda: cohort.onsets(resting, target.code)), ["patient_id"])
 
     def take_in(events: DataFrame, version: int) -> None:
@@ -49,6 +49,6 @@ def maintain_risks(
             risks.merge(version, model.by_mean_margin(features.changes(version), threshold))
 
     take_in(resting, 0)
-    arriving = loading.events(loading.typed_tables(landing.arriving([LABS, MEDICATIONS])))
+    arriving = loading.events(loading.patient_tables(landing.arriving([LABS, MEDICATIONS])))
     landing.run(folder, risks=arriving.writeStream.foreachBatch(lambda batch, number: take_in(batch, number + 1)))
     return risks
