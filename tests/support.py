@@ -1,24 +1,31 @@
 """Helpers to compare results with independently computed ones."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
+from io import StringIO
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from prodrome.queries import statements
-from prodrome.sources.layouts import EXPORT_COLUMNS, TABLE_SCHEMAS
+from prodrome.sources.files import Location
+from prodrome.sources.layouts import EXPORT_COLUMNS, OUTPATIENT, TABLE_SCHEMAS
 
 
 @cache
-def stated(name, data_dir, **table_filters):
-    """The Arrow table that a SQL statement gives on a data folder, optionally on only some rows of its tables."""
+def stated(name, data_dir, received_before="infinity", outpatient=True):
+    """The Arrow table that a SQL statement gives on a data folder, or on a part of its exports."""
     with duckdb.connect() as database:
         for table in (*EXPORT_COLUMNS, *TABLE_SCHEMAS):
-            condition = table_filters.get(table, "true")
+            condition = f"received_at < '{received_before}'" if table in EXPORT_COLUMNS else "true"
+            if table == OUTPATIENT and not outpatient:
+                condition = "false"
             database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet' WHERE {condition}")
         return database.sql(statements.statement(name)).arrow().read_all()
 
@@ -90,6 +97,47 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def without_coalescing(spark):
+    """Keep all shuffle partitions, as for data that fills them."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def without_broadcasts(spark):
     """Plan as for data that is too large to broadcast."""
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+class Stop(Exception):
+    """Stands in for a crash of the application."""
+
+
+@contextmanager
+def stopping(at, after=False):
+    """Crash a job just before or after it publishes the folder whose path ends in ``at``."""
+    publish = Location.publish
+
+    def publish_or_stop(location, write):
+        if not location.path.endswith(at):
+            return publish(location, write)
+
+        def write_and_stop(path):
+            write(path)
+            raise Stop(at)
+
+        publish(location, write if after else write_and_stop)
+        raise Stop(at)
+
+    with patch.object(Location, "publish", publish_or_stop), pytest.raises((Stop, StreamingQueryException), match=at):
+        yield
+
+
+def file_times(folder):
+    """When each file below a folder was written."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def plan_of(rows):
+    """The physical plan, as adapted at run time if the rows have been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
