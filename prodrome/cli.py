@@ -20,7 +20,7 @@ from prodrome.plans.scoring import run_scoring
 from prodrome.plans.study import DEFAULT_STUDY, StudySettings, run_study
 from prodrome.plans.training import run_training
 from prodrome.queries.catalog import QUERIES
-from prodrome.session import build_session
+from prodrome.session import with_recommended_settings
 from prodrome.settings import DAY_MS, DEFAULT_GAP_MS, DEFAULT_SEED, DEFAULT_THRESHOLD, HEART_FAILURE, Target
 from prodrome.sources.exports import ExportFormat
 
@@ -88,14 +88,14 @@ def train_logistic(spark: SparkSession, args: Namespace) -> Shown:
         maxIter=args.iterations,
         seed=args.seed,
     )
-    weights = run_training(read_dataset(spark, args.dataset_dir), learner, args.model_path)
-    return {"bags": weights.select("bag_id", "sample_size").distinct().orderBy("bag_id")}
+    weights = run_training(read_dataset(spark, args.dataset_dir), learner, args.model_path).table
+    return {"weights": weights.groupBy("bag_id").count().orderBy("bag_id")}
 
 
 def train_forest(spark: SparkSession, args: Namespace) -> Shown:
     """Train a voting forest on a stored dataset."""
     learner = VotingForest(numTrees=args.trees, featureSubsetStrategy=args.feature_subset, seed=args.seed)
-    nodes = run_training(read_dataset(spark, args.dataset_dir), learner, args.model_path)
+    nodes = run_training(read_dataset(spark, args.dataset_dir), learner, args.model_path).table
     return {"nodes": nodes.groupBy("tree_id").count().orderBy("tree_id")}
 
 
@@ -230,7 +230,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     started = time.monotonic()
-    for title, table in args.run(spark or build_session(), args).items():
+    spark = spark or with_recommended_settings(SparkSession.builder.appName("prodrome").getOrCreate())
+    for title, table in args.run(spark, args).items():
         print(title)
         table.show(_SHOWN_ROWS, truncate=60)
     logger.info("Finished in %.1f s", time.monotonic() - started)

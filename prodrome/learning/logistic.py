@@ -1,5 +1,6 @@
 """Bagged logistic regression."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.ml import Estimator
@@ -21,6 +22,8 @@ from prodrome.settings import DEFAULT_SEED
 
 MEAN_MARGIN, MEAN_PROBABILITY, MAJORITY_VOTE = RULES = ("mean_margin", "mean_probability", "majority_vote")
 
+logger = logging.getLogger(__name__)
+
 
 class LogisticEnsembleModel(BinaryModel, HasThreshold):
     """One or more logistic models without intercept. The raw prediction is ``[0, mean margin]``.
@@ -37,6 +40,9 @@ class LogisticEnsembleModel(BinaryModel, HasThreshold):
     def getWeights(self) -> list[list[float]]:
         return self.getOrDefault(self.weights)
 
+    def getSampleSizes(self) -> list[int]:
+        return self.getOrDefault(self.sampleSizes)
+
     def getRule(self) -> str:
         if self.isSet(self.rule):
             return self.getOrDefault(self.rule)
@@ -64,14 +70,13 @@ class LogisticEnsembleModel(BinaryModel, HasThreshold):
         return Outputs(raw, probability, above(probability, threshold))
 
     def table(self, dictionary: DataFrame) -> DataFrame:
-        """The model by feature name, in the layout that ``StoredEnsemble`` reads, with each bag's size."""
+        """The model by feature name, in the layout that ``StoredEnsemble`` reads."""
         bag_id = F.col("bag_id")
         bag_ids = constant(list(range(len(self.getWeights()))), "array<bigint>")
         return dictionary.withColumn("bag_id", F.explode(bag_ids)).select(
             bag_id,
             *FEATURE_NAME,
             F.coalesce(F.get(self._weight_matrix()[bag_id], "feature_index"), F.lit(0.0)).alias("weight"),
-            constant(self.getOrDefault(self.sampleSizes), "array<bigint>")[bag_id].alias("sample_size"),
         )
 
 
@@ -110,9 +115,11 @@ class BaggedLogisticRegression(
         bags = sorted(self._draws(dataset, bag_ids).groupBy("bag_id").agg(*shapes).collect())
         if not bags:
             raise ValueError("Logistic regression needs at least one row and one bag.")
+        sizes = [bag.size for bag in bags]
+        logger.info("Fitting logistic models to samples of %s rows", sizes)
 
         def fit_bag(bag_id: int) -> list[float]:
-            if not bags[bag_id].size:
+            if not sizes[bag_id]:
                 return [0.0] * bags[bag_id].width
             sample = self._draws(dataset, [bag_id]).selectExpr("*", "explode(array_repeat(0, copies))")
             learner = LogisticRegression(
@@ -126,7 +133,7 @@ class BaggedLogisticRegression(
             return learner.fit(sample).coefficients.toArray().tolist()
 
         weights = map_concurrently(dataset.sparkSession, fit_bag, bag_ids, self.getParallelism())
-        return self._copyValues(LogisticEnsembleModel(weights=weights, sampleSizes=[bag.size for bag in bags]))
+        return self._copyValues(LogisticEnsembleModel(weights=weights, sampleSizes=sizes))
 
 
 def plain_logistic(**params) -> BaggedLogisticRegression:

@@ -1,5 +1,6 @@
 """Labelled vectors, laid out for learners that pass over them many times."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 500_000
 _TASKS_WANTED = 32
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -33,6 +36,7 @@ class TrainingSet:
             cases=F.expr("count_if(label = 1)"),
             controls=F.expr("count_if(label = 0)"),
         )
+        logger.info("Training on %(cases)d cases and %(controls)d controls", sizes)
         size = sizes["cases"] + sizes["controls"]
         tasks = max(min(size / _FEWEST_ROWS_PER_TASK, _TASKS_WANTED), size / _MOST_ROWS_PER_TASK, 1)
         arranged = rows.repartition(math.ceil(tasks), "patient_id").sortWithinPartitions("patient_id")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.clinical import is_heart_code
 from prodrome.functions.times import earlier_by
-from prodrome.operators.joins import for_each, lookup_join
+from prodrome.operators.joins import lookup_join
 from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES
-from prodrome.operators.overview import count_events
+from prodrome.operators.summaries import count_events, total, with_row_for_each
 from prodrome.settings import DAY_MS, DEFAULT_GAP_MS, DEFAULT_TARGET, HEART_FAILURE, Target
 from prodrome.sources.scratch import pin_and_measure
 
@@ -26,7 +26,8 @@ def _has_code(code: str) -> Column:
     return F.col("icd9_code") == code
 
 
-def _before_cut(time: str, gap_ms: int) -> Column:
+def before_cut(time: str, gap_ms: int) -> Column:
+    """Whether a time lies more than the gap before the row's ``onset_time``, or the row has none."""
     return F.isnull("onset_time") | (F.col(time) < earlier_by("onset_time", gap_ms))
 
 
@@ -56,7 +57,7 @@ def members(events: DataFrame, target: Target = DEFAULT_TARGET) -> DataFrame:
         F.min(F.when(_has_code(target.code), F.col("event_time"))).alias("onset_time"),
         F.bool_or(_is_diagnosis()).alias("diagnosed"),
     )
-    return patients.where(F.col("diagnosed") & _before_cut("first_time", target.gap_ms)).select(
+    return patients.where(F.col("diagnosed") & before_cut("first_time", target.gap_ms)).select(
         "patient_id", F.isnotnull("onset_time").cast("int").alias("label")
     )
 
@@ -68,7 +69,7 @@ def with_onsets(events: DataFrame, code: str = HEART_FAILURE) -> DataFrame:
 
 def cut(events_with_onsets: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Keep the events from strictly before their patient's cut-off, marked with ``is_case``."""
-    kept = events_with_onsets.where(_before_cut("event_time", gap_ms))
+    kept = events_with_onsets.where(before_cut("event_time", gap_ms))
     return kept.withColumn("is_case", F.isnotnull("onset_time")).drop("onset_time")
 
 
@@ -103,7 +104,7 @@ def _survival(events: DataFrame, target: Target, *keys: str) -> DataFrame:
         .groupBy(*keys)
         .agg(
             count_events().alias("loaded_events"),
-            count_events(_before_cut("event_time", target.gap_ms)).alias("kept_events"),
+            count_events(before_cut("event_time", target.gap_ms)).alias("kept_events"),
             F.bool_or(_is_diagnosis()).alias("diagnosed"),
             F.bool_or(F.isnotnull("onset_time")).alias("is_case"),
         )
@@ -122,7 +123,7 @@ def cut_profile(events: DataFrame, target: Target = DEFAULT_TARGET) -> DataFrame
             F.count_if(F.col("kept_events") > 0).alias("kept_patients"),
         )
     )
-    return for_each(EVENT_SOURCES, "event_source", profile)
+    return with_row_for_each(profile, "event_source", EVENT_SOURCES)
 
 
 def attrition(events: DataFrame, target: Target = DEFAULT_TARGET) -> DataFrame:
@@ -143,7 +144,7 @@ def gap_sweep(events: DataFrame, gaps_ms: Sequence[int], code: str = HEART_FAILU
     per_feature = (
         lookup_join(events, onsets(events, code), ["patient_id"])
         .groupBy("patient_id", "event_source", "feature")
-        .agg(*(count_events(_before_cut("event_time", gap)).alias(name) for name, gap in kept.items()))
+        .agg(*(count_events(before_cut("event_time", gap)).alias(name) for name, gap in kept.items()))
     )
     per_case = per_feature.groupBy("patient_id").agg(
         *(F.sum(name).alias(name) for name in kept),
@@ -154,8 +155,8 @@ def gap_sweep(events: DataFrame, gaps_ms: Sequence[int], code: str = HEART_FAILU
             F.lit(gap).cast("bigint").alias("gap_ms"),
             F.count("*").alias("cases"),
             F.count_if(F.col(name) > 0).alias("cases_with_history"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("kept_events"),
-            F.coalesce(F.sum(f"features_{name}"), F.lit(0)).alias("feature_rows"),
+            total(name).alias("kept_events"),
+            total(f"features_{name}").alias("feature_rows"),
         )
         for name, gap in kept.items()
     ]
@@ -184,12 +185,12 @@ def target_feasibility(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataF
         .groupBy("icd9_code")
         .agg(
             F.count("*").alias("cases"),
-            F.count_if(_before_cut("first_time", gap_ms)).alias("usable_cases"),
+            F.count_if(before_cut("first_time", gap_ms)).alias("usable_cases"),
             F.count_if(F.col("position") == 0).alias("patients_counted_here"),
         )
     )
-    per_code, totals = pin_and_measure(per_code, diagnosed=F.sum("patients_counted_here"))
-    controls = (totals["diagnosed"] or 0) - F.col("cases")
+    per_code, totals = pin_and_measure(per_code, diagnosed=total("patients_counted_here"))
+    controls = totals["diagnosed"] - F.col("cases")
     return per_code.where("icd9_code IS NOT NULL").select(
         "icd9_code", "cases", "usable_cases", controls.alias("controls")
     )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.vectors import sparse_vector, vector_entries, vector_size
 from prodrome.operators.cohort import history_label
-from prodrome.operators.features import FEATURE_NAME
-from prodrome.operators.joins import lookup_join
+from prodrome.operators.features import FEATURE_NAME, join_by_name
 from prodrome.operators.ordering import number_distinct
 
 VECTOR_COLUMNS = ["vector_size", "feature_indices", "feature_values"]
@@ -36,7 +35,7 @@ class FeatureSpace:
         index = F.col("feature_index")
         entry = F.when(index.isNotNull(), F.struct(index, "feature_value"))
         patients = (
-            lookup_join(features, self.dictionary, FEATURE_NAME, "left")
+            join_by_name(features, self.dictionary)
             .groupBy("patient_id")
             .agg(
                 F.sort_array(F.collect_list(entry)).alias("entries"),

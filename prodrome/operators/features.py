@@ -4,13 +4,16 @@ A feature is named by its source and its exact text, so a lab test and a medicin
 stay apart, and a missing name is an ordinary feature.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.operators.cohort import history_label
-from prodrome.operators.joins import for_each, lookup_join
+from prodrome.operators.cohort import before_cut, history_label
+from prodrome.operators.joins import Lookup
 from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, MEDICATION, VITAL
-from prodrome.sources.scratch import pin_and_measure
+from prodrome.operators.summaries import total, with_row_for_each
+from prodrome.sources.scratch import pin, pin_and_measure
 
 FEATURE_NAME = ["event_source", "feature"]
 FEATURE_KEY = ["patient_id", *FEATURE_NAME]
@@ -21,6 +24,14 @@ _COUNTED_SOURCES = (DIAGNOSIS, MEDICATION)
 _AVERAGED_VITALS = ("bmi", "height_m", "weight_kg", "systolic_bp", "diastolic_bp", "pulse", "respiration")
 # An estimated quantile's rank is off by at most 1 in this many.
 _QUANTILE_ACCURACY = 1000
+# A table keyed by feature doesn't grow with the patients. Up to this measured size it is broadcast.
+_VOCABULARY_BYTES = 64 * 2**20
+
+
+def _feature_value(copies: Column) -> Column:
+    count = F.sum(copies)
+    mean = F.sum(F.col("event_value") * copies) / count
+    return F.when(F.col("event_source").isin(*_COUNTED_SOURCES), count).otherwise(mean)
 
 
 def aggregate(events: DataFrame) -> DataFrame:
@@ -31,10 +42,20 @@ def aggregate(events: DataFrame) -> DataFrame:
     per feature, however long their record.
     """
     keys = [name for name in (*FEATURE_KEY, "is_case") if name in events.columns]
-    count = F.sum("copies")
-    mean = F.sum(F.col("event_value") * F.col("copies")) / count
-    value = F.when(F.col("event_source").isin(*_COUNTED_SOURCES), count).otherwise(mean)
-    return events.groupBy(keys).agg(count.alias("events"), value.alias("feature_value"))
+    return events.groupBy(keys).agg(
+        F.sum("copies").alias("events"), _feature_value(F.col("copies")).alias("feature_value")
+    )
+
+
+def aggregate_per_gap(events_with_onsets: DataFrame, gaps_ms: Sequence[int]) -> dict[int, DataFrame]:
+    """The features of the history that each gap leaves, from a single pass over the events."""
+    values = [_feature_value(F.when(before_cut("event_time", gap), F.col("copies"))) for gap in gaps_ms]
+    is_case = F.isnotnull("onset_time").alias("is_case")
+    per_gap = pin(events_with_onsets.groupBy(*FEATURE_KEY, is_case).agg(F.array(*values).alias("by_gap")))
+    return {
+        gap: per_gap.where(f"by_gap[{at}] IS NOT NULL").withColumn("feature_value", F.col("by_gap")[at]).drop("by_gap")
+        for at, gap in enumerate(gaps_ms)
+    }
 
 
 def combine(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -52,6 +73,11 @@ def vital_means(vital_signs: DataFrame) -> DataFrame:
     return vital_signs.groupBy("patient_id").agg(F.count("*").alias("readings"), *means)
 
 
+def join_by_name(features: DataFrame, table: DataFrame, keys: Sequence[str] = tuple(FEATURE_NAME)) -> DataFrame:
+    """Add the columns of a table with one row per feature, such as a dictionary; null where it has none."""
+    return Lookup(table, keys, allowance=_VOCABULARY_BYTES).join(features, "left")
+
+
 def on_candidate_lists(features: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each feature row once per ``list_name`` that admits it.
 
@@ -69,8 +95,7 @@ def on_candidate_lists(features: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("event_source")
         .agg(F.collect_set("list_name").alias("open"))
     )
-    matched = lookup_join(features, naming_lists, FEATURE_NAME, "left")
-    matched = lookup_join(matched, open_lists, ["event_source"], "left")
+    matched = join_by_name(join_by_name(features, naming_lists), open_lists, ["event_source"])
     admitting = F.concat(F.coalesce("naming", F.array()), F.coalesce("open", F.array()))
     return matched.select(F.explode(admitting).alias("list_name"), *features.columns)
 
@@ -91,7 +116,7 @@ def source_profile(features: DataFrame) -> DataFrame:
             F.count_if(is_name & F.col("shared")).alias("shared_names"),
         )
     )
-    return for_each(EVENT_SOURCES, "event_source", profile)
+    return with_row_for_each(profile, "event_source", EVENT_SOURCES)
 
 
 def class_contrast(history_features: DataFrame) -> DataFrame:
@@ -112,9 +137,9 @@ def class_contrast(history_features: DataFrame) -> DataFrame:
             F.count_if(is_member & F.col("first_row")).alias(f"{name}s_counted_here"),
         ]
     contrast, sizes = pin_and_measure(
-        labelled.groupBy(FEATURE_NAME).agg(*measures), **{name: F.sum(f"{name}s_counted_here") for name in classes}
+        labelled.groupBy(FEATURE_NAME).agg(*measures), **{name: total(f"{name}s_counted_here") for name in classes}
     )
-    shares = [F.try_divide(f"{name}s_with", F.lit(sizes[name] or 0)).alias(f"{name}_share") for name in classes]
+    shares = [F.try_divide(f"{name}s_with", F.lit(sizes[name])).alias(f"{name}_share") for name in classes]
     return contrast.select(*FEATURE_NAME, "cases_with", "controls_with", *shares, "case_mean", "control_mean")
 
 

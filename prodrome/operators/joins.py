@@ -28,14 +28,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to large tables.
 
-    If it is within the session's broadcast limit, the large side is not shuffled at all; otherwise
-    the two meet in a ``salted_join``.
+    If it is within the session's broadcast limit or within ``allowance`` bytes, the large side is not
+    shuffled at all; otherwise the two meet in a ``salted_join``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], allowance: int = 0):
         self.keys = list(keys)
         self.table, size = pin_and_measure(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
-        self.is_small = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self.is_small = (size["bytes"] or 0) <= max(broadcast_limit(table.sparkSession), allowance)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -53,13 +53,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """A shuffle join that spreads each hot key of ``rows`` over tasks in proportion to its share.
 
     Only the lookup rows of hot keys are replicated. The result is that of the plain join whichever
-    keys are found to be hot.
+    keys are found to be hot. Finding them takes a pass over the key columns, so ``rows`` should come
+    from scans or checkpoints, not from a shuffle.
     """
     hot = F.broadcast(_hot_keys(rows, keys))
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     ways = F.coalesce("_ways", F.lit(1))
-    # The partition id separates exact copies of a row, and is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), ways).cast("int")
+    # Hashing a single other column leaves the rest free to be pruned. The partition id separates even
+    # exact copies of a row and, unlike a random number, is the same when a task is retried.
+    other_column = [name for name in rows.columns if name not in keys][:1]
+    salt = F.pmod(F.xxhash64(*other_column, F.spark_partition_id()), ways).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = rows.join(hot, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
     replicated = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))
@@ -79,10 +82,3 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     piece = max(sampled / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), _MIN_SAMPLED_ROWS)
     hot = [{"_key_hash": key, "_ways": math.ceil(count / piece)} for key, count in counts.items() if count > piece]
     return constant_rows(spark, hot, "_key_hash bigint, _ways int")
-
-
-def for_each(values: Sequence[str], name: str, summary: DataFrame) -> DataFrame:
-    """Give a small summary exactly one row per value of column ``name``; missing counts become 0."""
-    wanted = constant_rows(summary.sparkSession, [{name: value} for value in values], f"{name} string")
-    measures = [F.max(column).alias(column) for column in summary.columns if column != name]
-    return wanted.unionByName(summary, allowMissingColumns=True).groupBy(name).agg(*measures).fillna(0)

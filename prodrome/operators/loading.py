@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.clinical import body_mass_index, height_in_metres, weight_in_kilograms
 from prodrome.functions.fields import is_instant, is_present, number_or_zero, or_empty, to_instant
 from prodrome.sources.layouts import CODES, INPATIENT, LABS, MEDICATIONS, OUTPATIENT, VITALS
+from prodrome.sources.scratch import pin
 
 DIAGNOSIS, LAB, MEDICATION, VITAL = EVENT_SOURCES = ("diagnosis", "lab", "medication", "vital")
 EVENT_COLUMNS = ["patient_id", "event_time", "event_source", "feature", "event_value"]
@@ -146,10 +147,16 @@ def patient_tables(exports: Exports) -> dict[str, DataFrame]:
 
 
 def typed_tables(exports: Exports) -> dict[str, DataFrame]:
-    """The typed table of each event source that ``exports`` can feed."""
+    """The typed table of every event source, with one row per event."""
+    paired = diagnoses(visits(exports), codes(exports[CODES]))
+    return {**patient_tables(exports), DIAGNOSIS: paired.drop("encounter_id")}
+
+
+def tallied_tables(exports: Exports) -> dict[str, DataFrame]:
+    """The typed tables that ``exports`` can feed, in the form that is cheapest to aggregate."""
     tables = patient_tables(exports)
     if CODES in exports:
-        tables[DIAGNOSIS] = diagnoses(visits(exports), codes(exports[CODES])).drop("encounter_id")
+        tables[DIAGNOSIS] = tallied_diagnoses(visits(exports), codes(exports[CODES]))
     return tables
 
 
@@ -181,9 +188,10 @@ def events(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (stacked(source, table) for source, table in tables.items()))
 
 
-def tallied_events(exports: Exports) -> DataFrame:
-    """The events of screened exports, in the form that is cheapest to aggregate."""
-    tables = patient_tables(exports)
-    if CODES in exports:
-        tables[DIAGNOSIS] = tallied_diagnoses(visits(exports), codes(exports[CODES]))
-    return events(tables)
+def reusable_events(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``events`` for steps that read them more than once, as the history cut does.
+
+    The diagnoses are pinned, so that visits and codes are paired a single time. The other sources
+    are plain scans.
+    """
+    return events({**tables, DIAGNOSIS: pin(tables[DIAGNOSIS])})

@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.clinical import is_heart_code
 from prodrome.functions.times import utc_month
-from prodrome.operators.joins import for_each
 from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES
+from prodrome.operators.summaries import count_events, total, with_row_for_each
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
 
-def count_events(condition: Column | None = None) -> Column:
-    """Aggregate: the number of events, or of those that meet a condition."""
-    copies = F.col("copies")
-    return F.coalesce(F.sum(copies if condition is None else F.when(condition, copies)), F.lit(0))
-
-
 def _diagnoses(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_source") == DIAGNOSIS).withColumn("is_heart", is_heart_code("icd9_code"))
 
@@ -43,8 +37,8 @@ def diagnosis_burden(events: DataFrame) -> DataFrame:
 def heart_overview(events: DataFrame) -> DataFrame:
     """One row: diagnoses and diagnosed patients, how many concern the heart, and the time they span."""
     return _per_patient(events).agg(
-        F.coalesce(F.sum("diagnoses"), F.lit(0)).alias("diagnosis_rows"),
-        F.coalesce(F.sum("heart_diagnoses"), F.lit(0)).alias("heart_rows"),
+        total("diagnoses").alias("diagnosis_rows"),
+        total("heart_diagnoses").alias("heart_rows"),
         F.count("*").alias("patients"),
         F.count_if(F.col("heart_diagnoses") > 0).alias("heart_patients"),
         F.min("first_time").alias("first_time"),
@@ -89,4 +83,4 @@ def estimated_cardinalities(events: DataFrame) -> DataFrame:
         F.sum("event_count").alias("event_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct),
     )
-    return for_each([*EVENT_SOURCES, "all"], "event_source", estimates.fillna({"event_source": "all"}))
+    return with_row_for_each(estimates.fillna({"event_source": "all"}), "event_source", [*EVENT_SOURCES, "all"])

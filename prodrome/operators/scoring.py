@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.ensembles import above, count_votes, majority, mean_margin, mean_probability
 from prodrome.functions.numeric import finite_or_zero, sigmoid
 from prodrome.operators.cohort import history_label
-from prodrome.operators.features import FEATURE_NAME
-from prodrome.operators.joins import lookup_join
+from prodrome.operators.features import FEATURE_NAME, join_by_name
 from prodrome.settings import DEFAULT_THRESHOLD
 
 INTERCEPT = "intercept"
@@ -45,8 +44,7 @@ class StoredEnsemble:
         self._weights = by_feature.agg(F.expr(f"array({by_bag})").cast("array<double>").alias("weights"))
 
     def _weighted(self, features: DataFrame, weights: Column) -> DataFrame:
-        matched = lookup_join(features, self._weights.select(*FEATURE_NAME, weights), FEATURE_NAME, "left")
-        return matched.where(F.lit(self.bags > 0))
+        return join_by_name(features, self._weights.select(*FEATURE_NAME, weights)).where(F.lit(self.bags > 0))
 
     def margins(self, features: DataFrame, *patient_measures: Column) -> DataFrame:
         """Per patient, the array of all bags' ``margins``, and further aggregates."""

@@ -11,19 +11,21 @@ from prodrome.concurrency import map_concurrently, run_concurrently
 from prodrome.functions.constants import constant
 from prodrome.learning import FeatureRange, GradientDescentLogistic, TrainingSet, VotingForest, evaluate, plain_logistic
 from prodrome.operators import metrics, sampling
-from prodrome.operators.joins import for_each
+from prodrome.operators.cohort import with_onsets
+from prodrome.operators.features import aggregate_per_gap
 from prodrome.operators.loading import EVENT_SOURCES
-from prodrome.plans.dataset import Dataset, build_dataset
+from prodrome.operators.summaries import with_row_for_each
+from prodrome.plans.dataset import Dataset
 from prodrome.plans.training import SEARCH_ITERATIONS, TREE_COUNTS
 from prodrome.reporting import log_summary
-from prodrome.settings import DEFAULT_GAP_MS, DEFAULT_SEED, HEART_FAILURE, YEAR_GAP_MS, Target
+from prodrome.settings import DEFAULT_GAP_MS, DEFAULT_SEED, HEART_FAILURE, YEAR_GAP_MS
 
 _QUALITY = [*metrics.CELLS, "accuracy", "auroc"]
 
 
 def _test_results(models: dict[str, Transformer | None], split: DataFrame) -> DataFrame:
     counts = evaluate(models, split.where("in_test"))
-    return metrics.with_rates(for_each(list(models), "model", counts))
+    return metrics.with_rates(with_row_for_each(counts, "model", models))
 
 
 def _quick_logistic(training: TrainingSet, stage: FeatureRange) -> Transformer | None:
@@ -80,9 +82,10 @@ def compare_gaps(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Class sizes and test quality of a logistic model for each gap between history and onset."""
+    features = aggregate_per_gap(with_onsets(events, code), gaps_ms)
 
     def try_gap(gap_ms: int) -> DataFrame:
-        split = sampling.case_control_split(build_dataset(events, Target(code, gap_ms)).patients, seed=seed)
+        split = sampling.case_control_split(Dataset.of(features[gap_ms]).patients, seed=seed)
         sizes = sampling.subset_sizes(split).where("subset = 'all'").first()
         model = _quick_logistic(TrainingSet.of(split.where("in_train")), FeatureRange())
         return _test_results({"logistic": model}, split).selectExpr(

@@ -1,5 +1,6 @@
 """Turn events into the learners' input: one label and one sparse vector per patient."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ class Dataset:
     space: FeatureSpace
     features: DataFrame
 
+    @classmethod
+    def of(cls, history_features: DataFrame) -> "Dataset":
+        """The dataset of a long feature table, which is read twice and so should be stored or pinned."""
+        space = FeatureSpace.of(history_features)
+        return cls(labelled_vectors(history_features, space), space, history_features)
+
     def preview(self, rows: int = 5) -> DataFrame:
         """The first patients by id, to see what the learners are given."""
         return as_lists(self.patients.orderBy("patient_id").limit(rows))
@@ -31,14 +38,12 @@ class Dataset:
 
 def build_dataset(events: DataFrame, target: Target = DEFAULT_TARGET) -> Dataset:
     """The dataset for use within this application."""
-    features = pin(aggregate(history(events, target)))
-    space = FeatureSpace.of(features)
-    return Dataset(labelled_vectors(features, space), space, features)
+    return Dataset.of(pin(aggregate(history(events, target))))
 
 
-def store_dataset(folder: JobFolder, events: DataFrame, target: Target = DEFAULT_TARGET) -> Dataset:
-    """Write the stages ``features``, ``dictionary`` and ``dataset``."""
-    features = folder.table("features", lambda: aggregate(history(events, target)))
+def store_dataset(folder: JobFolder, events: Callable[[], DataFrame], target: Target = DEFAULT_TARGET) -> Dataset:
+    """Write the stages ``features``, ``dictionary`` and ``dataset``; a rerun may not need the events."""
+    features = folder.table("features", lambda: aggregate(history(events(), target)))
     dictionary = folder.table("dictionary", lambda: FeatureSpace.of(features).dictionary)
     space = FeatureSpace(dictionary, dictionary.count())
     return Dataset(folder.table("dataset", lambda: labelled_vectors(features, space)), space, features)
@@ -64,8 +69,9 @@ def run_dataset(
     names = export_names(outpatient)
     exports = loading.screen_all(read_exports(spark, data_dir, names, stored_as))
     folder = JobFolder(spark, output_dir, stored_as.paths(data_dir, names), (stored_as, target))
+    tables = loading.tallied_tables(exports)
     stages = {
         "quarantine": lambda: folder.table("quarantine", lambda: loading.quarantine(exports)),
-        "dataset": lambda: store_dataset(folder, loading.tallied_events(exports), target),
+        "dataset": lambda: store_dataset(folder, lambda: loading.reusable_events(tables), target),
     }
     return run_concurrently(spark, stages)["dataset"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from prodrome.concurrency import map_concurrently
 from prodrome.operators import loading
-from prodrome.operators.joins import for_each
 from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, LAB, MEDICATION, VITAL
+from prodrome.operators.summaries import with_row_for_each
 from prodrome.sources.exports import ExportFormat, read_exports
 from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.layouts import LABS, MEDICATIONS, VITALS, export_names
@@ -38,7 +38,7 @@ class Ingested:
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
-        return for_each(EVENT_SOURCES, "event_source", account)
+        return with_row_for_each(account, "event_source", EVENT_SOURCES)
 
 
 def ingest(folder: JobFolder, screened_exports: loading.Exports) -> Ingested:

@@ -47,7 +47,8 @@ def run_refresh(
 
     received = _received(exports, "<", until)
     if since is None:
-        table.merge(until, aggregate(cohort.history(loading.tallied_events(received), target)).select(FEATURE_COLUMNS))
+        events = loading.reusable_events(loading.tallied_tables(received))
+        table.merge(until, aggregate(cohort.history(events, target)).select(FEATURE_COLUMNS))
     elif until > since:
         affected = Lookup(_affected_patients(received, _received(received, ">=", since)), ["patient_id"])
         differences = compare(affected.join(table.read(), "left_semi"), _features_of(affected, received, target))
@@ -80,7 +81,7 @@ def _features_of(patients: Lookup, exports: loading.Exports, target: Target) ->
     """The features of some patients. Visits are narrowed first, so that few codes find a partner."""
     visits = patients.join(loading.visits(exports), "left_semi")
     diagnoses = loading.tallied_diagnoses(visits, loading.codes(exports[CODES]))
-    events = loading.events({loading.DIAGNOSIS: diagnoses, **loading.patient_tables(exports)})
+    events = loading.reusable_events({loading.DIAGNOSIS: diagnoses, **loading.patient_tables(exports)})
     onsets = patients.table.join(cohort.onsets(events, target.code), "patient_id", "left")
     if patients.is_small:
         # A semi join moves down to the scans, and spares converting the rows of everyone else.

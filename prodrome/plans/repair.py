@@ -1,7 +1,5 @@
 """Repair broken encounter exports, and recover the diagnoses in them."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +12,29 @@ from prodrome.sources.layouts import CODES
 from prodrome.sources.scratch import pin
 from prodrome.sources.text_exports import export_label, read_lines, read_record_lines, write_records
 
+_TEXT, _INDEX = "repaired", "repaired_index"
+
 
 def repair(folder: JobFolder, lines: DataFrame) -> DataFrame:
-    """Write the repaired exports, and return them as read back: ``file_path, record_no, record_text``.
+    """Write the repaired exports, and return their ``file_path, record_no, record_text``.
 
     The stage ``repaired`` holds the text. ``repaired_index`` tells which file each of its folders
     came from, and whether it starts with a header, record 0.
     """
-    records = cache(lambda: pin(rejoin_records(lines)))
+    if folder.has(_INDEX):
+        return read_repaired(folder)
+    records = pin(rejoin_records(lines))
+    files = records.groupBy("file_path").agg(F.min("record_no").alias("first_record"))
+    folder.stage(_TEXT, lambda path: write_records(records, path))
+    folder.table(_INDEX, lambda: files.withColumn("export", export_label("file_path")))
+    return records
 
-    def index_files() -> DataFrame:
-        files = records().groupBy("file_path").agg(F.min("record_no").alias("first_record"))
-        return files.withColumn("export", export_label("file_path"))
 
-    text = folder.stage("repaired", lambda path: write_records(records(), path))
-    index = folder.table("repaired_index", index_files)
-    numbered = count_lines(read_record_lines(folder.spark, text), F.lit(True), "position")
-    written = numbered.selectExpr("file_path AS export", "position", "line_text")
-    return lookup_join(written, index, ["export"]).selectExpr(
+def read_repaired(folder: JobFolder) -> DataFrame:
+    """The records in the text files that ``repair`` wrote."""
+    index = folder.spark.read.parquet(folder.path(_INDEX))
+    lines = lookup_join(read_record_lines(folder.spark, folder.path(_TEXT)), index, ["export"])
+    return count_lines(lines, F.lit(True), "position").selectExpr(
         "file_path", "first_record + position - 1 AS record_no", "line_text AS record_text"
     )
 

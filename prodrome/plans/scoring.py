@@ -38,7 +38,7 @@ def run_scoring(
     inputs = [model_path, *stored_as.paths(data_dir, names)]
 
     def scores() -> DataFrame:
-        features = aggregate(history(loading.tallied_events(exports), target))
+        features = aggregate(history(loading.reusable_events(loading.tallied_tables(exports)), target))
         if "tree_id" in model.columns:
             return by_forest_vote(features, model)
         return ENSEMBLE_RULES[rule](StoredEnsemble(model), features, threshold)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from prodrome.concurrency import map_concurrently, run_concurrently
 from prodrome.learning import Search, TrainingSet, evaluate
 from prodrome.operators import loading, metrics, overview, sampling
-from prodrome.operators.joins import for_each
 from prodrome.operators.repair import screen_records
+from prodrome.operators.summaries import with_row_for_each
 from prodrome.plans.dataset import Dataset, store_dataset
 from prodrome.plans.ingest import Ingested, ingest
-from prodrome.plans.repair import repair
+from prodrome.plans.repair import read_repaired, repair
 from prodrome.plans.training import BAG_COUNTS, PENALTIES, TREE_COUNTS, tune_forest, tune_logistic
 from prodrome.settings import DEFAULT_SEED, DEFAULT_TARGET, Target
 from prodrome.sources.exports import ExportFormat, read_exports
@@ -75,10 +75,11 @@ def run_study(
     exports = loading.screen_all(read_exports(spark, data_dir, names, stored_as))
     folder = JobFolder(spark, output_dir, inputs, (stored_as, settings))
     if broken_exports:
-        exports[loading.REPAIRED] = screen_records(repair(folder, read_lines(spark, broken_exports)))
+        repair(folder, read_lines(spark, broken_exports))
+        exports[loading.REPAIRED] = screen_records(read_repaired(folder))
 
     ingested = ingest(folder, exports)
-    dataset = store_dataset(folder, ingested.events(), settings.target)
+    dataset = store_dataset(folder, ingested.events, settings.target)
     split = folder.table(
         "split",
         lambda: sampling.case_control_split(
@@ -148,7 +149,7 @@ def _write_model(path: str, name: str, search: Search, dataset: Dataset, split:
     """Write a finished search. Its counts name the chosen penalty or number of trees, the grid's first axis."""
     chosen = float(next(iter(search.chosen.values())))
     counts = evaluate({name: search.model}, sampling.by_subset(split), ["subset"]).drop("model")
-    confusion = for_each(["train", "test"], "subset", counts)
+    confusion = with_row_for_each(counts, "subset", ["train", "test"])
     confusion = confusion.withColumns({"model": F.lit(name), "chosen": F.lit(chosen)})
     tables = {"search": search.table, "confusion": confusion if search.model else confusion.limit(0)}
     if search.model:

@@ -34,23 +34,23 @@ def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all four sources that were known some time before their patient's onset."""
-    events = loading.events(loading.typed_tables(inputs.exports(spark, data_dir)))
+    events = loading.reusable_events(loading.typed_tables(inputs.exports(spark, data_dir)))
     return cohort.history(events).select(loading.EVENT_COLUMNS)
 
 
 def history_cut_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the rows and patients that survive the history cut."""
-    return cohort.cut_profile(inputs.events(spark, data_dir))
+    return cohort.cut_profile(inputs.reusable_events(spark, data_dir))
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every patient, whether they enter the dataset, and if not, why."""
-    return cohort.attrition(inputs.events(spark, data_dir))
+    return cohort.attrition(inputs.reusable_events(spark, data_dir))
 
 
 def prediction_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case history that remains with no gap before onset, the default gap, and a year."""
-    return cohort.gap_sweep(inputs.events(spark, data_dir), [0, DEFAULT_GAP_MS, YEAR_GAP_MS])
+    return cohort.gap_sweep(inputs.reusable_events(spark, data_dir), [0, DEFAULT_GAP_MS, YEAR_GAP_MS])
 
 
 def target_code_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,13 +49,13 @@ def candidate_list_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def five_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient features from only the last five years of each cut history."""
-    observed = cohort.recent_history(inputs.events(spark, data_dir), days=5 * 365)
+    observed = cohort.recent_history(inputs.reusable_events(spark, data_dir), days=5 * 365)
     return features.aggregate(observed).select(FEATURE_COLUMNS)
 
 
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that every feature has in vectors and model weights."""
-    return FeatureSpace.of(cohort.history(inputs.events(spark, data_dir))).dictionary
+    return FeatureSpace.of(cohort.history(inputs.reusable_events(spark, data_dir))).dictionary
 
 
 def patient_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

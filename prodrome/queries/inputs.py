@@ -21,7 +21,12 @@ def export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def events(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The uncut events of the named exports, by default all, tallied for aggregation."""
-    return loading.tallied_events(exports(spark, data_dir, *names))
+    return loading.events(loading.tallied_tables(exports(spark, data_dir, *names)))
+
+
+def reusable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All uncut events, for a query that first has to find the onsets in them."""
+    return loading.reusable_events(loading.tallied_tables(exports(spark, data_dir)))
 
 
 def diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.aggregate(cohort.history(events(spark, data_dir)))
+    return features.aggregate(cohort.history(reusable_events(spark, data_dir)))
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +43,4 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return build_dataset(events(spark, data_dir))
+    return build_dataset(reusable_events(spark, data_dir))

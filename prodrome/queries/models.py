@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodrome.functions.constants import constant
 from prodrome.learning import (
     BaggedLogisticRegression,
     GradientDescentLogistic,
@@ -19,7 +20,7 @@ from prodrome.sources.scratch import scratch_path
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of one penalised logistic model, by feature name."""
-    return training.train(inputs.dataset(spark, data_dir), plain_logistic()).select(*FEATURE_NAME, "weight")
+    return training.train(inputs.dataset(spark, data_dir), plain_logistic()).table.select(*FEATURE_NAME, "weight")
 
 
 def gradient_descent_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,15 @@ def gradient_descent_logistic_fit(spark: SparkSession, data_dir: str) -> DataFra
 def bagged_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store an ensemble of ten logistic models, each on its own bootstrap sample."""
     dataset = inputs.dataset(spark, data_dir)
-    return training.run_training(dataset, BaggedLogisticRegression(), scratch_path(spark, "bag-weights"))
+    model, weights = training.run_training(dataset, BaggedLogisticRegression(), scratch_path(spark, "bag-weights"))
+    sizes = constant(model.getSampleSizes() if model else [], "array<bigint>")
+    return weights.withColumn("sample_size", sizes[weights.bag_id])
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a forest of nine voting trees."""
     dataset = inputs.dataset(spark, data_dir)
-    return training.run_training(dataset, VotingForest(numTrees=9), scratch_path(spark, "forest-nodes"))
+    return training.run_training(dataset, VotingForest(numTrees=9), scratch_path(spark, "forest-nodes")).table
 
 
 def _balanced_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -74,4 +77,4 @@ def single_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prediction quality changes when heart failure must be foreseen a year ahead."""
-    return comparisons.compare_gaps(inputs.events(spark, data_dir))
+    return comparisons.compare_gaps(inputs.reusable_events(spark, data_dir))

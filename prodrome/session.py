@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Library functions work with any session."""
+"""Session settings that suit the jobs. The command line applies them; no result depends on them."""
 
 from pyspark.sql import SparkSession
 
@@ -7,6 +7,8 @@ RECOMMENDED_SETTINGS = {
     # The limit for sizes that were measured. The one for estimates keeps its default, since the
     # exports compress so well that their file sizes understate them.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Checking rows costs far more than opening files, so even a small export is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split an oversized join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of patients, so keep it off the heap.
@@ -17,9 +19,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "prodrome") -> SparkSession:
-    """Get a session with the recommended settings, except those given to ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Apply the recommended settings, except those that the application was started with."""
     submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(key):

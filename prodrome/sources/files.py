@@ -12,8 +12,9 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = self._file_system.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -34,7 +35,7 @@ class Location:
 
     def depth(self) -> int:
         """The number of names in the absolute path."""
-        return self._file_system.makeQualified(self._hadoop_path).depth()
+        return self._hadoop_path.depth()
 
     def touch(self) -> None:
         self._file_system.createNewFile(self._hadoop_path)

@@ -50,10 +50,10 @@ def write_records(records: DataFrame, path: str) -> None:
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that ``write_records`` wrote, as one file per export whose ``file_path`` is the label."""
+    """The lines that ``write_records`` wrote, with the label of their ``export`` and its parts as blocks."""
     part = F.regexp_extract("file_path", r"/part-(\d+)[^/]*\z", 1).cast("int")
     return read_lines(spark, path).select(
-        F.regexp_extract("file_path", r"/export=([^/]+)/", 1).alias("file_path"),
+        F.regexp_extract("file_path", r"/export=([^/]+)/", 1).alias("export"),
         F.struct(part.alias("part"), "block").alias("block"),
         "line_no",
         "line_text",

@@ -17,7 +17,7 @@ def maintain_monthly_heart_codes(landing: Landing, output_dir: str, outpatient:
     Visits are at rest. Codes are paired with them inside each batch, where they can be tallied
     first and a hot encounter id can be split; a join in a stateful stream would allow neither.
     """
-    folder = landing.output(output_dir, visit_exports(outpatient), "monthly_heart_codes")
+    folder = landing.output(output_dir, landing.paths(visit_exports(outpatient)), "monthly_heart_codes")
     table = folder.keyed_table("monthly_heart_codes", _SCHEMA, ["event_month", "icd9_code"])
     visits = loading.visits(landing.at_rest(visit_exports(outpatient)))
 

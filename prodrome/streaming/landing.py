@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from prodrome.operators import loading
 from prodrome.sources.exports import ExportFormat, read_exports
+from prodrome.sources.files import Location
 from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.keyed_table import KeyedTable
 
@@ -31,7 +32,9 @@ class Landing:
     poll_interval: str | None = None
 
     def arriving(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """The named exports as screened streams."""
+        """The named exports as screened streams. An export that has no files yet is simply empty."""
+        if not Location(self.spark, self.data_dir).exists():
+            raise FileNotFoundError(f"There is no data folder {self.data_dir}.")
         options = {**self.stored_as.options, "maxBytesPerTrigger": self.bytes_per_batch, "maxFileAge": _ANY_FILE_AGE}
 
         def stream(name: str) -> DataFrame:
@@ -45,10 +48,12 @@ class Landing:
         """The named exports as they are now, screened."""
         return loading.screen_all(read_exports(self.spark, self.data_dir, names, self.stored_as))
 
-    def output(self, output_dir: str, at_rest: Iterable[str] = (), settings: object = None) -> JobFolder:
-        """A job's folder. It refuses to resume once the exports that it takes to be at rest have changed."""
-        inputs = self.stored_as.paths(self.data_dir, at_rest)
-        return JobFolder(self.spark, output_dir, inputs, (self.data_dir.rstrip("/"), settings))
+    def paths(self, names: Iterable[str]) -> list[str]:
+        return self.stored_as.paths(self.data_dir, names)
+
+    def output(self, output_dir: str, fixed_inputs: Iterable[str] = (), settings: object = None) -> JobFolder:
+        """A job's folder. It refuses to resume once the inputs that it takes to be fixed have changed."""
+        return JobFolder(self.spark, output_dir, fixed_inputs, (self.data_dir.rstrip("/"), settings))
 
     def run(self, folder: JobFolder, **writers: DataStreamWriter) -> None:
         """Run named stream writers side by side until they are done; if one fails, stop the others."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from prodrome.operators import cohort, loading
 from prodrome.operators.features import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_SCHEMA, aggregate, combine
 from prodrome.operators.joins import Lookup, lookup_join
+from prodrome.operators.loading import DIAGNOSIS
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.settings import DEFAULT_TARGET, DEFAULT_THRESHOLD, Target
 from prodrome.sources.keyed_table import KeyedTable
@@ -30,12 +31,13 @@ def maintain_risks(
     stop between the two writes does no harm.
     """
     resting_names = [*visit_exports(outpatient), CODES, VITALS]
-    folder = landing.output(output_dir, resting_names, ("risks", model_path, target, threshold))
+    folder = landing.output(output_dir, [model_path, *landing.paths(resting_names)], ("risks", target, threshold))
     features = folder.keyed_table("features", f"{FEATURE_SCHEMA}, events bigint", FEATURE_KEY)
     risks = folder.keyed_table("risks", _RISK_SCHEMA, ["patient_id"])
     model = StoredEnsemble(landing.spark.read.schema(TABLE_SCHEMAS[BAG_WEIGHTS]).parquet(model_path))
-    resting = loading.tallied_events(landing.at_rest(resting_names))
-    onsets = Lookup(folder.table("onsets", lambda: cohort.onsets(resting, target.code)), ["patient_id"])
+    tables = loading.tallied_tables(landing.at_rest(resting_names))
+    resting = loading.events({**tables, DIAGNOSIS: folder.table(DIAGNOSIS, lambda: tables[DIAGNOSIS])})
+    onsets = Lookup(cohort.onsets(resting, target.code), ["patient_id"])
 
     def take_in(events: DataFrame, version: int) -> None:
         if version not in features.versions():

@@ -1,5 +1,8 @@
 import math
-from datetime import datetime
+import random
+import re
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -12,6 +15,8 @@ from prodrome.functions.numeric import sigmoid
 from tests import made_up
 from tests.support import assert_plausible_draw, rows_of
 
+LARGEST_OFFSET = timedelta(hours=18)
+
 
 def evaluate(spark, expression, inputs, data_type="string"):
     """The expression's value for each input, which it sees as column ``x``."""
@@ -45,6 +50,39 @@ def test_invalid_dates_are_refused(spark):
     assert set(evaluate(spark, fields.is_instant("x"), made_up.INVALID_DATES)) == {False}
 
 
+def garbled(examples, alphabet, count=20_000):
+    """Made-up variants of the examples, each with up to two characters replaced, added or dropped."""
+    draw = random.Random(0)
+    variants = []
+    for variant in draw.choices(examples, k=count):
+        for at in draw.choices(range(len(variant) + 1), k=draw.randint(1, 2)):
+            variant = variant[:at] + draw.choice([*alphabet, ""]) + variant[at + draw.choice([0, 1, 1, 1]) :]
+        variants.append(variant)
+    return variants
+
+
+def test_garbled_dates_are_read_as_python_reads_them(spark):
+    def instant(date):
+        shape = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)", date)
+        with suppress(ValueError):
+            if shape and (offset := timedelta(hours=int(shape[3] or 0), minutes=int(shape[4] or 0))) <= LARGEST_OFFSET:
+                return datetime.strptime(shape[1], "%Y-%m-%dT%H:%M:%S") + (offset if shape[2] == "-" else -offset)
+        return None
+
+    dates = garbled([f"2012-02-29T20:30:50{offset}" for offset in made_up.OFFSETS], "0123456789-+:.TZ ")
+    assert evaluate(spark, F.when(fields.is_instant("x"), fields.to_instant("x")), dates) == list(map(instant, dates))
+
+
+def test_garbled_numbers_are_read_as_python_reads_them(spark):
+    def number(reading):
+        with suppress(ValueError):
+            return float(reading) if math.isfinite(float(reading)) else None
+        return None
+
+    readings = garbled([*made_up.NUMBERS, "1e99"], "0189+-.eEdfx, \t")
+    assert evaluate(spark, fields.try_number("x"), readings) == list(map(number, readings))
+
+
 def test_months_and_gaps_ignore_the_session_time_zone(spark):
     dates = ["2012-04-01T00:00:00Z", "2012-04-01T00:00:00+01", "1969-12-31T23:59:59Z"]
     instant = fields.to_instant("x")

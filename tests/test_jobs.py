@@ -129,7 +129,9 @@ def test_a_stored_dataset_trains_models_that_are_never_replaced(spark, odd_data,
     assert_same_rows(as_lists(dataset.patients), stated("labelled_dataset", odd_data, outpatient=False))
     assert_same_rows(dataset.space.dictionary, stated("feature_dictionary", odd_data, outpatient=False))
 
-    weights = run_training(dataset, BaggedLogisticRegression(numBags=2, maxIter=3), str(tmp_path / "model"))
+    run_training(dataset, BaggedLogisticRegression(numBags=2, maxIter=3), str(tmp_path / "model"))
+    weights = spark.read.parquet(str(tmp_path / "model"))
+    assert weights.dtypes == spark.read.parquet(f"{odd_data}/bag_weights.parquet").dtypes
     assert weights.count() == 2 * dataset.space.size
     with pytest.raises(FileExistsError):
         run_training(dataset, VotingForest(), str(tmp_path / "model"))

@@ -50,12 +50,12 @@ def test_each_bag_minimises_the_objective_of_its_own_sample(training):
         exact = logistic_minimum(matrix.repeat(copies, axis=0), labels.repeat(copies), 0.05)
         assert weights == pytest.approx(exact, abs=1e-3)
         assert weights[4:] == [0, 0]
-        assert model.getOrDefault("sampleSizes")[bag_id] == sum(copies)
+        assert model.getSampleSizes()[bag_id] == sum(copies)
 
 
 def test_bags_of_a_tiny_dataset_may_be_empty_or_of_one_class(training):
     model = BaggedLogisticRegression(numBags=12, maxIter=5).fit(training.rows.where("patient_id IN ('P0', 'P1')"))
-    assert 0 in model.getOrDefault("sampleSizes")
+    assert 0 in model.getSampleSizes()
     assert np.isfinite(model.getWeights()).all()
 
 

@@ -4,7 +4,28 @@ import pytest
 from prodrome.functions.constants import constant_rows
 from prodrome.operators import metrics
 from prodrome.queries import screening
-from tests.support import pairwise_auroc, rows_of, stated, without_coalescing
+from tests.support import assert_same_rows, pairwise_auroc, rows_of, stated, without_coalescing
+
+# Known results of heart-failure studies: tn, fp, fn, tp, accuracy and ROC area.
+KNOWN_RESULTS = [
+    (3723, 2, 88, 57, 0.9767441860465116, 0.6962832677620922),
+    (5854, 2, 175, 70, 0.9709883625635142, 0.6426863778298204),
+    (3881, 2, 19, 161, 0.9948314053654935, 0.9469646893867857),
+    (5695, 3, 26, 218, 0.9951194883877482, 0.9464580612121596),
+    (3756, 3, 21, 125, 0.993854033290653, 0.9276831494823383),
+    (5820, 2, 25, 253, 0.9955737704918033, 0.9548642089420186),
+    (94, 3, 0, 97, 0.9845360824742269, 0.9845360824742269),
+    (331, 3, 0, 327, 0.9954614220877458, 0.9955089820359281),
+    (92, 4, 1, 87, 0.9728260869565217, 0.9734848484848486),
+    (322, 1, 3, 333, 0.9939301972685888, 0.9939877266696152),
+    (79, 0, 0, 73, 1.0, 1.0),
+    (367, 3, 0, 351, 0.9958391123439667, 0.9959459459459459),
+    (9114, 128, 0, 78, 0.9862660944206009, 0.9930750919714347),
+    (319, 1, 0, 325, 0.9984496124031008, 0.9984375),
+    (8977, 265, 2, 76, 0.9713519313304722, 0.9728427635265983),
+    (314, 6, 11, 314, 0.9736434108527132, 0.9737019230769229),
+]
+COUNTS = "tn bigint, fp bigint, fn bigint, tp bigint"
 
 
 @pytest.fixture(scope="module")
@@ -28,11 +49,18 @@ def scores(spark):
     ],
 )
 def test_rates_of_confusion_counts(spark, cells, rates):
-    counts = constant_rows(spark, [dict(zip(metrics.CELLS, cells))], "tn bigint, fp bigint, fn bigint, tp bigint")
+    counts = constant_rows(spark, [dict(zip(metrics.CELLS, cells))], COUNTS)
     computed = metrics.with_rates(counts).select("accuracy", "error_rate", "tpr", "fpr", "auroc").first()
     assert tuple(computed) == pytest.approx(rates)
 
 
+def test_known_results_are_reproduced(spark):
+    counts = constant_rows(spark, [dict(zip(metrics.CELLS, result)) for result in KNOWN_RESULTS], COUNTS)
+    assert_same_rows(metrics.with_rates(counts).select(*metrics.CELLS, "accuracy", "auroc"), KNOWN_RESULTS)
+    points = metrics.prediction_roc_points(counts.where("tn = 94"), []).orderBy("point_no").select("fpr", "tpr")
+    assert rows_of(points) == [(0, 0), (3 / 97, 1), (1, 1), (1, 1)]
+
+
 def test_curves_and_areas_are_exact_when_a_tool_spans_several_tasks(spark, scores):
     with without_coalescing(spark):
         tallies = metrics.score_tallies(scores, ["tool"])

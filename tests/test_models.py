@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from prodrome.queries import models
+from tests import made_up
 from tests.numpy_models import descend, logistic_minimum, logistic_objective, sigmoid
 from tests.support import assert_plausible_draw, dense_dataset, pairwise_auroc
 
@@ -126,3 +127,18 @@ def test_nothing_is_learned_without_both_classes(spark, request, data):
     assert [(row.probability, row.prediction) for row in risks] == [(None, None)] * len(dense_dataset(data_dir)[0])
     for query, count in ((models.single_source_comparison, 5), (models.prediction_window_comparison, 2)):
         assert [(row.fp, row.tp, row.auroc) for row in query(spark, data_dir).collect()] == [(0, 0, None)] * count
+
+
+def test_a_few_indistinguishable_patients_with_one_source_break_no_learner(spark, tmp_path):
+    # Made-up patients with the same single diagnosis, of whom every other one has heart failure years later.
+    visits = [(f"P{number}", "2009", "401.1") for number in range(8)]
+    visits += [(f"P{number}", "2013", "428.0") for number in range(0, 8, 2)]
+    rows = [
+        {"encounter_id": who + year, "patient_id": who, "date_text": f"{year}-01-01T00:00:00Z", "icd9_code": code}
+        for who, year, code in visits
+    ]
+    data_dir = made_up.write_tables(tmp_path, {"encounter": rows, "encounter_dx": rows})
+    assert [row.weight for row in models.bagged_logistic_fit(spark, data_dir).collect()] == [0] * 10
+    assert [row.node_no for row in models.random_forest_fit(spark, data_dir).collect()] == [1] * 9
+    assert {(row.fp, row.tp) for row in models.single_source_comparison(spark, data_dir).collect()} == {(0, 0)}
+    assert models.forest_grid_search(spark, data_dir).count() == 6

@@ -100,9 +100,9 @@ def test_the_target_code_reaches_the_scan(spark, small_data):
     assert "EqualTo(icd9_code,428.0)" in plan_of(cohort.onset_dates(spark, small_data))
 
 
-def test_all_sources_share_one_scan_each_and_one_aggregation(spark, small_data):
+def test_all_sources_share_one_aggregation_and_diagnoses_are_not_paired_again(spark, small_data):
     plan = plan_of(features.patient_features(spark, small_data))
-    assert plan.count("ReadSchema") == 6
+    assert plan.count("ReadSchema") == 3 and "encounter_id" not in plan
     assert plan.count("hashpartitioning(patient_id") == 1
 
 
