@@ -33,7 +33,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and fix them, with their partitions and order, in a reliable checkpoint."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, without which a join back to the origin can be ambiguous.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def measure_during(

@@ -5,7 +5,7 @@ import pytest
 
 from prodrome.queries import statements
 from prodrome.queries.catalog import QUERIES
-from tests.support import assert_same_rows, stated, without_broadcasts
+from tests.support import assert_same_rows, session_settings, stated, without_broadcasts
 
 STATED = [name for name in QUERIES if name in statements.names()]
 
@@ -38,3 +38,9 @@ def test_on_odd_rows_without_broadcasts(spark, odd_data, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_data, name):
     check(spark, name, empty_data)
+
+
+@pytest.mark.parametrize("name", ["labelled_dataset", "roc_curve", "score_forest_vote"])
+def test_without_adaptive_execution_and_ansi_mode(spark, odd_data, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}):
+        check(spark, name, odd_data)
