@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from prodrome.concurrency import map_concurrently
 from prodrome.functions.constants import constant_rows
 from prodrome.learning.training_set import TrainingSet
-from prodrome.operators.metrics import area_under_roc, confusion_counts, score_tallies
+from prodrome.operators.metrics import area_under_roc, confusion_per_model, score_tallies
 from prodrome.operators.sampling import DEFAULT_FOLDS, with_folds
 from prodrome.settings import DEFAULT_SEED
 
@@ -156,8 +156,7 @@ def evaluate(models: Mapping[str, Transformer | None], patients: DataFrame, grou
         scored = model.transform(patients) if model else patients.withColumn("prediction", F.lit(0.0))
         patients = scored.select(*columns, F.col("prediction").alias(name))
         columns = [*columns, name]
-    predictions = patients.unpivot([*groups, "label"], list(models), "model", "prediction")
-    return confusion_counts(predictions, ["model", *groups])
+    return confusion_per_model(patients, list(models), groups)
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

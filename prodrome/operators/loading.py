@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.clinical import body_mass_index, height_in_metres, weight_in_kilograms
 from prodrome.functions.fields import is_instant, is_present, number_or_zero, or_empty, to_instant
+from prodrome.operators.joins import salted_join
 from prodrome.sources.layouts import CODES, INPATIENT, LABS, MEDICATIONS, OUTPATIENT, VITALS
 from prodrome.sources.scratch import pin
 
 DIAGNOSIS, LAB, MEDICATION, VITAL = EVENT_SOURCES = ("diagnosis", "lab", "medication", "vital")
 EVENT_COLUMNS = ["patient_id", "event_time", "event_source", "feature", "event_value"]
+# By event source, the exports whose rows name their own patient and time.
+PATIENT_EXPORTS = {LAB: LABS, MEDICATION: MEDICATIONS, VITAL: VITALS}
 
 REPAIRED = "repaired_encounter"
 VISIT_SETTINGS = {INPATIENT: "inpatient", OUTPATIENT: "outpatient", REPAIRED: "repaired"}
@@ -123,10 +126,10 @@ def codes(screened: DataFrame) -> DataFrame:
 def diagnoses(all_visits: DataFrame, visit_codes: DataFrame) -> DataFrame:
     """Give codes the patient and time of every visit with their encounter id.
 
-    Repeats on either side multiply. Nothing downstream relies on the join's partitioning, so
-    adaptive execution is always free to split an id that is hot on either side.
+    Repeats on either side multiply. An id that is hot among the codes is salted. One that is hot among
+    the visits is split by adaptive execution, since nothing downstream relies on the join's partitioning.
     """
-    pairs = all_visits.join(visit_codes, "encounter_id")
+    pairs = salted_join(visit_codes, all_visits, ["encounter_id"])
     return pairs.select("encounter_id", "patient_id", "event_time", or_empty("icd9_code"))
 
 
@@ -140,16 +143,17 @@ def tallied_diagnoses(all_visits: DataFrame, visit_codes: DataFrame) -> DataFram
     return all_visits.join(tallies, "encounter_id").select("patient_id", "event_time", "icd9_code", "copies")
 
 
-def patient_tables(exports: Exports) -> dict[str, DataFrame]:
-    """By event source, the typed tables of those ``exports`` whose rows name their own patient and time."""
-    loaders = {LAB: (LABS, lab_results), MEDICATION: (MEDICATIONS, medications), VITAL: (VITALS, vital_signs)}
-    return {source: load(exports[name]) for source, (name, load) in loaders.items() if name in exports}
+def typed_table(exports: Exports, source: str) -> DataFrame:
+    """The table of an event source, with one row per event."""
+    if source == DIAGNOSIS:
+        return diagnoses(visits(exports), codes(exports[CODES])).drop("encounter_id")
+    load = {LAB: lab_results, MEDICATION: medications, VITAL: vital_signs}[source]
+    return load(exports[PATIENT_EXPORTS[source]])
 
 
-def typed_tables(exports: Exports) -> dict[str, DataFrame]:
-    """The typed table of every event source, with one row per event."""
-    paired = diagnoses(visits(exports), codes(exports[CODES]))
-    return {**patient_tables(exports), DIAGNOSIS: paired.drop("encounter_id")}
+def patient_tables(exports: Exports) -> dict[str, DataFrame]:
+    """By event source, the typed tables of the ``PATIENT_EXPORTS`` among ``exports``."""
+    return {source: typed_table(exports, source) for source, name in PATIENT_EXPORTS.items() if name in exports}
 
 
 def tallied_tables(exports: Exports) -> dict[str, DataFrame]:

@@ -46,6 +46,12 @@ def confusion_counts(predictions: DataFrame, groups: Sequence[str]) -> DataFrame
     return predictions.groupBy(*groups).agg(*_cells(weight="1"))
 
 
+def confusion_per_model(patients: DataFrame, models: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Confusion counts per ``model`` and group, of rows that have a column of predictions for each model."""
+    predictions = patients.unpivot([*groups, "label"], list(models), "model", "prediction")
+    return confusion_counts(predictions, ["model", *groups])
+
+
 def confusion_matrix(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Lay confusion counts out with one row per label and one column per prediction."""
     return counts.selectExpr(*groups, "stack(2, 0, tn, fp, 1, fn, tp) AS (label, predicted_0, predicted_1)")

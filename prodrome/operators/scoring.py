@@ -97,15 +97,20 @@ class StoredEnsemble:
         patients = self.margins(features).select("patient_id", votes, F.lit(self.bags).alias("bags"))
         return patients.withColumn("prediction", majority(F.col("votes"), self.bags))
 
-    def rule_agreement(self, history_features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """Count labelled patients by their label and the predictions of all three rules."""
+    def by_all_rules(self, history_features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+        """Each labelled patient's ``label`` beside the predictions of all three rules."""
         patients = self.margins(history_features, history_label()).where("label IS NOT NULL")
-        predictions = patients.select(
+        return patients.select(
+            "patient_id",
             "label",
             above(sigmoid(mean_margin("margins")), threshold).alias("by_margin"),
             above(mean_probability("margins"), threshold).alias("by_probability"),
             majority(count_votes("margins", threshold), self.bags).alias("by_vote"),
         )
+
+    def rule_agreement(self, history_features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+        """Count labelled patients by their label and the predictions of all three rules."""
+        predictions = self.by_all_rules(history_features, threshold).drop("patient_id")
         return predictions.groupBy(predictions.columns).agg(F.count("*").alias("patients"))
 
     def highest_risks(self, history_features: DataFrame, count: int = 100) -> DataFrame:

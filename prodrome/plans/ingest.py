@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.concurrency import map_concurrently
+from prodrome.concurrency import run_concurrently
 from prodrome.operators import loading
-from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, LAB, MEDICATION, VITAL
+from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, PATIENT_EXPORTS
 from prodrome.operators.summaries import with_row_for_each
 from prodrome.sources.exports import ExportFormat, read_exports
 from prodrome.sources.job_folder import JobFolder
-from prodrome.sources.layouts import LABS, MEDICATIONS, VITALS, export_names
+from prodrome.sources.layouts import export_names
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,7 @@ class Ingested:
 
     def account(self) -> DataFrame:
         """Per event source: the rows written and refused, their patients, and the time they span."""
-        feeds = {LABS: LAB, MEDICATIONS: MEDICATION, VITALS: VITAL}
-        fed_source = [F.when(F.col("table_name") == name, source) for name, source in feeds.items()]
+        fed_source = [F.when(F.col("table_name") == name, source) for source, name in PATIENT_EXPORTS.items()]
         refused = self.quarantine.select(F.coalesce(*fed_source, F.lit(DIAGNOSIS)).alias("event_source"))
         rows = self.events().unionByName(refused, allowMissingColumns=True)
         account = rows.groupBy("event_source").agg(
@@ -49,9 +48,11 @@ def ingest(folder: JobFolder, screened_exports: loading.Exports) -> Ingested:
     exports = {name: loading.essentials(export).persist() for name, export in screened_exports.items()}
     try:
         quarantine = folder.table("quarantine", partial(loading.quarantine, exports))
-        typed = loading.typed_tables(exports)
-        written = map_concurrently(folder.spark, lambda source: folder.table(source, lambda: typed[source]), typed)
-        return Ingested(dict(zip(typed, written)), quarantine)
+        stages = {
+            source: partial(folder.table, source, partial(loading.typed_table, exports, source))
+            for source in EVENT_SOURCES
+        }
+        return Ingested(run_concurrently(folder.spark, stages), quarantine)
     finally:
         for export in exports.values():
             export.unpersist()

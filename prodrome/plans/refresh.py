@@ -32,9 +32,10 @@ def run_refresh(
 ) -> KeyedTable:
     """Merge the deliveries in a Parquet data folder that the feature table doesn't hold yet.
 
-    ``received_before`` needs a time zone, and defaults to just after the latest delivery. Each merge
-    is one version of the table, numbered by that bound in microseconds, so the table itself records
-    how far it has got, and repeating a merge changes nothing.
+    ``received_before`` needs a time zone, and defaults to just after the latest delivery. All
+    deliveries before it must have arrived in full. Each merge is one version of the table, numbered
+    by that bound in microseconds, so the table itself records how far it has got, and repeating a
+    merge changes nothing.
     """
     exports = loading.screen_all(read_exports(spark, data_dir, export_names(outpatient), ExportFormat.PARQUET))
     folder = JobFolder(spark, output_dir, settings=(target, outpatient))

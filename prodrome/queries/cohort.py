@@ -34,7 +34,8 @@ def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all four sources that were known some time before their patient's onset."""
-    events = loading.reusable_events(loading.typed_tables(inputs.exports(spark, data_dir)))
+    exports = inputs.exports(spark, data_dir)
+    events = loading.reusable_events({source: loading.typed_table(exports, source) for source in loading.EVENT_SOURCES})
     return cohort.history(events).select(loading.EVENT_COLUMNS)
 
 

@@ -32,7 +32,7 @@ def load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosis code with the patient and time of its visit."""
-    return loading.typed_tables(inputs.exports(spark, data_dir, *inputs.DIAGNOSIS_EXPORTS))[loading.DIAGNOSIS]
+    return loading.typed_table(inputs.exports(spark, data_dir, *inputs.DIAGNOSIS_EXPORTS), loading.DIAGNOSIS)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodrome.operators import metrics
 from prodrome.operators.forest_scoring import by_forest_vote
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.queries.inputs import history_features
 from prodrome.sources.exports import read_table
 from prodrome.sources.layouts import BAG_WEIGHTS, FOREST_NODES
+from prodrome.sources.scratch import pin
 
 
 def _ensemble(spark: SparkSession, data_dir: str) -> StoredEnsemble:
@@ -38,6 +40,16 @@ def ensemble_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ensemble(spark, data_dir).rule_agreement(history_features(spark, data_dir))
 
 
+def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forest, and the ensemble under each rule, classify today's labelled patients."""
+    features = pin(history_features(spark, data_dir))
+    forest = by_forest_vote(features, read_table(spark, data_dir, FOREST_NODES))
+    patients = _ensemble(spark, data_dir).by_all_rules(features)
+    patients = patients.join(forest.selectExpr("patient_id", "prediction AS forest"), "patient_id")
+    counts = metrics.confusion_per_model(patients, ["by_margin", "by_probability", "by_vote", "forest"])
+    return metrics.with_rates(counts).select(*counts.columns, "accuracy", "tpr", "fpr", "auroc")
+
+
 def highest_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred patients without heart failure whom the ensemble rates most at risk."""
     return _ensemble(spark, data_dir).highest_risks(history_features(spark, data_dir))

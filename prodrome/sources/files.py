@@ -17,7 +17,7 @@ class Location:
         self._hadoop_path = self._file_system.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

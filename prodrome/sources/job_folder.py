@@ -36,7 +36,7 @@ class JobFolder:
         (self._root / owner).touch()
 
     def path(self, name: str) -> str:
-        return f"{self._root.path}/{name}"
+        return (self._root / name).path
 
     def has(self, name: str) -> bool:
         """Whether a stage is finished."""

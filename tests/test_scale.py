@@ -56,6 +56,14 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark):
             assert broadcast_limit(spark) == size
 
 
+def test_the_codes_of_one_visit_are_paired_by_many_tasks(spark, lopsided, lookup):
+    codes = lopsided.selectExpr("key AS encounter_id", "string(detail) AS icd9_code")
+    visits = lookup.selectExpr("key AS encounter_id", "value AS patient_id", "timestamp_seconds(key) AS event_time")
+    many_tasks = session_settings(spark, {"spark.sql.shuffle.partitions": "32"})
+    with without_broadcasts(spark), without_coalescing(spark), many_tasks:
+        assert largest_task_share(loading.diagnoses(visits, codes)) < 1 / 10
+
+
 def test_an_encounter_id_that_is_hot_on_both_sides_is_split_and_never_fully_paired(spark):
     ids = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS encounter_id", "id")
     visits = ids.selectExpr("encounter_id", "md5(string(id)) AS patient_id", "timestamp_seconds(id) AS event_time")
