@@ -40,11 +40,6 @@ def dot(indices: Column, values: Column, weights: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def value_at(indices: Column, values: Column, index: Column) -> Column:
-    """The value that sparse entries hold at ``index``; an absent feature is 0."""
-    return F.coalesce(F.get(values, F.array_position(indices, index).cast("int") - 1), F.lit(0.0))
-
-
 def fingerprint(vector: Column | str) -> Column:
     """A digest that is equal for equal vectors, whether their zeros are listed or absent."""
     indices, values = vector_entries(vector)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from prodrome.functions.constants import constant_rows
 from prodrome.functions.ensembles import majority
 from prodrome.functions.trees import Node, forest_votes
-from prodrome.functions.vectors import vector_entries
 from prodrome.learning.base import BinaryModel, ClassifierColumns, Outputs, Stage, declare
 from prodrome.operators.features import FEATURE_NAME
 from prodrome.settings import DEFAULT_SEED
@@ -35,7 +34,7 @@ class VotingForestModel(BinaryModel):
         return self.copy({self.nodes: [node for node in self.getNodes() if node.tree_id < count]})
 
     def _evidence(self, features: Column) -> Column:
-        return forest_votes(self.getNodes(), *vector_entries(features))
+        return forest_votes(self.getNodes(), features)
 
     def _outputs(self, evidence: Column) -> Outputs:
         verdict = majority(evidence, len({node.tree_id for node in self.getNodes()})).cast("double")

@@ -55,7 +55,12 @@ class FeatureSpace:
 def labelled_vectors(history_features: DataFrame, space: FeatureSpace) -> DataFrame:
     """The learners' input: ``label`` and ``features`` of every diagnosed patient with some history."""
     patients = space.encode(history_features, history_label()).where("label IS NOT NULL")
-    return patients.select("patient_id", "label", sparse_vector(*map(F.col, VECTOR_COLUMNS)).alias("features"))
+    return as_vectors(patients).select("patient_id", "label", "features")
+
+
+def as_vectors(patients: DataFrame) -> DataFrame:
+    """Replace the size and the lists that ``encode`` gives by a Spark ML vector, ``features``."""
+    return patients.withColumn("features", sparse_vector(*map(F.col, VECTOR_COLUMNS))).drop(*VECTOR_COLUMNS)
 
 
 def as_lists(patients: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.constants import constant_rows
 from prodrome.functions.ensembles import majority
 from prodrome.functions.trees import Node, forest_votes
-from prodrome.operators.encoding import FeatureSpace
+from prodrome.operators.encoding import FeatureSpace, as_vectors
 from prodrome.operators.features import FEATURE_COLUMNS, FEATURE_KEY
 from prodrome.operators.joins import Lookup
 from prodrome.operators.ordering import number_distinct
@@ -52,8 +52,7 @@ def _walk_in_plan(features: DataFrame, rows: list[Row]) -> DataFrame:
         for row in rows
     ]
     space = FeatureSpace(constant_rows(features.sparkSession, entries, _DICTIONARY_SCHEMA), len(entries))
-    votes = forest_votes(nodes, F.col("feature_indices"), F.col("feature_values"))
-    return space.encode(features).withColumn("votes", votes)
+    return as_vectors(space.encode(features)).withColumn("votes", forest_votes(nodes, F.col("features")))
 
 
 def _walk_by_joins(features: DataFrame, numbered_nodes: DataFrame, trees: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers to compare results with independently computed ones."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
@@ -30,6 +31,16 @@ def stated(name, data_dir, received_before="infinity", outpatient=True):
         return database.sql(statements.statement(name)).arrow().read_all()
 
 
+def run_side_by_side(spark, queries, data_dir, fetch=lambda rows: rows.collect()):
+    """Run queries at once, since one alone leaves most cores idle. Returns a function from query to result.
+
+    A query that failed raises its error only when its result is asked for.
+    """
+    with ThreadPoolExecutor(5) as pool:
+        runs = {query: pool.submit(lambda query: fetch(query(spark, data_dir)), query) for query in queries}
+    return lambda query: runs[query].result()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

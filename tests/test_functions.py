@@ -12,6 +12,7 @@ from prodrome.functions import clinical, ensembles, fields, text, times, vectors
 from prodrome.functions.constants import constant, constant_rows
 from prodrome.functions.draws import poisson_one, uniform
 from prodrome.functions.numeric import sigmoid
+from prodrome.functions.trees import Node, forest_votes
 from tests import made_up
 from tests.support import assert_plausible_draw, rows_of
 
@@ -162,10 +163,10 @@ def test_equal_vectors_read_alike_however_they_are_stored(spark):
     results = spark.createDataFrame([(vector,) for vector in stored], ["x"]).select(
         vectors.vector_size("x"),
         vectors.dot(indices, values, constant([1, 10, 100], "array<double>")),
-        vectors.value_at(indices, values, F.lit(0)),
+        forest_votes([Node(0, 1, feature_index=0, threshold=0.0), Node(0, 3, vote=1)], F.col("x")),
         vectors.fingerprint("x"),
     )
     first, second, third, other = results.collect()
     assert first == second == third
-    assert (first[:3], other[:3]) == ((3, 20, 0), (3, 2, 2))
+    assert (first[:3], other[:3]) == ((3, 20, 0), (3, 2, 1))
     assert first[3] != other[3]

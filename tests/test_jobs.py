@@ -17,10 +17,24 @@ from prodrome.plans.training import run_training
 from prodrome.queries import jobs
 from prodrome.sources.exports import ExportFormat
 from tests import made_up
-from tests.support import assert_plausible_draw, assert_same_rows, file_times, rows_of, stated, stopping
+from tests.support import (
+    assert_plausible_draw,
+    assert_same_rows,
+    file_times,
+    rows_of,
+    run_side_by_side,
+    stated,
+    stopping,
+)
 
 PARQUET = ExportFormat.PARQUET
 CUT_MS = 1_471_228_928
+STUDIES = [
+    (jobs.heart_failure_study, "bagged_logistic", False, False),
+    (jobs.heart_failure_study_unbagged, "logistic", False, False),
+    (jobs.heart_failure_study_outpatient, "bagged_logistic", True, False),
+    (jobs.repair_and_study, "bagged_logistic", True, True),
+]
 
 
 def class_sizes(data_dir, outpatient, repaired):
@@ -35,17 +49,14 @@ def class_sizes(data_dir, outpatient, repaired):
     return cases, len({row[0] for row in diagnoses} - set(onsets))
 
 
-@pytest.mark.parametrize(
-    ("study", "logistic", "outpatient", "repaired"),
-    [
-        (jobs.heart_failure_study, "bagged_logistic", False, False),
-        (jobs.heart_failure_study_unbagged, "logistic", False, False),
-        (jobs.heart_failure_study_outpatient, "bagged_logistic", True, False),
-        (jobs.repair_and_study, "bagged_logistic", True, True),
-    ],
-)
-def test_studies_split_the_right_cohort_and_beat_chance(spark, medium_data, study, logistic, outpatient, repaired):
-    rows = {(row.model, row.subset): row for row in study(spark, medium_data).collect()}
+@pytest.fixture(scope="module")
+def report_of(spark, medium_data):
+    return run_side_by_side(spark, [study for study, *_ in STUDIES], medium_data)
+
+
+@pytest.mark.parametrize(("study", "logistic", "outpatient", "repaired"), STUDIES)
+def test_studies_split_the_right_cohort_and_beat_chance(report_of, medium_data, study, logistic, outpatient, repaired):
+    rows = {(row.model, row.subset): row for row in report_of(study)}
     assert set(rows) == {(model, subset) for model in (logistic, "forest") for subset in ("train", "test")}
     for (model, subset), row in rows.items():
         forest = rows["forest", subset]

@@ -3,12 +3,20 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from prodrome.queries import models
+from prodrome.queries.catalog import QUERIES
 from tests import made_up
 from tests.numpy_models import descend, logistic_minimum, logistic_objective, sigmoid
-from tests.support import assert_plausible_draw, dense_dataset, pairwise_auroc
+from tests.support import assert_plausible_draw, dense_dataset, pairwise_auroc, run_side_by_side
+
+
+@pytest.fixture(scope="module")
+def sample_result(spark, medium_data):
+    queries = [query for query in QUERIES.values() if query.__module__ == models.__name__]
+    return run_side_by_side(spark, queries, medium_data)
 
 
 def weight_vector(rows, columns):
@@ -34,18 +42,18 @@ def test_gradient_descent_fit(spark, request, data):
     assert weights == pytest.approx(descend(matrix, labels, 20), rel=1e-9, abs=1e-9)
 
 
-def test_bags_differ_and_each_ranks_the_patients(spark, medium_data):
+def test_bags_differ_and_each_ranks_the_patients(sample_result, medium_data):
     _, matrix, labels, columns = dense_dataset(medium_data)
-    rows = models.bagged_logistic_fit(spark, medium_data).collect()
+    rows = sample_result(models.bagged_logistic_fit)
     bags = [weight_vector([row for row in rows if row.bag_id == bag_id], columns) for bag_id in range(10)]
     assert len({tuple(weights) for weights in bags}) == 10
     assert all(pairwise_auroc(matrix @ weights, labels) > 0.85 for weights in bags)
     assert all(abs(row.sample_size - len(labels)) <= 5 * math.sqrt(len(labels)) + 1 for row in rows)
 
 
-def test_the_stored_forest_is_whole_and_classifies(spark, medium_data):
+def test_the_stored_forest_is_whole_and_classifies(sample_result, medium_data):
     _, matrix, labels, columns = dense_dataset(medium_data)
-    nodes = {(row.tree_id, row.node_no): row for row in models.random_forest_fit(spark, medium_data).collect()}
+    nodes = {(row.tree_id, row.node_no): row for row in sample_result(models.random_forest_fit)}
     for (tree_id, node_no), node in nodes.items():
         is_split = node.vote is None
         assert node_no < 2**11 and (node_no == 1 or nodes[tree_id, node_no // 2].vote is None)
@@ -66,8 +74,8 @@ def test_the_stored_forest_is_whole_and_classifies(spark, medium_data):
     ("query", "settings", "least_area"),
     [(models.bagged_logistic_grid_search, (0.01, 0.1), 0.68), (models.forest_grid_search, (3, 9), 0.6)],
 )
-def test_grid_searches(spark, medium_data, data_without_cases, query, settings, least_area):
-    rows = sorted(query(spark, medium_data).collect())
+def test_grid_searches(spark, sample_result, data_without_cases, query, settings, least_area):
+    rows = sorted(sample_result(query))
     assert [row[:2] for row in rows] == [(setting, fold) for setting in settings for fold in range(3)]
     assert {row.train_rows + row.validation_rows for row in rows} == {sum(row.validation_rows for row in rows[:3])}
     assert all(row.mean_auroc > least_area for row in rows)
@@ -78,9 +86,10 @@ def test_grid_searches(spark, medium_data, data_without_cases, query, settings,
     assert {row[0] for row in unmeasured if row.chosen} in ({0.1}, {3})
 
 
-def test_out_of_fold_risks_come_from_the_other_folds(spark, medium_data):
+def test_out_of_fold_risks_come_from_the_other_folds(sample_result, medium_data):
     patients, matrix, labels, _ = dense_dataset(medium_data)
-    risks = models.out_of_fold_risk(spark, medium_data).toPandas().set_index("patient_id").loc[patients]
+    risks = pd.DataFrame(row.asDict() for row in sample_result(models.out_of_fold_risk))
+    risks = risks.set_index("patient_id").loc[patients]
     assert list(risks.label) == list(labels)
     for fold in range(3):
         inside = (risks.fold == fold).to_numpy()
@@ -90,8 +99,8 @@ def test_out_of_fold_risks_come_from_the_other_folds(spark, medium_data):
     assert pairwise_auroc(risks.probability, labels) > 0.78
 
 
-def test_basic_comparison(spark, medium_data):
-    rows = sorted(models.basic_classifier_comparison(spark, medium_data).collect())
+def test_basic_comparison(spark, sample_result, medium_data):
+    rows = sorted(sample_result(models.basic_classifier_comparison))
     assert [row.model for row in rows] == ["forest_3", "forest_9", "logistic_descent"]
     assert len({(row.train_rows, row.test_rows) for row in rows}) == 1
     assert all(row.error_rate == row.errors / row.test_rows for row in rows)
@@ -99,9 +108,9 @@ def test_basic_comparison(spark, medium_data):
     assert sorted(models.basic_classifier_comparison(spark, medium_data).collect()) == rows
 
 
-def test_source_comparison(spark, medium_data):
+def test_source_comparison(sample_result, medium_data):
     _, _, labels, columns = dense_dataset(medium_data)
-    rows = {row.feature_set: row for row in models.single_source_comparison(spark, medium_data).collect()}
+    rows = {row.feature_set: row for row in sample_result(models.single_source_comparison)}
     assert set(rows) == {"diagnosis", "lab", "medication", "vital", "all"}
     assert all(row.features == sum(name in (source, "all") for source, _ in columns) for name, row in rows.items())
     assert len({(row.tn + row.fp, row.fn + row.tp) for row in rows.values()}) == 1
@@ -109,9 +118,9 @@ def test_source_comparison(spark, medium_data):
     assert all(rows[name].auroc > 0.6 for name in ("all", "diagnosis", "medication"))
 
 
-def test_gap_comparison(spark, medium_data):
+def test_gap_comparison(sample_result, medium_data):
     _, _, labels, _ = dense_dataset(medium_data)
-    short, long = sorted(models.prediction_window_comparison(spark, medium_data).collect())
+    short, long = sorted(sample_result(models.prediction_window_comparison))
     assert (short.gap_ms, long.gap_ms) == (1_471_228_928, 31_536_000_000)
     assert long.cases < short.cases == labels.sum()
     assert long.controls == short.controls == (1 - labels).sum()
@@ -121,12 +130,14 @@ def test_gap_comparison(spark, medium_data):
 @pytest.mark.parametrize("data", ["data_without_cases", "empty_data"])
 def test_nothing_is_learned_without_both_classes(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    for query in (models.bagged_logistic_fit, models.random_forest_fit, models.basic_classifier_comparison):
-        assert query(spark, data_dir).collect() == []
-    risks = models.out_of_fold_risk(spark, data_dir).collect()
-    assert [(row.probability, row.prediction) for row in risks] == [(None, None)] * len(dense_dataset(data_dir)[0])
-    for query, count in ((models.single_source_comparison, 5), (models.prediction_window_comparison, 2)):
-        assert [(row.fp, row.tp, row.auroc) for row in query(spark, data_dir).collect()] == [(0, 0, None)] * count
+    fits = [models.bagged_logistic_fit, models.random_forest_fit, models.basic_classifier_comparison]
+    comparisons = {models.single_source_comparison: 5, models.prediction_window_comparison: 2}
+    result = run_side_by_side(spark, [*fits, *comparisons, models.out_of_fold_risk], data_dir)
+    assert [result(query) for query in fits] == [[], [], []]
+    risks = [(row.probability, row.prediction) for row in result(models.out_of_fold_risk)]
+    assert risks == [(None, None)] * len(dense_dataset(data_dir)[0])
+    for query, count in comparisons.items():
+        assert [(row.fp, row.tp, row.auroc) for row in result(query)] == [(0, 0, None)] * count
 
 
 def test_a_few_indistinguishable_patients_with_one_source_break_no_learner(spark, tmp_path):

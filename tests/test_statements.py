@@ -5,19 +5,39 @@ import pytest
 
 from prodrome.queries import statements
 from prodrome.queries.catalog import QUERIES
-from tests.support import assert_same_rows, session_settings, stated, without_broadcasts
+from tests.support import assert_same_rows, run_side_by_side, session_settings, stated, without_broadcasts
 
 STATED = [name for name in QUERIES if name in statements.names()]
 
 
+def run(spark, data_dir, names=STATED):
+    return run_side_by_side(spark, map(QUERIES.get, names), data_dir, lambda rows: rows.toArrow())
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, small_data):
+    return run(spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_data):
+    with without_broadcasts(spark):
+        return run(spark, odd_data)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_data):
+    return run(spark, empty_data)
+
+
 def _kind(data_type):
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def check(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), stated(name, data_dir)
+def check(result_of, name, data_dir):
+    actual, expected = result_of(QUERIES[name]), stated(name, data_dir)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(actual, expected)
@@ -25,22 +45,23 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, small_data, name):
-    assert check(spark, name, small_data) > 0
+def test_on_sample_data(sample_results, small_data, name):
+    assert check(sample_results, name, small_data) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_broadcasts(spark, odd_data, name):
-    with without_broadcasts(spark):
-        assert check(spark, name, odd_data) > 0
+def test_on_odd_rows_without_broadcasts(odd_results, odd_data, name):
+    assert check(odd_results, name, odd_data) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_on_empty_tables(empty_results, empty_data, name):
+    check(empty_results, name, empty_data)
 
 
-@pytest.mark.parametrize("name", ["labelled_dataset", "roc_curve", "score_forest_vote"])
-def test_without_adaptive_execution_and_ansi_mode(spark, odd_data, name):
+def test_without_adaptive_execution_and_ansi_mode(spark, odd_data):
+    names = ["labelled_dataset", "roc_curve", "score_forest_vote"]
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}):
-        check(spark, name, odd_data)
+        results = run(spark, odd_data, names)
+    for name in names:
+        check(results, name, odd_data)
