@@ -178,6 +178,7 @@ def target_feasibility(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataF
         F.bool_or("diagnosed").alias("diagnosed"),
         F.collect_list(F.struct("icd9_code", "onset_time")).alias("onsets"),
     )
+    # Counting each patient at their first entry lets the same aggregation give the number of patients.
     per_code = (
         patients.where("diagnosed")
         .select("first_time", F.posexplode("onsets").alias("position", "onset"))
