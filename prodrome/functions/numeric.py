@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scaling by a power of two is exact, and leaves room to add up any number of the largest doubles.
+_HEADROOM = 2.0**64
+
 
 def is_finite(value: Column | str) -> Column:
     """False for the infinities and for NaN, which Spark orders above them."""
@@ -14,6 +17,12 @@ def finite_or_zero(value: Column) -> Column:
     return F.when(is_finite(value), value).otherwise(0.0)
 
 
+def mean(value: Column, copies: Column | None = None) -> Column:
+    """Aggregate: the mean of values that each count ``copies`` times, even if their sum would overflow."""
+    scaled = value / _HEADROOM
+    return (F.avg(scaled) if copies is None else F.sum(scaled * copies) / F.sum(copies)) * _HEADROOM
+
+
 def sigmoid(margin: Column | str) -> Column:
     """The logistic function; extreme margins give exactly 0 or 1."""
     return 1.0 / (1.0 + F.exp(F.negative(margin)))

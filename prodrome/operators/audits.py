@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.clinical import HEIGHT_UNITS, WEIGHT_UNITS
 from prodrome.functions.fields import or_empty, try_number
+from prodrome.functions.numeric import mean
 
 
 def unknown_units(vital_export: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def unreadable_lab_values(lab_export: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("results"),
             F.count_if(F.isnull("number")).alias("unreadable"),
-            F.avg(F.coalesce("number", F.lit(0.0))).alias("mean_with_zeros"),
-            F.avg("number").alias("mean_readable"),
+            mean(F.coalesce("number", F.lit(0.0))).alias("mean_with_zeros"),
+            mean(F.col("number")).alias("mean_readable"),
         )
     )
 

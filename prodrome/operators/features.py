@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodrome.functions.numeric import mean
 from prodrome.operators.cohort import before_cut, history_label
 from prodrome.operators.joins import Lookup
 from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, MEDICATION, VITAL
@@ -29,9 +30,8 @@ _VOCABULARY_BYTES = 64 * 2**20
 
 
 def _feature_value(copies: Column) -> Column:
-    count = F.sum(copies)
-    mean = F.sum(F.col("event_value") * copies) / count
-    return F.when(F.col("event_source").isin(*_COUNTED_SOURCES), count).otherwise(mean)
+    is_counted = F.col("event_source").isin(*_COUNTED_SOURCES)
+    return F.when(is_counted, F.sum(copies)).otherwise(mean(F.col("event_value"), copies))
 
 
 def aggregate(events: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def vital_means(vital_signs: DataFrame) -> DataFrame:
 
     Temperature is left out, since the exports mix Celsius and Fahrenheit without saying which.
     """
-    means = [F.avg(name).alias(name) for name in _AVERAGED_VITALS]
+    means = [mean(F.col(name)).alias(name) for name in _AVERAGED_VITALS]
     return vital_signs.groupBy("patient_id").agg(F.count("*").alias("readings"), *means)
 
 
@@ -133,7 +133,7 @@ def class_contrast(history_features: DataFrame) -> DataFrame:
     for name, is_member in classes.items():
         measures += [
             F.count_if(is_member).alias(f"{name}s_with"),
-            F.avg(F.when(is_member, F.col("feature_value"))).alias(f"{name}_mean"),
+            mean(F.when(is_member, F.col("feature_value"))).alias(f"{name}_mean"),
             F.count_if(is_member & F.col("first_row")).alias(f"{name}s_counted_here"),
         ]
     contrast, sizes = pin_and_measure(

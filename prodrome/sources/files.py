@@ -28,8 +28,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files and of bytes at or below this location."""
+    def signature(self) -> tuple[int, int]:
+        """A cheap sign of change: a file's time and size, or a folder's numbers of files and of bytes."""
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        if status.isFile():
+            return status.getModificationTime(), status.getLen()
         summary = self._file_system.getContentSummary(self._hadoop_path)
         return summary.getFileCount(), summary.getLength()
 

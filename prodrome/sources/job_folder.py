@@ -18,14 +18,14 @@ logger = logging.getLogger(__name__)
 class JobFolder:
     """Named stages, each written once. A rerun reuses the finished ones and builds the rest.
 
-    The folder remembers the settings and the size of the inputs that it was started with, and
+    The folder remembers the settings and a signature of the inputs that it was started with, and
     refuses a run with others, since its stages would then be stale.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str] = (), settings: object = None):
         self.spark = spark
         self._root = Location(spark, path)
-        run = repr(([(source, Location(spark, source).extent()) for source in inputs], settings))
+        run = repr(([(source, Location(spark, source).signature()) for source in inputs], settings))
         self._claim(_OWNER_PREFIX + hashlib.sha256(run.encode()).hexdigest())
 
     def _claim(self, owner: str) -> None:

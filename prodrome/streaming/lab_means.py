@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from prodrome.functions.numeric import mean
 from prodrome.operators import loading
 from prodrome.sources.keyed_table import KeyedTable
 from prodrome.sources.layouts import LABS
@@ -21,7 +22,7 @@ def maintain_lab_means(landing: Landing, output_dir: str) -> KeyedTable:
     means = (
         loading.lab_results(landing.arriving([LABS])[LABS])
         .groupBy("patient_id", F.col("lab_name").alias("feature"))
-        .agg(F.count("*").alias("results"), F.avg("lab_value").alias("feature_value"))
+        .agg(F.count("*").alias("results"), mean(F.col("lab_value")).alias("feature_value"))
     )
     landing.run(folder, lab_means=upserting(means, table).outputMode("update"))
     return table

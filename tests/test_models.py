@@ -8,6 +8,7 @@ import pytest
 
 from prodrome.queries import models
 from prodrome.queries.catalog import QUERIES
+from prodrome.queries.features import patient_features
 from tests import made_up
 from tests.numpy_models import descend, logistic_minimum, logistic_objective, sigmoid
 from tests.support import assert_plausible_draw, dense_dataset, pairwise_auroc, run_side_by_side
@@ -153,3 +154,19 @@ def test_a_few_indistinguishable_patients_with_one_source_break_no_learner(spark
     assert [row.node_no for row in models.random_forest_fit(spark, data_dir).collect()] == [1] * 9
     assert {(row.fp, row.tp) for row in models.single_source_comparison(spark, data_dir).collect()} == {(0, 0)}
     assert models.forest_grid_search(spark, data_dir).count() == 6
+
+
+def test_huge_placeholder_values_overflow_no_mean_and_break_no_learner(spark, tmp_path):
+    tables = made_up.odd_tables()
+    # Made-up results from an analyser that reports a failed test as a number near the largest double.
+    failed = {"date_text": "2000-01-01T00:00:00Z", "lab_name": "failing", "value_text": "1.7e308"}
+    tables["lab_results"] += [failed | {"patient_id": f"P{number}"} for number in range(20)] * 3
+    data_dir = made_up.write_tables(tmp_path, tables)
+    fits = [models.logistic_fit, models.random_forest_fit, models.out_of_fold_risk]
+    result = run_side_by_side(spark, [patient_features, *fits], data_dir)
+    means = [row.feature_value for row in result(patient_features) if row.feature == "failing"]
+    assert means == pytest.approx([1.7e308] * 20)
+    weights = [row.weight for row in result(models.logistic_fit)]
+    assert np.isfinite(weights).all() and np.any(weights)
+    assert all(0 <= row.probability <= 1 for row in result(models.out_of_fold_risk))
+    assert {row.tree_id for row in result(models.random_forest_fit)} == set(range(9))
