@@ -102,6 +102,7 @@ def on_candidate_lists(features: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def source_profile(features: DataFrame) -> DataFrame:
     """Per source: its rows, patients and names, and how many of the names another source has too."""
+    # One pass gives a row per source and name, and one per source and patient; the other key is null.
     by_name, by_patient = FEATURE_NAME, ["event_source", "patient_id"]
     totals = features.groupingSets([by_name, by_patient], *FEATURE_KEY).agg(F.count("*").alias("rows"))
     is_name = F.isnull("patient_id")
@@ -120,7 +121,10 @@ def source_profile(features: DataFrame) -> DataFrame:
 
 
 def class_contrast(history_features: DataFrame) -> DataFrame:
-    """Per feature, how many cases and controls have it, their share of the class, and their mean."""
+    """Per feature, how many cases and controls have it, their share of the class, and their mean.
+
+    Labels come from a window over each patient's features, of which there are no more than names.
+    """
     patient = Window.partitionBy("patient_id")
     # Marking one row per patient lets the same aggregation count the classes.
     first_row = F.row_number().over(patient.orderBy("patient_id")) == 1

@@ -1,4 +1,4 @@
-"""The output folder of a restartable batch job."""
+"""The output folder of a restartable job."""
 
 import hashlib
 import logging
@@ -10,29 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from prodrome.sources.files import Location
 from prodrome.sources.keyed_table import KeyedTable
 
-_OWNER_PREFIX = "_job-"
-
 logger = logging.getLogger(__name__)
 
 
 class JobFolder:
     """Named stages, each written once. A rerun reuses the finished ones and builds the rest.
 
-    The folder remembers the settings and a signature of the inputs that it was started with, and
-    refuses a run with others, since its stages would then be stale.
+    The folder must start out new or empty. It remembers the settings and a signature of the inputs
+    that it was started with, and refuses a run with others, since its stages would then be stale.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str] = (), settings: object = None):
         self.spark = spark
         self._root = Location(spark, path)
         run = repr(([(source, Location(spark, source).signature()) for source in inputs], settings))
-        self._claim(_OWNER_PREFIX + hashlib.sha256(run.encode()).hexdigest())
+        self._claim(f"_job-{hashlib.sha256(run.encode()).hexdigest()}")
 
     def _claim(self, owner: str) -> None:
-        if any(name.startswith(_OWNER_PREFIX) and name != owner for name in self._root.names()):
-            raise ValueError(
-                f"{self._root.path} holds the results of other inputs or settings. Choose a new folder."
-            )
+        contents = self._root.names()
+        if contents and owner not in contents:
+            raise ValueError(f"{self._root.path} holds files of other inputs or settings. Choose a new folder.")
         (self._root / owner).touch()
 
     def path(self, name: str) -> str:
@@ -55,6 +52,7 @@ class JobFolder:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage that is one Parquet table. The result always reads what was written."""
+        # Knowing the schema of a table just built spares the job that would infer it.
         schemas = []
 
         def write(path: str) -> None:

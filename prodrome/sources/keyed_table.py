@@ -20,9 +20,7 @@ class KeyedTable:
     old versions and can be expired.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
         self.spark = spark
         self.keys = list(keys)
         self._schema = schema
@@ -46,7 +44,8 @@ class KeyedTable:
         (self._changes / str(version)).publish(
             changes.withColumn("version", F.lit(version).cast("bigint")).write.parquet
         )
-        if (len(versions) + 1) % self._snapshot_every == 0:
+        snapshot = max(_numbers(self._snapshots), default=-1)
+        if sum(number > snapshot for number in [*versions, version]) >= self._snapshot_every:
             (self._snapshots / str(version)).publish(self.read().write.parquet)
 
     def changes(self, version: int) -> DataFrame:

@@ -65,6 +65,22 @@ def test_a_job_folder_refuses_other_settings_and_changed_inputs(spark, tmp_path)
         JobFolder(spark, output, [str(source)], settings=1)
 
 
+def test_a_job_folder_takes_no_foreign_table_for_a_stage(spark, tmp_path):
+    (tmp_path / "dataset").mkdir()
+    with pytest.raises(ValueError, match="Choose a new folder"):
+        JobFolder(spark, str(tmp_path))
+
+
+def test_a_snapshot_that_a_stop_prevented_is_made_by_the_next_merge(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], snapshot_every=2)
+    table.merge(0, spark.range(3).withColumn("value", F.lit(0)))
+    with stopping("snapshots/1"):
+        table.merge(1, spark.range(2).withColumn("value", F.lit(1)))
+    table.merge(2, spark.range(1).withColumn("value", F.lit(2)))
+    assert all("/snapshots/2/" in path for path in table.read().inputFiles())
+    assert_same_rows(table.read(), [(0, 2), (1, 1), (2, 0)])
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_with_a_past(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=3)
     assert table.read().count() == 0
