@@ -4,8 +4,9 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prodrome.functions.constants import constant_rows
 from prodrome.sources.scratch import pin_and_measure
@@ -25,6 +26,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def size_in_memory(value: Column, data_type: T.DataType) -> Column:
+    """The bytes that a value takes in one of Spark's rows: a slot of eight, and its contents if they vary."""
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            contents = F.octet_length(value)
+        case T.StructType():
+            contents = sum((size_in_memory(value[field.name], field.dataType) for field in data_type), F.lit(0))
+        case T.ArrayType(elementType=element):
+            contents = F.aggregate(value, F.lit(0), lambda total, item: total + size_in_memory(item, element))
+        case T.MapType(keyType=key, valueType=item):
+            return size_in_memory(F.map_entries(value), T.ArrayType(T.StructType().add("key", key).add("value", item)))
+        case T.UserDefinedType():
+            return size_in_memory(F.unwrap_udt(value), data_type.sqlType())
+        case _:
+            return F.lit(8)
+    return 8 + F.coalesce(contents, F.lit(0))
+
+
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to large tables.
 
@@ -34,7 +53,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], allowance: int = 0):
         self.keys = list(keys)
-        self.table, size = pin_and_measure(table, bytes=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+        row_size = size_in_memory(F.struct(*table.columns), table.schema)
+        self.table, size = pin_and_measure(table, bytes=F.sum(row_size))
         self.is_small = (size["bytes"] or 0) <= max(broadcast_limit(table.sparkSession), allowance)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -37,6 +37,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into Parquet files which, unlike a checkpoint, can be read column by column."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure_during(
     action: Callable[[DataFrame], Result], rows: DataFrame, **measures: Column
 ) -> tuple[Result, dict[str, Any]]:
