@@ -31,7 +31,7 @@ FEATURES = _BYTE_BINS + _LENGTH_BINS + _WORD_BINS + len(_REPEATED_NGRAMS) + 1
 
 # A bin for each printable ASCII character; then line feeds, other controls, and UTF-8's trailing and leading bytes.
 _BYTE_BIN = np.repeat([96, 95, 96, *range(95), 96, 97, 98, 99], [10, 1, 21, *[1] * 95, 1, 64, 32, 32]).astype(np.uint8)
-_MIN_SCALE = 0.1
+_MIN_SCALE = 25
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def _fit(features: np.ndarray, offsets: np.ndarray, targets: np.ndarray, trainin
     if not len(targets):
         return QualityModel(weights | {"output": np.zeros(training.hidden)}, np.zeros(FEATURES), np.ones(FEATURES))
 
-    mean, scale = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0), _MIN_SCALE).astype(float)
+    mean, scale = features.mean(axis=0), np.maximum([column.std() for column in features.T], _MIN_SCALE)
     optimiser, random, sizes = Adam(weights, training.decay), np.random.default_rng(training.seed), np.diff(offsets)
     for step in range(training.steps):
         bags = random.integers(len(targets), size=training.batch_documents)
@@ -129,33 +129,32 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             features, offsets = passage_features(chunk["text"])
-            columns = [chunk["doc_id"], chunk["label"], as_lists(features.ravel(), offsets * FEATURES)]
-            yield pa.record_batch(columns, ["doc_id", "label", "features"])
+            packed = pa.array([bag.tobytes() for bag in np.split(features, offsets[1:-1])])
+            yield pa.record_batch([chunk["doc_id"], chunk["label"], packed], ["doc_id", "label", "features"])
 
     docs, draw = texts(docs), [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
     labels = labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("double")).where("quality IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     chosen = labels.join(docs.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(training.max_documents)
     sample = docs.join(F.broadcast(pin(chosen)), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    bags = pin(sample.mapInArrow(describe, "doc_id bigint, label double, features array<float>"))
+    bags = pin(sample.mapInArrow(describe, "doc_id bigint, label double, features binary"))
 
     room, skipped = training.max_passages * FEATURES, []
-    for doc_id, size in bags.select("doc_id", F.size("features")).orderBy(draw).take(training.max_documents):
+    for doc_id, size in bags.select("doc_id", F.length("features")).orderBy(draw).take(training.max_documents):
         if 0 < size <= room:
             room -= size
         else:
             skipped.append(doc_id)
-    table = bags.where(~F.col("doc_id").isin(skipped)).toArrow().sort_by("doc_id")
-    features = table["features"].combine_chunks()
-    offsets = offsets_of(features.value_lengths().to_numpy() // FEATURES)
-    return features.flatten().to_numpy().reshape(-1, FEATURES), offsets, table["label"].to_numpy()
+    rows = sorted(bags.where(~F.col("doc_id").isin(skipped)).collect())
+    features = np.frombuffer(b"".join(bag.features for bag in rows), np.uint8).reshape(-1, FEATURES)
+    return features, offsets_of([len(bag.features) // FEATURES for bag in rows]), np.array([bag.label for bag in rows])
 
 
 def passage_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per passage, and the offsets of each text's passages.
 
-    A text is cut evenly into passages of at most ``PASSAGE_WORDS`` words. The features are the square roots of shares:
-    of byte values, word lengths, hashed words and repeated n-grams, and of a full passage's length.
+    A text is cut evenly into passages of at most ``PASSAGE_WORDS`` words. A feature is one byte, the square
+    root of a share: of byte values, word lengths, hashed words, repeated n-grams, or a full passage's length.
     """
     words = split_words(text)
     lengths, hashes = np.diff(words.offsets), words.hashes()
@@ -181,7 +180,7 @@ def passage_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         *map(repeated_share, _REPEATED_NGRAMS),
         (last - first) / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.column_stack(columns), dtype=np.float32), offsets
+    return (255 * np.sqrt(np.column_stack(columns), dtype=np.float32)).astype(np.uint8), offsets
 
 
 def initial_weights(training: Training) -> Weights:
