@@ -3,8 +3,9 @@
 import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +77,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys are found to be hot. Finding them takes a pass over the key columns, so ``rows`` should come
     from scans or checkpoints, not from a shuffle.
     """
-    hot = F.broadcast(_hot_keys(rows, keys))
+    splits = [{"_key_hash": key, "_ways": ways} for key, ways in _hot_keys(rows, keys).items()]
+    hot = F.broadcast(constant_rows(rows.sparkSession, splits, "_key_hash bigint, _ways int"))
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     ways = F.coalesce("_ways", F.lit(1))
     # Hashing a single other column leaves the rest free to be pruned. The partition id separates even
@@ -89,7 +91,42 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class KeyClass:
+    """Either a table's few hot keys or all its others; ``holds`` tells whether a row belongs.
+
+    Rows of ordinary keys are shuffled once, by the keys alone, and later steps on those keys reuse that
+    partitioning, which a salt would spoil. Rows of hot keys stay where they are, and the little that they need
+    is broadcast to them.
+    """
+
+    keys: list[str]
+    holds: Column
+    is_hot: bool = False
+
+    def join(self, rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+        """Join rows of this class to a lookup on the same keys."""
+        table = lookup.table.where(self.holds)
+        return rows.join(F.broadcast(table) if self.is_hot or lookup.is_small else table, self.keys, how)
+
+    def with_aggregates(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add to rows of this class aggregates over all the rows of their key."""
+        if not self.is_hot:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        totals = rows.groupBy(self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return rows.join(F.broadcast(totals), self.keys).select(*rows.columns, *aggregates)
+
+
+def key_classes(rows: DataFrame, keys: Sequence[str]) -> list[KeyClass]:
+    """The ordinary keys and, if a sample of ``rows`` shows any, at most ``MAX_HOT_KEYS`` hot ones."""
+    if not (hot := list(_hot_keys(rows, keys))):
+        return [KeyClass(list(keys), F.lit(True))]
+    is_hot = F.xxhash64(*keys).isin(hot)
+    return [KeyClass(list(keys), ~is_hot), KeyClass(list(keys), is_hot, is_hot=True)]
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """At most ``MAX_HOT_KEYS`` key hashes, each with the number of ways to split it.
 
     Shares are estimated from a sample, and each piece is meant to fill a quarter of a partition.
@@ -100,5 +137,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = dict(heaviest.collect())
     sampled = counts.pop(None, 0)
     piece = max(sampled / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), _MIN_SAMPLED_ROWS)
-    hot = [{"_key_hash": key, "_ways": math.ceil(count / piece)} for key, count in counts.items() if count > piece]
-    return constant_rows(spark, hot, "_key_hash bigint, _ways int")
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
