@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prodrome.functions.numeric import sigmoid
+from prodrome.functions.numeric import saturated, sigmoid
 
 
 def above(probability: Column, threshold: float) -> Column:
@@ -17,7 +17,7 @@ def majority(votes: Column, voters: int) -> Column:
 
 
 def mean_margin(margins: Column | str) -> Column:
-    return F.aggregate(margins, F.lit(0.0), lambda total, margin: total + margin) / F.size(margins)
+    return saturated(F.aggregate(margins, F.lit(0.0), lambda total, margin: total + margin / F.size(margins)))
 
 
 def mean_probability(margins: Column | str) -> Column:

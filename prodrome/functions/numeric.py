@@ -1,10 +1,19 @@
 """Arithmetic on doubles that may be extreme."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scaling by a power of two is exact, and leaves room to add up any number of the largest doubles.
 _HEADROOM = 2.0**64
+_FACTOR_HEADROOM = 2.0**544
+# A value in the exact range is a whole number of five digits, in base 2^28, times 2^-84.
+_EXACT_RANGE = (2.0**-31, 2.0**55)
+_DIGIT_BASE = 2.0**28
+_DIGIT_UNITS = [_DIGIT_BASE**place for place in range(-3, 2)]
+# Veltkamp's constant, which cuts a double into two halves with short significands.
+_SPLITTER = 2.0**27 + 1
 
 
 def is_finite(value: Column | str) -> Column:
@@ -17,10 +26,41 @@ def finite_or_zero(value: Column) -> Column:
     return F.when(is_finite(value), value).otherwise(0.0)
 
 
-def mean(value: Column, copies: Column | None = None) -> Column:
-    """Aggregate: the mean of values that each count ``copies`` times, even if their sum would overflow."""
-    scaled = value / _HEADROOM
-    return (F.avg(scaled) if copies is None else F.sum(scaled * copies) / F.sum(copies)) * _HEADROOM
+def saturated(value: Column) -> Column:
+    """The value, with the largest doubles in place of the infinities."""
+    return F.least(F.greatest(value, F.lit(-sys.float_info.max)), F.lit(sys.float_info.max))
+
+
+def mean(value: Column, copies: Column | int = 1) -> Column:
+    """Aggregate: the mean of values that each count ``copies`` times, whatever their order and however large.
+
+    Values from about 5e-10 to 3e16 in size are summed digit by digit in integers, which is exact. Others, such as
+    placeholders, are summed as two halves in doubles, which is exact while they are of like size.
+    """
+    is_ordinary = F.abs(value).between(*_EXACT_RANGE)
+    ordinary, extreme = F.when(is_ordinary, value).otherwise(0.0), F.when(is_ordinary, 0.0).otherwise(value / _HEADROOM)
+    total = F.lit(0.0)
+    for unit in _DIGIT_UNITS:
+        digit = F.rint(ordinary * (1 / unit)) - F.rint(ordinary * (1 / unit / _DIGIT_BASE)) * _DIGIT_BASE
+        total += F.sum(digit.cast("bigint") * copies) * unit
+    high = extreme * _SPLITTER - (extreme * _SPLITTER - extreme)
+    count = F.sum(F.when(value.isNotNull(), copies))
+    return total / count + (F.sum(high * copies) + F.sum((extreme - high) * copies)) / count * _HEADROOM
+
+
+def scaled_product(one: Column, other: Column) -> Column:
+    """A product at a scale where no sum of products overflows."""
+    return (one / _FACTOR_HEADROOM) * (other / _FACTOR_HEADROOM)
+
+
+def finite_sum(plain: Column, scaled: Column) -> Column:
+    """A sum of products or, where it overflowed, the ``saturated`` value of the same sum of ``scaled_product``."""
+    return F.when(is_finite(plain), plain).otherwise(saturated(scaled * _FACTOR_HEADROOM * _FACTOR_HEADROOM))
+
+
+def sum_of_products(one: Column, other: Column) -> Column:
+    """Aggregate: a sum of products that is never NaN or infinite, and 0 over no rows."""
+    return finite_sum(F.coalesce(F.sum(one * other), F.lit(0.0)), F.sum(scaled_product(one, other)))
 
 
 def sigmoid(margin: Column | str) -> Column:

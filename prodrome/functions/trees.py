@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +25,8 @@ class Node(NamedTuple):
     vote: int | None = None
 
 
-def forest_votes(nodes: Sequence[Node], vector: Column) -> Column:
-    """How many trees lead a feature vector to a leaf that votes 1. A missing node gives no vote.
+def forest_votes(nodes: Sequence[Node], indices: Column, values: Column) -> Column:
+    """How many trees lead sparse entries to a leaf that votes 1. A missing node gives no vote.
 
     The splits are laid out in array literals that each row walks by position. Nested ``CASE``
     expressions would grow the generated code with every node.
@@ -45,12 +44,12 @@ def forest_votes(nodes: Sequence[Node], vector: Column) -> Column:
     roots = constant([at for (_, node_no), at in position.items() if node_no == 1], "array<int>")
     levels = F.array_repeat(F.lit(0), max((node.node_no.bit_length() for node in splits), default=0))
 
-    def count_votes(values: Column) -> Column:
+    def count_votes(entries: Column) -> Column:
         def descend(at: Column, _level: Column) -> Column:
-            goes_low = values[features[at]] <= thresholds[at]
+            goes_low = F.coalesce(entries[features[at]], F.lit(0.0)) <= thresholds[at]
             return F.when(at < 0, at).when(goes_low, children(0)[at]).otherwise(children(1)[at])
 
         return F.size(F.filter(roots, lambda root: F.aggregate(levels, root, descend) == _VOTE))
 
-    # As a lambda's argument, the vector is unpacked once per row and not at every step.
-    return F.transform(F.array(vector_to_array(vector)), count_votes)[0]
+    # As a lambda's argument, the map is built once per row and not at every step.
+    return F.transform(F.array(F.map_from_arrays(indices, values)), count_votes)[0]

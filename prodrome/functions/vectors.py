@@ -5,6 +5,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from prodrome.functions.numeric import finite_sum, scaled_product
+
 _SPARSE = 0
 _BOXED_VECTOR = StructType([StructField("vector", VectorUDT())])
 
@@ -35,9 +37,11 @@ def vector_entries(vector: Column | str) -> tuple[Column, Column]:
 
 
 def dot(indices: Column, values: Column, weights: Column) -> Column:
-    """The dot product of sparse entries with a dense array of weights."""
+    """The dot product of sparse entries with a dense array of weights; never NaN or infinite."""
     terms = F.zip_with(indices, values, lambda index, value: weights[index] * value)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    scaled_terms = F.zip_with(indices, values, lambda index, value: scaled_product(weights[index], value))
+    scaled = F.aggregate(scaled_terms, F.lit(0.0), lambda total, term: total + term)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term, lambda total: finite_sum(total, scaled))
 
 
 def fingerprint(vector: Column | str) -> Column:

@@ -38,6 +38,13 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def setParams(self, **params: Any):
         return self._set(**params)
 
+    def __getattr__(self, name: str) -> Callable[[Any], "Stage"]:
+        """Give every parameter Spark ML's usual setter, such as ``setNumTrees``."""
+        param = name[3:4].lower() + name[4:]
+        if name.startswith("set") and isinstance(getattr(type(self), param, None), Param):
+            return lambda value: self.setParams(**{param: value})
+        raise AttributeError(f"{type(self).__name__} has no attribute {name!r}")
+
 
 class ClassifierColumns(HasFeaturesCol, HasLabelCol, HasRawPredictionCol, HasProbabilityCol, HasPredictionCol):
     """Spark ML's usual column names. An output column named ``''`` is left out."""

@@ -1,6 +1,7 @@
 """Logistic regression by plain gradient descent, the baseline of the basic comparison."""
 
 import math
+import sys
 
 from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasMaxIter, HasStepSize
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.constants import constant
-from prodrome.functions.numeric import sigmoid
+from prodrome.functions.numeric import mean, sigmoid
 from prodrome.functions.vectors import dot, vector_entries, vector_size
 from prodrome.learning.base import ClassifierColumns, Stage
 from prodrome.learning.logistic import LogisticEnsembleModel
@@ -37,8 +38,9 @@ class GradientDescentLogistic(Stage, Estimator, ClassifierColumns, HasMaxIter, H
                 .withColumn("residual", residual)
                 .selectExpr("residual", "inline(arrays_zip(i, x))")
                 .groupBy("i")
-                .agg(F.expr("sum(residual * x)"))
+                .agg(mean(F.expr("residual * x")).alias("mean"), F.count("*"))
             )
-            for index, total in gradient.collect():
-                weights[index] -= self.getStepSize() / math.sqrt(step) * (total / size)
+            for index, slope, present in gradient.collect():
+                moved = weights[index] - self.getStepSize() / math.sqrt(step) * (present / size) * slope
+                weights[index] = max(-sys.float_info.max, min(moved, sys.float_info.max))
         return self._copyValues(LogisticEnsembleModel(weights=[weights], sampleSizes=[size]))

@@ -1,7 +1,7 @@
 """A random forest whose trees vote. MLlib's own forest averages their probabilities instead."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.constants import constant_rows
 from prodrome.functions.ensembles import majority
 from prodrome.functions.trees import Node, forest_votes
+from prodrome.functions.vectors import vector_entries
 from prodrome.learning.base import BinaryModel, ClassifierColumns, Outputs, Stage, declare
 from prodrome.operators.features import FEATURE_NAME
 from prodrome.settings import DEFAULT_SEED
@@ -29,12 +30,8 @@ class VotingForestModel(BinaryModel):
     def getNodes(self) -> list[Node]:
         return [Node(*node) for node in self.getOrDefault(self.nodes)]
 
-    def first_trees(self, count: int) -> "VotingForestModel":
-        """Trees grow independently, so the first few are a smaller forest in their own right."""
-        return self.copy({self.nodes: [node for node in self.getNodes() if node.tree_id < count]})
-
     def _evidence(self, features: Column) -> Column:
-        return forest_votes(self.getNodes(), features)
+        return forest_votes(self.getNodes(), *vector_entries(features))
 
     def _outputs(self, evidence: Column) -> Outputs:
         verdict = majority(evidence, len({node.tree_id for node in self.getNodes()})).cast("double")
@@ -72,15 +69,6 @@ class VotingForest(Stage, Estimator, ClassifierColumns, HasSeed):
         grown = RandomForestClassifier(**{name: self.getOrDefault(name) for name in self.defaults}).fit(rows)
         return self._copyValues(VotingForestModel(nodes=list(_nodes_of(grown))))
 
-    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, VotingForestModel]]:
-        """Where settings differ only in their number of trees, grow just the largest forest."""
-        sizes = [setting.get(self.numTrees, 0) if len(setting) == 1 else 0 for setting in paramMaps]
-        # Under the ``auto`` rule a lone tree tries every feature, so it is no part of a larger forest.
-        if min(sizes, default=0) <= 1:
-            return super().fitMultiple(dataset, paramMaps)
-        largest = self.fit(dataset, {self.numTrees: max(sizes)})
-        return enumerate([largest.first_trees(size) for size in sizes])
-
 
 def _nodes_of(forest: RandomForestClassificationModel) -> Iterator[Node]:
     """Number the nodes of MLlib's description, the only view of its trees that Python is given.

@@ -7,12 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.sources.scratch import pin, pin_and_measure
+from prodrome.sources.scratch import pin
 
 # Every iteration merges one model-sized result per task, so tasks shouldn't be needlessly small.
-_FEWEST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 500_000
-_TASKS_WANTED = 32
+_ROWS_PER_TASK = 10_000
 
 logger = logging.getLogger(__name__)
 
@@ -30,17 +28,13 @@ class TrainingSet:
         """Pin the patients in partitions and an order that depend on nothing but the patients.
 
         MLlib draws a forest's samples by row position, so this is what makes a seed reproduce a forest.
+        The labels are read once beforehand, to count them.
         """
-        rows, sizes = pin_and_measure(
-            patients.select("patient_id", "label", "features"),
-            cases=F.expr("count_if(label = 1)"),
-            controls=F.expr("count_if(label = 0)"),
-        )
-        logger.info("Training on %(cases)d cases and %(controls)d controls", sizes)
-        size = sizes["cases"] + sizes["controls"]
-        tasks = max(min(size / _FEWEST_ROWS_PER_TASK, _TASKS_WANTED), size / _MOST_ROWS_PER_TASK, 1)
-        arranged = rows.repartition(math.ceil(tasks), "patient_id").sortWithinPartitions("patient_id")
-        return cls(pin(arranged), **sizes)
+        rows = patients.select("patient_id", "label", "features")
+        cases, controls = rows.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
+        logger.info("Training on %d cases and %d controls", cases, controls)
+        tasks = max(math.ceil((cases + controls) / _ROWS_PER_TASK), 1)
+        return cls(pin(rows.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")), cases, controls)
 
     @property
     def has_both_classes(self) -> bool:

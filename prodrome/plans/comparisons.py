@@ -47,13 +47,9 @@ def compare_classifiers(
     training = TrainingSet.of(split.where("in_train"))
     models = dict.fromkeys(["logistic_descent", *(f"forest_{trees}" for trees in tree_counts)])
     if training.has_both_classes:
-        forest = VotingForest(seed=seed)
-        fits = {
-            "descent": partial(GradientDescentLogistic().fit, training.rows),
-            "forests": partial(forest.fit, training.rows, [{forest.numTrees: trees} for trees in tree_counts]),
-        }
-        fitted = run_concurrently(patients.sparkSession, fits)
-        models = dict(zip(models, [fitted["descent"], *fitted["forests"]]))
+        learners = [GradientDescentLogistic(), *(VotingForest(numTrees=trees, seed=seed) for trees in tree_counts)]
+        fitted = map_concurrently(patients.sparkSession, lambda learner: learner.fit(training.rows), learners)
+        models = dict(zip(models, fitted))
     errors = _test_results(models, split).selectExpr(
         "model", f"{training.cases + training.controls}L AS train_rows", "pairs AS test_rows", "errors", "error_rate"
     )
