@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from prodrome.sources.files import Location
 from prodrome.sources.keyed_table import KeyedTable
 
+# Folders written in an earlier layout are refused like those of other settings.
+_LAYOUT = 2
+
 logger = logging.getLogger(__name__)
 
 
@@ -23,7 +26,7 @@ class JobFolder:
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str] = (), settings: object = None):
         self.spark = spark
         self._root = Location(spark, path)
-        run = repr(([(source, Location(spark, source).signature()) for source in inputs], settings))
+        run = repr(([(source, Location(spark, source).signature()) for source in inputs], settings, _LAYOUT))
         self._claim(f"_job-{hashlib.sha256(run.encode()).hexdigest()}")
 
     def _claim(self, owner: str) -> None:

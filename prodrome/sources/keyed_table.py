@@ -1,11 +1,12 @@
 """Upserts and deletes on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.functions.constants import constant_rows
+from prodrome.sources.buckets import BUCKET, by_bucket, in_buckets_of
 from prodrome.sources.files import Location
 
 DELETED = "deleted"
@@ -17,7 +18,7 @@ class KeyedTable:
     A version stores only the rows that changed, and appears whole or not at all. Every
     ``snapshot_every`` versions the whole table is stored too, so a read never merges more than that
     many. Stored files are never altered; those older than the latest snapshot only serve reads of
-    old versions and can be expired.
+    old versions and can be expired. All files are laid out by a hash bucket of the first key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
@@ -41,36 +42,50 @@ class KeyedTable:
             return
         if versions and version < versions[-1]:
             raise ValueError(f"Version {version} would come before the stored version {versions[-1]}.")
-        (self._changes / str(version)).publish(
-            changes.withColumn("version", F.lit(version).cast("bigint")).write.parquet
-        )
+        self._publish(self._changes / str(version), changes.withColumn("version", F.lit(version).cast("bigint")))
         snapshot = max(_numbers(self._snapshots), default=-1)
         if sum(number > snapshot for number in [*versions, version]) >= self._snapshot_every:
-            (self._snapshots / str(version)).publish(self.read().write.parquet)
+            self._publish(self._snapshots / str(version), self.read())
+
+    def update(self, version: int, arrived: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """``merge`` the ``changes`` that follow from newly aggregated rows and the stored rows near them."""
+        arrived.persist()
+        try:
+            self.merge(version, changes(arrived, self.read(near=arrived)))
+        finally:
+            arrived.unpersist()
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` inserted or updated."""
-        return _live(self._stored(f"{self._changes.path}/{version}").drop("version"))
+        return _live(self._stored([f"{self._changes.path}/{version}"], F.lit(True)).drop("version"))
+
+    def read(self, version: float = float("inf"), near: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after ``version``, by default the latest.
 
-    def read(self, version: float = float("inf")) -> DataFrame:
-        """The table as it stood after ``version``, by default the latest."""
+        With ``near``, only the buckets that hold those rows' values of the first key need be read.
+        """
         snapshot = max((number for number in _numbers(self._snapshots) if number <= version), default=-1)
         layers = [f"{self._snapshots.path}/{snapshot}"] if snapshot >= 0 else []
         layers += [f"{self._changes.path}/{number}" for number in self.versions() if snapshot < number <= version]
         if not layers:
             return constant_rows(self.spark, [], self._schema)
 
-        rows = self._stored(layers[0]).drop("version")
+        wanted = F.lit(True) if near is None else in_buckets_of(near, self.keys[0])
+        rows = self._stored(layers[:1], wanted).drop("version")
         if layers[1:]:
             values = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in self.keys]
-            changes = self._stored(*layers[1:])
+            changes = self._stored(layers[1:], wanted)
             # The oldest layer is the bulk of the table; while the changes are few it isn't shuffled.
             untouched = rows.join(changes, self.keys, "left_anti")
             rows = untouched.unionByName(changes.groupBy(self.keys).agg(*values)).select(rows.columns)
         return _live(rows)
 
-    def _stored(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(f"{self._schema}, {DELETED} boolean, version bigint").parquet(*paths)
+    def _publish(self, location: Location, rows: DataFrame) -> None:
+        location.publish(by_bucket(rows, self.keys[0]).write.parquet)
+
+    def _stored(self, paths: list[str], wanted: Column) -> DataFrame:
+        schema = f"{self._schema}, {DELETED} boolean, version bigint, {BUCKET} int"
+        return self.spark.read.schema(schema).parquet(*paths).where(wanted).drop(BUCKET)
 
 
 def _live(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from prodrome.functions.clinical import is_heart_code
 from prodrome.operators import loading
 from prodrome.operators.overview import monthly_heart_codes
+from prodrome.sources.buckets import by_bucket, in_buckets_of
 from prodrome.sources.keyed_table import KeyedTable
 from prodrome.sources.layouts import CODES, visit_exports
 from prodrome.streaming.landing import Landing, upserting
@@ -14,19 +16,23 @@ _SCHEMA = "event_month string, icd9_code string, diagnoses bigint"
 def maintain_monthly_heart_codes(landing: Landing, output_dir: str, outpatient: bool = True) -> KeyedTable:
     """Add arriving codes to the month of their visit in the table ``monthly_heart_codes``.
 
-    Visits are at rest. Codes are paired with them inside each batch, where they can be tallied
-    first and a hot encounter id can be split; a join in a stateful stream would allow neither.
+    Visits are at rest, and are checked and stored by bucket once. Codes meet the buckets of their visits inside
+    each batch, where they can be tallied first and a hot encounter id can be split; a join in a stateful stream
+    would allow neither.
     """
     folder = landing.output(output_dir, landing.paths(visit_exports(outpatient)), "monthly_heart_codes")
     table = folder.keyed_table("monthly_heart_codes", _SCHEMA, ["event_month", "icd9_code"])
-    visits = loading.visits(landing.at_rest(visit_exports(outpatient)))
+    resting = loading.visits(landing.at_rest(visit_exports(outpatient)))
+    visits = folder.table("visits", lambda: by_bucket(resting, "encounter_id"))
 
-    def changed_counts(codes: DataFrame) -> DataFrame:
-        diagnoses = loading.tallied_diagnoses(visits, codes)
-        arrived = monthly_heart_codes(loading.events({loading.DIAGNOSIS: diagnoses}))
-        both = arrived.join(table.read().withColumnRenamed("diagnoses", "earlier"), table.keys, "left")
+    def counts(codes: DataFrame) -> DataFrame:
+        diagnoses = loading.tallied_diagnoses(visits.where(in_buckets_of(codes, "encounter_id")), codes)
+        return monthly_heart_codes(loading.events({loading.DIAGNOSIS: diagnoses}))
+
+    def changed_counts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        both = arrived.join(stored.withColumnRenamed("diagnoses", "earlier"), table.keys, "left")
         return both.selectExpr(*table.keys, "diagnoses + coalesce(earlier, 0) AS diagnoses")
 
-    arriving_codes = loading.codes(landing.arriving([CODES])[CODES])
-    landing.run(folder, monthly_heart_codes=upserting(arriving_codes, table, changed_counts))
+    arriving_codes = loading.codes(landing.arriving([CODES])[CODES]).where(is_heart_code("icd9_code"))
+    landing.run(folder, monthly_heart_codes=upserting(arriving_codes, table, counts, changed_counts))
     return table

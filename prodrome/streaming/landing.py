@@ -72,10 +72,14 @@ class Landing:
 
 
 def upserting(
-    stream: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    stream: DataFrame,
+    table: KeyedTable,
+    summary: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """A writer that merges the ``changes`` of each micro-batch into a table, exactly once.
+    """A writer that merges the ``summary`` of each micro-batch into a table, exactly once.
 
+    Where the new rows depend on stored ones, ``changes`` derives them as in ``KeyedTable.update``.
     The batch number is the table's version, so a batch that is replayed after a stop isn't applied again.
     """
 
@@ -83,7 +87,9 @@ def upserting(
         if batch_id in table.versions():
             # Stateful operators only store their state for a batch that is actually computed.
             batch.write.format("noop").mode("append").save()
+        elif changes:
+            table.update(batch_id, summary(batch), changes)
         else:
-            table.merge(batch_id, changes(batch))
+            table.merge(batch_id, summary(batch))
 
     return stream.writeStream.foreachBatch(apply)

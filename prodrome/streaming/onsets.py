@@ -12,6 +12,8 @@ from prodrome.streaming.landing import Landing, upserting
 # The visits of one encounter id are spread over this many keys of the join state. A running
 # register depends on the value.
 _SALTS = 8
+# A stream deduplicates only after its shuffle, so the codes of one id are first thinned out in this many parts.
+_CODE_PARTS = 1024
 
 
 def maintain_onsets(
@@ -29,15 +31,19 @@ def maintain_onsets(
 
     salt = F.pmod(F.hash("patient_id", "event_time"), F.lit(_SALTS))
     visits = loading.visits(exports).drop("setting").withColumn("salt", salt)
-    coded_ids = loading.codes(exports[CODES]).where(F.col("icd9_code") == code).select("encounter_id").distinct()
+    target_codes = loading.codes(exports[CODES]).where(F.col("icd9_code") == code)
+    thinned = target_codes.select("encounter_id", (F.spark_partition_id() % _CODE_PARTS).alias("part")).distinct()
+    coded_ids = thinned.select("encounter_id").distinct()
     target_visits = visits.join(
         coded_ids.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))), ["encounter_id", "salt"]
     )
 
-    def earlier_onsets(pairs: DataFrame) -> DataFrame:
-        arrived = pairs.groupBy("patient_id").agg(F.min("event_time").alias("onset_time"))
-        both = arrived.join(table.read().withColumnRenamed("onset_time", "known"), "patient_id", "left")
+    def first_visits(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("patient_id").agg(F.min("event_time").alias("onset_time"))
+
+    def earlier_onsets(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        both = arrived.join(stored.withColumnRenamed("onset_time", "known"), "patient_id", "left")
         return both.where("known IS NULL OR onset_time < known").drop("known")
 
-    landing.run(folder, onsets=upserting(target_visits, table, earlier_onsets))
+    landing.run(folder, onsets=upserting(target_visits, table, first_visits, earlier_onsets))
     return table

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from prodrome.operators import cohort, loading
 from prodrome.operators.features import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_SCHEMA, aggregate, combine
-from prodrome.operators.joins import Lookup, lookup_join
+from prodrome.operators.joins import Lookup
 from prodrome.operators.loading import DIAGNOSIS
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.settings import DEFAULT_TARGET, DEFAULT_THRESHOLD, Target
 from prodrome.sources.keyed_table import KeyedTable
 from prodrome.sources.layouts import BAG_WEIGHTS, CODES, LABS, MEDICATIONS, TABLE_SCHEMAS, VITALS, visit_exports
-from prodrome.sources.scratch import pin
 from prodrome.streaming.landing import Landing
 
 _RISK_SCHEMA = "patient_id string, margin double, probability double, prediction int"
@@ -39,14 +38,16 @@ def maintain_risks(
     resting = loading.events({**tables, DIAGNOSIS: folder.table(DIAGNOSIS, lambda: tables[DIAGNOSIS])})
     onsets = Lookup(cohort.onsets(resting, target.code), ["patient_id"])
 
+    def updated(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        return combine(stored.join(arrived, "patient_id", "left_semi"), arrived).select(*FEATURE_COLUMNS, "events")
+
     def take_in(events: DataFrame, version: int) -> None:
         if version not in features.versions():
             arrived = aggregate(cohort.cut(onsets.join(events, "left"), target.gap_ms))
             if version > 0:
-                arrived = pin(arrived)
-                patients = arrived.select("patient_id").distinct()
-                arrived = combine(lookup_join(features.read(), patients, ["patient_id"], "left_semi"), arrived)
-            features.merge(version, arrived.select(*FEATURE_COLUMNS, "events"))
+                features.update(version, arrived, updated)
+            else:
+                features.merge(version, arrived.select(*FEATURE_COLUMNS, "events"))
         if version not in risks.versions():
             risks.merge(version, model.by_mean_margin(features.changes(version), threshold))
 
