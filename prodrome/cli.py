@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from prodrome import streaming
 from prodrome.learning import BaggedLogisticRegression, VotingForest
 from prodrome.learning.logistic import MEAN_MARGIN, RULES
+from prodrome.operators.loading import screen_all
+from prodrome.plans.backtest import backtest as run_backtest
 from prodrome.plans.comparisons import compare_classifiers
 from prodrome.plans.dataset import read_dataset, run_dataset
 from prodrome.plans.ingest import run_ingest
+from prodrome.plans.joint_search import FEATURE_COUNTS, search_jointly
 from prodrome.plans.refresh import run_refresh
-from prodrome.plans.repair import run_repair
+from prodrome.plans.repair import repair_in_place, run_repair
 from prodrome.plans.scoring import run_scoring
 from prodrome.plans.study import DEFAULT_STUDY, StudySettings, run_study
 from prodrome.plans.training import run_training
 from prodrome.queries.catalog import QUERIES
 from prodrome.session import with_recommended_settings
 from prodrome.settings import DAY_MS, DEFAULT_GAP_MS, DEFAULT_SEED, DEFAULT_THRESHOLD, HEART_FAILURE, Target
-from prodrome.sources.exports import ExportFormat
+from prodrome.sources.exports import CandidateList, ExportFormat, read_exports
+from prodrome.sources.layouts import export_names
 
 logger = logging.getLogger("prodrome")
 
@@ -35,6 +39,10 @@ def _target(args: Namespace) -> Target:
     return Target(args.target_code, DEFAULT_GAP_MS if args.gap_days is None else int(args.gap_days * DAY_MS))
 
 
+def _candidates(args: Namespace) -> CandidateList | None:
+    return CandidateList(*args.candidates) if args.candidates else None
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
@@ -57,7 +65,10 @@ def study(spark: SparkSession, args: Namespace) -> Shown:
         tree_counts=tuple(args.tree_counts),
         folds=args.folds,
         seed=args.seed,
+        candidates=_candidates(args),
     )
+    if args.repair:
+        repair_in_place(spark, args.data_dir, args.outpatient)
     report = run_study(spark, args.data_dir, args.output_dir, settings, args.format, args.broken_exports)
     return {name: table.orderBy(table.columns[:3]) for name, table in report.items()}
 
@@ -68,6 +79,12 @@ def repair(spark: SparkSession, args: Namespace) -> Shown:
     return {}
 
 
+def repair_folder(spark: SparkSession, args: Namespace) -> Shown:
+    """Repair the encounter exports of a CSV data folder in place, for all batch jobs that read it."""
+    repair_in_place(spark, args.data_dir, args.outpatient)
+    return {}
+
+
 def ingest(spark: SparkSession, args: Namespace) -> Shown:
     """Load the exports into typed event tables and a quarantine."""
     return {"written": run_ingest(spark, args.data_dir, args.output_dir, args.outpatient, args.format).account()}
@@ -75,7 +92,8 @@ def ingest(spark: SparkSession, args: Namespace) -> Shown:
 
 def dataset(spark: SparkSession, args: Namespace) -> Shown:
     """Store one label and one sparse vector per patient."""
-    stored = run_dataset(spark, args.data_dir, args.output_dir, _target(args), args.outpatient, args.format)
+    paths = args.data_dir, args.output_dir
+    stored = run_dataset(spark, *paths, _target(args), args.outpatient, args.format, _candidates(args))
     return {"preview": stored.preview()}
 
 
@@ -104,6 +122,18 @@ def compare(spark: SparkSession, args: Namespace) -> Shown:
     return compare_classifiers(spark.read.parquet(args.vectors), seed=args.seed)
 
 
+def search(spark: SparkSession, args: Namespace) -> Shown:
+    """Tune the number of features together with the penalty and the number of trees."""
+    grids = args.feature_counts, args.penalties, args.bag_counts, args.tree_counts
+    return search_jointly(spark.read.parquet(args.vectors), *grids, args.folds, args.seed).report
+
+
+def backtest(spark: SparkSession, args: Namespace) -> Shown:
+    """Train on the early deliveries of a Parquet data folder, and test against the later ones."""
+    exports = screen_all(read_exports(spark, args.data_dir, export_names(args.outpatient), ExportFormat.PARQUET))
+    return run_backtest(exports, args.past_ends, _target(args))
+
+
 def score(spark: SparkSession, args: Namespace) -> Shown:
     """Score every patient of a data folder with a stored model."""
     paths = args.data_dir, args.model_path, args.output_dir
@@ -166,6 +196,10 @@ _ARGUMENTS = {
     "model_path": {"help": "Parquet table of the model"},
     "vectors": {"help": "Parquet table of patient_id, label and features"},
     "broken_exports": {"help": "text file, folder of them, or Parquet table of their lines"},
+    "past_ends": {"type": _instant, "help": "first time of delivery that the model may not see; UTC by default"},
+    "--repair": {"action": "store_true", "help": "first repair the folder's own encounter exports in place"},
+    "--candidates": {"nargs": 2, "metavar": ("TABLE", "LIST"), "help": "keep only the features of this list"},
+    "--feature-counts": {"type": int, "nargs": "+", "default": FEATURE_COUNTS, "help": "feature counts to try"},
     "--broken-exports": {"help": "further encounter exports to repair and include"},
     "--format": {"type": ExportFormat, "default": "csv", "help": ", ".join(kind.value for kind in ExportFormat)},
     "--outpatient": {"action": BooleanOptionalAction, "default": True, "help": "include outpatient visits"},
@@ -194,13 +228,16 @@ _ARGUMENTS = {
 _COHORT = "--outpatient --target-code --gap-days"
 _SEARCH = "--test-fraction --disjoint-controls --bagging --penalties --bag-counts --tree-counts --folds --seed"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], Shown], str] = {
-    study: f"data_dir output_dir --format --broken-exports {_COHORT} {_SEARCH}",
+    study: f"data_dir output_dir --format --repair --broken-exports --candidates {_COHORT} {_SEARCH}",
     repair: "broken_exports output_dir",
+    repair_folder: "data_dir --outpatient",
     ingest: "data_dir output_dir --format --outpatient",
-    dataset: f"data_dir output_dir --format {_COHORT}",
+    dataset: f"data_dir output_dir --format --candidates {_COHORT}",
     train_logistic: "dataset_dir model_path --bagging --bags --penalty --iterations --seed",
     train_forest: "dataset_dir model_path --trees --feature-subset --seed",
     compare: "vectors --seed",
+    search: "vectors --feature-counts --penalties --bag-counts --tree-counts --folds --seed",
+    backtest: f"data_dir past_ends {_COHORT}",
     score: f"data_dir model_path output_dir --format --rule --threshold {_COHORT}",
     refresh: f"data_dir output_dir --received-before {_COHORT}",
     stream_events: "data_dir output_dir --format --poll-interval",
@@ -230,7 +267,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     started = time.monotonic()
-    spark = spark or with_recommended_settings(SparkSession.builder.appName("prodrome").getOrCreate())
+    builder = SparkSession.builder.appName("prodrome").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    spark = spark or with_recommended_settings(builder.getOrCreate())
     for title, table in args.run(spark, args).items():
         print(title)
         table.show(_SHOWN_ROWS, truncate=60)

@@ -1,15 +1,25 @@
-"""The feature stage that can precede a learner."""
+"""Feature stages that can precede a learner."""
 
-from pyspark.ml import Transformer
+from collections.abc import Callable
+from itertools import islice
+
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.sql import DataFrame
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.functions.numeric import mean
 from prodrome.functions.vectors import sparse_vector, vector_entries, vector_size
 from prodrome.learning.base import Stage, declare
 
 
+def _only(vector: Column, is_kept: Callable[[Column], Column]) -> Column:
+    indices, values = vector_entries(vector)
+    kept = F.filter(F.arrays_zip(indices.alias("index"), values.alias("value")), lambda entry: is_kept(entry["index"]))
+    return sparse_vector(vector_size(vector), kept["index"], kept["value"])
+
+
 class FeatureRange(Stage, Transformer, HasInputCol, HasOutputCol):
     """Pass vectors on to a learner, optionally with every feature outside ``indexRange`` set to 0.
 
@@ -24,8 +34,52 @@ class FeatureRange(Stage, Transformer, HasInputCol, HasOutputCol):
         vector = F.col(self.getInputCol())
         if self.isSet(self.indexRange):
             start, stop = self.getOrDefault(self.indexRange)
-            indices, values = vector_entries(vector)
-            entries = F.arrays_zip(indices.alias("index"), values.alias("value"))
-            kept = F.filter(entries, lambda entry: entry["index"].between(start, stop - 1))
-            vector = sparse_vector(vector_size(vector), kept["index"], kept["value"])
+            vector = _only(vector, lambda index: index.between(start, stop - 1))
         return dataset.withColumn(self.getOutputCol(), vector)
+
+
+class FeatureSubset(Stage, Model, HasInputCol, HasOutputCol):
+    """Set every feature but those in ``indices`` to 0. Vectors keep their size and numbering."""
+
+    indices = declare("indices", "the features to keep, ascending", TypeConverters.toListInt)
+    defaults = FeatureRange.defaults
+
+    def getIndices(self) -> list[int]:
+        return self.getOrDefault(self.indices)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        kept = _only(F.col(self.getInputCol()), lambda index: index.isin(self.getIndices()))
+        return dataset.withColumn(self.getOutputCol(), kept)
+
+
+class TopFeatures(Stage, Estimator, HasInputCol, HasOutputCol, HasLabelCol):
+    """Choose the ``numFeatures`` features that differ most between cases and controls, or all if there are fewer.
+
+    A feature's score adds two chi-squared statistics: for who has it at all, and for the correlation of its values
+    with the label among those who do. Values count by their logarithms, so that an absurd one can't decide. Ties
+    go to the lower index.
+    """
+
+    numFeatures = declare("numFeatures", "number of features to keep", TypeConverters.toInt)
+    defaults = FeatureRange.defaults | {"numFeatures": 100}
+
+    def _fit(self, dataset: DataFrame) -> FeatureSubset:
+        vector, wanted = self.getInputCol(), self.getOrDefault(self.numFeatures)
+        label = F.col(self.getLabelCol()).cast("double").alias("y")
+        size, case_share, width = dataset.agg(F.count("*"), F.avg(label), F.max(vector_size(vector))).first()
+        indices, values = vector_entries(vector)
+        entries = dataset.select(label, F.inline(F.arrays_zip(indices.alias("index"), values.alias("x"))))
+        x, y, n = F.col("x"), F.col("y"), F.col("n")
+        moments = {"x": x, "xx": x * x, "xy": x * y, "y": y}
+        features = entries.withColumn("x", F.signum(x) * F.log1p(F.abs(x))).groupBy("index")
+        features = features.agg(F.count("*").alias("n"), *(mean(value).alias(name) for name, value in moments.items()))
+
+        def statistic(covariance: Column, variances: Column) -> Column:
+            return F.when(variances > 1e-12, n * covariance**2 / variances).otherwise(0.0)
+
+        share = F.lit(case_share).cast("double")
+        by_presence = statistic(y - share, share * (1 - share) * (1 - n / max(size, 1)))
+        by_value = statistic(F.col("xy") - x * y, (F.col("xx") - x * x) * y * (1 - y))
+        best = {row["index"] for row in features.orderBy((by_presence + by_value).desc(), "index").take(wanted)}
+        unseen = islice((index for index in range(width or 0) if index not in best), wanted - len(best))
+        return self._copyValues(FeatureSubset(indices=sorted([*best, *unseen])))

@@ -12,7 +12,7 @@ from itertools import product
 from statistics import fmean
 from typing import Any
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from prodrome.concurrency import map_concurrently
 from prodrome.functions.constants import constant_rows
+from prodrome.learning.stages import TopFeatures
 from prodrome.learning.training_set import TrainingSet
 from prodrome.operators.metrics import area_under_roc, confusion_per_model, score_tallies
 from prodrome.operators.sampling import DEFAULT_FOLDS, with_folds
@@ -57,7 +58,8 @@ class _Folds:
 class Search:
     """A ``table`` with one row per setting and fold, the ``chosen`` setting, and its refitted ``model``.
 
-    There is no model if the training set lacks a class.
+    There is no model if the training set lacks a class. If a pipeline that starts by choosing features is
+    searched, the table also has each fold's ``kept_indices``.
     """
 
     table: DataFrame
@@ -82,7 +84,7 @@ def grid_search(
     if not settings:
         raise ValueError("Every searched parameter needs at least one value.")
     divided = _Folds(training, folds, seed)
-    areas = _held_out_areas(learner, settings, divided)
+    areas, fitted = _held_out_areas(learner, settings, divided)
     means = [fmean(by_fold.values()) if by_fold else None for by_fold in areas]
     best = max(range(len(settings)), key=lambda number: means[number] or 0.0)
 
@@ -101,19 +103,29 @@ def grid_search(
         for fold in divided.numbers
     ]
     setting_columns = [f"{name} {_SQL_TYPES[type(value)]}" for name, value in named[0].items()]
+    if isinstance(learner, Pipeline) and isinstance(stage := learner.getStages()[0], TopFeatures):
+        setting_columns.append("kept_indices array<int>")
+        for row, (number, fold) in zip(rows, product(range(len(settings)), divided.numbers)):
+            model = fitted.get((number, fold))
+            subset = model.stages[0] if model else stage.fit(divided.outside(fold), settings[number])
+            row["kept_indices"] = subset.getIndices()
     table = constant_rows(divided.spark, rows, ", ".join([*setting_columns, _FOLD_COLUMNS]))
     model = learner.fit(training.rows, settings[best]) if training.has_both_classes else None
     return Search(table, named[best], model)
 
 
-def _held_out_areas(learner: Estimator, settings: list[dict], divided: _Folds) -> list[dict[int, float]]:
-    """Per setting, the ROC area of each fold that has one."""
+def _held_out_areas(
+    learner: Estimator, settings: list[dict], divided: _Folds
+) -> tuple[list[dict[int, float]], dict[tuple[int, int], Transformer]]:
+    """Per setting, the ROC area of each fold that has one; and the models, by setting and fold."""
+    fitted = {}
 
     def score_fold(fold: int) -> DataFrame:
         models = learner.fitMultiple(divided.outside(fold), settings)
 
         def score_next(_setting: dict) -> DataFrame:
             number, model = next(models)
+            fitted[number, fold] = model
             score = vector_to_array(F.col("rawPrediction"))[1].alias("score")
             return model.transform(divided.inside(fold)).select(F.lit(number).alias("setting"), "fold", "label", score)
 
@@ -126,7 +138,7 @@ def _held_out_areas(learner: Estimator, settings: list[dict], divided: _Folds) -
         scores = _union(map_concurrently(divided.spark, score_fold, usable))
         for row in area_under_roc(score_tallies(scores, groups), groups).collect():
             areas[row.setting][row.fold] = row.auroc
-    return areas
+    return areas, fitted
 
 
 def out_of_fold(

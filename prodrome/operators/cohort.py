@@ -14,7 +14,7 @@ from prodrome.functions.times import earlier_by
 from prodrome.operators.joins import lookup_join
 from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES
 from prodrome.operators.summaries import count_events, total, with_row_for_each
-from prodrome.settings import DAY_MS, DEFAULT_GAP_MS, DEFAULT_TARGET, HEART_FAILURE, Target
+from prodrome.settings import DEFAULT_GAP_MS, DEFAULT_TARGET, HEART_FAILURE, Target
 from prodrome.sources.scratch import pin_and_measure
 
 
@@ -89,15 +89,6 @@ def history_label(over: WindowSpec | None = None) -> Column:
     return F.when(is_case, 1).when(diagnosed, 0).alias("label")
 
 
-def recent_history(events: DataFrame, days: int, target: Target = DEFAULT_TARGET) -> DataFrame:
-    """The part of each history that lies at most ``days`` times 24 hours before its last event."""
-    end = F.max("event_time")
-    windows = history(events, target).groupBy("patient_id", "is_case")
-    windows = windows.agg(earlier_by(end, days * DAY_MS).alias("start"), end.alias("end"))
-    observed = lookup_join(events, windows, ["patient_id"])
-    return observed.where(F.col("event_time").between(F.col("start"), F.col("end"))).drop("start", "end")
-
-
 def _survival(events: DataFrame, target: Target, *keys: str) -> DataFrame:
     return (
         with_onsets(events, target.code)

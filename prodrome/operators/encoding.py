@@ -52,9 +52,15 @@ class FeatureSpace:
         )
 
 
-def labelled_vectors(history_features: DataFrame, space: FeatureSpace) -> DataFrame:
-    """The learners' input: ``label`` and ``features`` of every diagnosed patient with some history."""
-    patients = space.encode(history_features, history_label()).where("label IS NOT NULL")
+def labelled_vectors(history_features: DataFrame, space: FeatureSpace, labels: DataFrame | None = None) -> DataFrame:
+    """The learners' input: ``label`` and ``features`` of every diagnosed patient with some history.
+
+    The features themselves tell the labels unless some diagnoses were filtered out; then ``labels`` must be given.
+    """
+    if labels is None:
+        patients = space.encode(history_features, history_label()).where("label IS NOT NULL")
+    else:
+        patients = space.encode(history_features).join(labels, "patient_id")
     return as_vectors(patients).select("patient_id", "label", "features")
 
 

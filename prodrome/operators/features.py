@@ -5,15 +5,18 @@ stay apart, and a missing name is an ordinary feature.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.functions.numeric import mean
-from prodrome.operators.cohort import before_cut, history_label
-from prodrome.operators.joins import Lookup
-from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, MEDICATION, VITAL
+from prodrome.functions.times import earlier_by
+from prodrome.operators.cohort import before_cut, cut, history_label, onsets
+from prodrome.operators.joins import KeyClass, Lookup, key_classes
+from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, MEDICATION, VITAL, EventLog
 from prodrome.operators.summaries import total, with_row_for_each
+from prodrome.settings import DAY_MS, DEFAULT_TARGET, Target
 from prodrome.sources.scratch import pin, pin_and_measure
 
 FEATURE_NAME = ["event_source", "feature"]
@@ -47,6 +50,32 @@ def aggregate(events: DataFrame) -> DataFrame:
     )
 
 
+def history_features(
+    log: EventLog, target: Target = DEFAULT_TARGET, candidates: DataFrame | None = None, days: int | None = None
+) -> DataFrame:
+    """The ``aggregate`` of every patient's history, with at most one shuffle of the events.
+
+    ``days`` keeps only the events that lie at most that many times 24 hours before the history's last one, and
+    ``candidates``, the entries of one list, only those that it admits. Neither moves an onset.
+
+    Unless the onsets can be broadcast, ordinary patients are shuffled by their id, which the cut, the aggregate and
+    any later step per patient share. Hot patients are cut and aggregated in the tasks that read them.
+    """
+    everyone = KeyClass(["patient_id"], F.lit(True))
+    cases = Lookup(onsets(log.where(everyone.holds), target.code), everyone.keys)
+
+    def features_of(patients: KeyClass) -> DataFrame:
+        events = cut(patients.join(log.where(patients.holds), cases, "left"), target.gap_ms)
+        if days is not None:
+            events = patients.with_aggregates(events, last_time=F.max("event_time"))
+            events = events.where(F.col("event_time") >= earlier_by("last_time", days * DAY_MS))
+        features = aggregate(events if candidates is None else on_candidate_lists(events, candidates))
+        return features.repartition("patient_id") if patients.is_hot else features
+
+    classes = [everyone] if cases.is_small and days is None else key_classes(log.patient_ids, everyone.keys)
+    return reduce(DataFrame.union, map(features_of, classes))
+
+
 def aggregate_per_gap(events_with_onsets: DataFrame, gaps_ms: Sequence[int]) -> dict[int, DataFrame]:
     """The features of the history that each gap leaves, from a single pass over the events."""
     values = [_feature_value(F.when(before_cut("event_time", gap), F.col("copies"))) for gap in gaps_ms]
@@ -73,9 +102,13 @@ def vital_means(vital_signs: DataFrame) -> DataFrame:
     return vital_signs.groupBy("patient_id").agg(F.count("*").alias("readings"), *means)
 
 
+def lookup_by_name(table: DataFrame, keys: Sequence[str] = tuple(FEATURE_NAME)) -> Lookup:
+    return Lookup(table, keys, allowance=_VOCABULARY_BYTES)
+
+
 def join_by_name(features: DataFrame, table: DataFrame, keys: Sequence[str] = tuple(FEATURE_NAME)) -> DataFrame:
     """Add the columns of a table with one row per feature, such as a dictionary; null where it has none."""
-    return Lookup(table, keys, allowance=_VOCABULARY_BYTES).join(features, "left")
+    return lookup_by_name(table, keys).join(features, "left")
 
 
 def on_candidate_lists(features: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Ids, codes and names are never trimmed, case-folded or merged, and repeated rows
 the loaders of single exports also work on streams.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -58,7 +59,7 @@ def screen_all(exports: Exports) -> dict[str, DataFrame]:
 
 
 def essentials(screened: DataFrame) -> DataFrame:
-    """Only the columns that the typed tables and the quarantine need, for caching."""
+    """Only the columns that the typed tables and the quarantine need."""
     loaded = [name for name in screened.columns if name in _LOADED_COLUMNS]
     return screened.select(*loaded, "accepted", "reason", "raw_row")
 
@@ -74,6 +75,12 @@ def quarantine(exports: Exports) -> DataFrame:
     return reduce(DataFrame.unionByName, (refused(name, screened) for name, screened in exports.items()))
 
 
+def refused_source() -> Column:
+    """The ``event_source`` that a row of the quarantine would have fed."""
+    sources = [F.when(F.col("table_name") == name, source) for source, name in PATIENT_EXPORTS.items()]
+    return F.coalesce(*sources, F.lit(DIAGNOSIS)).alias("event_source")
+
+
 def _event_time() -> Column:
     return to_instant("date_text").alias("event_time")
 
@@ -199,3 +206,29 @@ def reusable_events(tables: Mapping[str, DataFrame]) -> DataFrame:
     are plain scans.
     """
     return events({**tables, DIAGNOSIS: pin(tables[DIAGNOSIS])})
+
+
+@dataclass(frozen=True)
+class EventLog:
+    """Reusable events that can be narrowed to some patients, and counted by patient, before any date is checked.
+
+    ``where`` takes a condition on ``patient_id``, and ``patient_ids`` has about one row per event.
+    """
+
+    where: Callable[[Column], DataFrame]
+    patient_ids: DataFrame
+
+    @classmethod
+    def of(cls, stored_events: DataFrame) -> "EventLog":
+        return cls(stored_events.where, stored_events.select("patient_id"))
+
+    @classmethod
+    def of_exports(cls, exports: Exports) -> "EventLog":
+        paired = pin(tallied_diagnoses(visits(exports), codes(exports[CODES])))
+        others = {name: exports[name] for name in PATIENT_EXPORTS.values()}
+
+        def where(condition: Column) -> DataFrame:
+            narrowed = {name: export.where(condition) for name, export in others.items()}
+            return events({**patient_tables(narrowed), DIAGNOSIS: paired.where(condition)})
+
+        return cls(where, reduce(DataFrame.union, (rows.select("patient_id") for rows in (paired, *others.values()))))

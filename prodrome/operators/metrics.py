@@ -74,6 +74,11 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
+def quality_report(counts: DataFrame) -> DataFrame:
+    """Confusion counts with the four rates that reports give."""
+    return with_rates(counts).select(*counts.columns, "accuracy", "tpr", "fpr", "auroc")
+
+
 def prediction_roc_points(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ``roc_curve`` of 0/1 predictions, which their confusion counts already determine."""
     points = """array_compact(array(

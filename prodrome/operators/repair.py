@@ -39,10 +39,22 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
     Breaks fall anywhere, even inside ids and dates, and come with stray indentation, so no white
     space can be trusted. Lines before a file's first marker form record 0, the header.
     """
-    piece = F.regexp_replace("line_text", r"\s+", "").alias("piece")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", piece)))["piece"]
+    return _gather(lines, F.regexp_replace("line_text", r"\s+", ""), separator="")
+
+
+def unrepaired_records(lines: DataFrame) -> DataFrame:
+    """Like ``rejoin_records``, but each ``record_text`` is its lines just as they are."""
+    return _gather(lines, F.col("line_text"), separator="\n")
+
+
+def _gather(lines: DataFrame, piece: Column, separator: str) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", piece.alias("piece"))))["piece"]
     records = _with_record_numbers(lines).groupBy("file_path", "record_no")
-    return records.agg(F.concat_ws("", pieces).alias("record_text"))
+    return records.agg(F.concat_ws(separator, pieces).alias("record_text"))
+
+
+def is_outpatient_file() -> Column:
+    return F.col("file_path").contains("outpatient")
 
 
 def file_catalog(lines: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ def screen_records(records: DataFrame) -> DataFrame:
     inpatient, outpatient = export_schema(INPATIENT).names, export_schema(OUTPATIENT).names
 
     def by_layout(read: Callable[[Column, int], Column], name: str) -> Column:
-        at_outpatient = F.when(F.col("file_path").contains("outpatient"), read(record, outpatient.index(name)))
+        at_outpatient = F.when(is_outpatient_file(), read(record, outpatient.index(name)))
         return at_outpatient.otherwise(read(record, inpatient.index(name)))
 
     fields = [by_layout(csv_field, name).alias(name) for name in ("encounter_id", "patient_id", "date_text")]

@@ -14,7 +14,7 @@ from prodrome.functions.draws import poisson_one, uniform
 from prodrome.functions.vectors import fingerprint
 from prodrome.operators.joins import lookup_join
 from prodrome.settings import DEFAULT_SEED
-from prodrome.sources.scratch import pin_and_measure
+from prodrome.sources.scratch import measure, pin_and_measure
 
 TEST_FRACTION = 0.2
 TEST_CONTROL_SEED = 54321
@@ -33,20 +33,23 @@ def _chance(wanted: int, available: int) -> float:
 
 
 def case_control_split(
-    patients: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = DEFAULT_SEED, disjoint: bool = False
+    patients: DataFrame,
+    test_fraction: float = TEST_FRACTION,
+    seed: int = DEFAULT_SEED,
+    disjoint: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``in_train`` and ``in_test``: a class-balanced training set and a large test set.
 
     ``test_fraction`` of the cases is held out. Training gets the other cases and about as many
     controls, and the test set about as many controls as are left. By default these two draws are
     independent, so a control can be in both sets, which flatters test results. With ``disjoint``
-    every patient is in exactly one.
+    every patient is in exactly one. The patients are pinned unless they are ``stored`` already.
     """
     is_case = F.col("label") == 1
     held_out = _drawn(test_fraction, seed, "test cases")
-    patients, counts = pin_and_measure(
-        patients, training_cases=F.count_if(is_case & ~held_out), controls=F.count_if(~is_case)
-    )
+    measures = {"training_cases": F.count_if(is_case & ~held_out), "controls": F.count_if(~is_case)}
+    patients, counts = (patients, measure(patients, **measures)) if stored else pin_and_measure(patients, **measures)
     share = _chance(counts["training_cases"], counts["controls"])
     training_control = _drawn(share, seed, "training controls")
     test_control = ~training_control if disjoint else _drawn(1 - share, seed, "test controls")

@@ -1,23 +1,25 @@
 """Score a long feature table with a stored ensemble of logistic models.
 
 Features meet their weights by name in a join, so neither vectors nor the dictionary of the
-training run are needed, and the model may have any number of features.
+training run are needed, and the model may have any number of features and bags.
 """
 
 import warnings
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.functions.ensembles import above, count_votes, majority, mean_margin, mean_probability
-from prodrome.functions.numeric import finite_or_zero, sigmoid
+from prodrome.functions.ensembles import above, majority
+from prodrome.functions.numeric import finite_or_zero, mean, saturated, sigmoid, sum_of_products
 from prodrome.operators.cohort import history_label
-from prodrome.operators.features import FEATURE_NAME, join_by_name
+from prodrome.operators.features import FEATURE_NAME, join_by_name, lookup_by_name
+from prodrome.operators.joins import Lookup
+from prodrome.operators.summaries import total
 from prodrome.settings import DEFAULT_THRESHOLD
+from prodrome.sources.scratch import measure
 
 INTERCEPT = "intercept"
-# Each bag is one column of the scoring aggregation.
-MAX_BAGS = 4096
 
 
 def feature_weights(bag_weights: DataFrame) -> DataFrame:
@@ -25,6 +27,10 @@ def feature_weights(bag_weights: DataFrame) -> DataFrame:
     return bag_weights.where(F.col("event_source") != INTERCEPT)
 
 
+def _margin(intercept: Column) -> Column:
+    return saturated(sum_of_products(F.col("feature_value"), F.col("weight")) + intercept).alias("margin")
+
+
 class StoredEnsemble:
     """Logistic models kept as ``bag_id, event_source, feature, weight``.
 
@@ -34,33 +40,51 @@ class StoredEnsemble:
 
     def __init__(self, bag_weights: DataFrame):
         weights = bag_weights.withColumn("weight", finite_or_zero(F.col("weight")))
-        per_bag = weights.groupBy("bag_id").agg(F.expr(f"sum(if(event_source = '{INTERCEPT}', weight, 0))"))
-        self._intercepts = dict(per_bag.orderBy("bag_id").limit(MAX_BAGS + 1).collect())
-        self.bags = len(self._intercepts)
-        if self.bags > MAX_BAGS:
-            raise ValueError(f"An ensemble may have at most {MAX_BAGS} bags.")
-        by_bag = ", ".join(f"sum(if(bag_id = {bag_id}, weight, 0))" for bag_id in self._intercepts)
-        by_feature = feature_weights(weights).groupBy(FEATURE_NAME)
-        self._weights = by_feature.agg(F.expr(f"array({by_bag})").cast("array<double>").alias("weights"))
-
-    def _weighted(self, features: DataFrame, weights: Column) -> DataFrame:
-        return join_by_name(features, self._weights.select(*FEATURE_NAME, weights)).where(F.lit(self.bags > 0))
-
-    def margins(self, features: DataFrame, *patient_measures: Column) -> DataFrame:
-        """Per patient, the array of all bags' ``margins``, and further aggregates."""
-        margins = [
-            F.expr(f"coalesce(sum(feature_value * weights[{position}]), 0)") + intercept
-            for position, intercept in enumerate(self._intercepts.values())
-        ]
-        patients = self._weighted(features, F.col("weights")).groupBy("patient_id")
-        return patients.agg(F.array(*margins).cast("array<double>").alias("margins"), *patient_measures)
+        intercept = sum_of_products(F.col("weight"), (F.col("event_source") == INTERCEPT).cast("double"))
+        self._weights = feature_weights(weights)
+        self._intercepts = weights.groupBy("bag_id").agg(intercept.alias("intercept"))
+        summary = measure(self._intercepts, bags=F.count("*"), intercept=mean(F.col("intercept")))
+        self.bags, self._mean_intercept = summary["bags"], summary["intercept"] or 0.0
+
+    @cached_property
+    def _mean_weights(self) -> Lookup:
+        weight = mean(F.col("weight")) * (F.count("*") / max(self.bags, 1))
+        return lookup_by_name(self._weights.groupBy(FEATURE_NAME).agg(weight.alias("weight")))
 
     def mean_margins(self, features: DataFrame, *patient_measures: Column) -> DataFrame:
         """Per patient, the mean ``margin``. Margins are linear, so the bags are averaged beforehand."""
-        intercept = sum(self._intercepts.values()) / max(self.bags, 1)
-        margin = F.expr("coalesce(sum(feature_value * weight), 0)") + intercept
-        patients = self._weighted(features, mean_margin("weights").alias("weight")).groupBy("patient_id")
-        return patients.agg(margin.alias("margin"), *patient_measures)
+        patients = self._mean_weights.join(features, "left").where(F.lit(self.bags > 0)).groupBy("patient_id")
+        return patients.agg(_margin(F.lit(self._mean_intercept)), *patient_measures)
+
+    def _over_bags(self, features: DataFrame, threshold: float, labelled: bool = False) -> DataFrame:
+        """Per patient, the bags' mean ``margin`` and ``probability``, their ``votes``, and the ``label``.
+
+        A patient has a row only for each bag that weighs one of their features. The other bags give just their
+        intercepts, so their part is that of all intercepts less that of the bags met.
+        """
+        entries = F.collect_list(F.struct("bag_id", "intercept", "weight")).alias("bags")
+        weights = self._weights.join(self._intercepts, "bag_id").groupBy(FEATURE_NAME).agg(entries)
+        terms = join_by_name(features, weights).where(F.lit(self.bags > 0)).select("*", F.inline_outer("bags"))
+        label = history_label() if labelled else F.lit(None).cast("int").alias("label")
+        met = terms.groupBy("patient_id", "bag_id", "intercept").agg(_margin(F.col("intercept")), label)
+
+        bags = max(self.bags, 1)
+        parts = {
+            "margin": lambda margin: margin / bags,
+            "probability": sigmoid,
+            "votes": lambda margin: above(sigmoid(margin), threshold),
+        }
+        of_intercepts = {name: total(part(F.col("intercept"))) for name, part in parts.items()}
+        of_all_bags, sums = measure(self._intercepts, **of_intercepts), {}
+        for name, part in parts.items():
+            unmet = F.when(F.count("bag_id") < bags, of_all_bags[name] - of_intercepts[name]).otherwise(0)
+            sums[name] = total(F.when(F.isnotnull("bag_id"), part(F.col("margin")))) + unmet
+        return met.groupBy("patient_id").agg(
+            saturated(sums["margin"]).alias("margin"),
+            F.least(F.greatest(sums["probability"] / bags, F.lit(0.0)), F.lit(1.0)).alias("probability"),
+            sums["votes"].cast("int").alias("votes"),
+            F.max("label").alias("label"),
+        )
 
     def by_mean_margin(
         self,
@@ -88,24 +112,23 @@ class StoredEnsemble:
 
     def by_mean_probability(self, features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The mean of the bags' probabilities, which one extreme bag can't dominate."""
-        patients = self.margins(features).select("patient_id", mean_probability("margins").alias("probability"))
+        patients = self._over_bags(features, threshold).select("patient_id", "probability")
         return patients.withColumn("prediction", above(F.col("probability"), threshold))
 
     def by_majority_vote(self, features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Each bag votes on its own, and more than half must agree."""
-        votes = count_votes("margins", threshold).alias("votes")
-        patients = self.margins(features).select("patient_id", votes, F.lit(self.bags).alias("bags"))
+        patients = self._over_bags(features, threshold).select("patient_id", "votes", F.lit(self.bags).alias("bags"))
         return patients.withColumn("prediction", majority(F.col("votes"), self.bags))
 
     def by_all_rules(self, history_features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Each labelled patient's ``label`` beside the predictions of all three rules."""
-        patients = self.margins(history_features, history_label()).where("label IS NOT NULL")
+        patients = self._over_bags(history_features, threshold, labelled=True).where("label IS NOT NULL")
         return patients.select(
             "patient_id",
             "label",
-            above(sigmoid(mean_margin("margins")), threshold).alias("by_margin"),
-            above(mean_probability("margins"), threshold).alias("by_probability"),
-            majority(count_votes("margins", threshold), self.bags).alias("by_vote"),
+            above(sigmoid("margin"), threshold).alias("by_margin"),
+            above(F.col("probability"), threshold).alias("by_probability"),
+            majority(F.col("votes"), self.bags).alias("by_vote"),
         )
 
     def rule_agreement(self, history_features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prodrome.concurrency import run_concurrently
-from prodrome.operators import loading
-from prodrome.operators.cohort import history
+from prodrome.operators import cohort, loading
 from prodrome.operators.encoding import FeatureSpace, as_lists, labelled_vectors
-from prodrome.operators.features import aggregate
+from prodrome.operators.features import history_features
+from prodrome.operators.loading import EventLog
 from prodrome.settings import DEFAULT_TARGET, Target
-from prodrome.sources.exports import ExportFormat, read_exports
+from prodrome.sources.exports import CandidateList, ExportFormat, read_exports
 from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.layouts import export_names
 from prodrome.sources.scratch import pin
@@ -36,17 +38,26 @@ class Dataset:
         return as_lists(self.patients.orderBy("patient_id").limit(rows))
 
 
-def build_dataset(events: DataFrame, target: Target = DEFAULT_TARGET) -> Dataset:
+def build_dataset(log: EventLog, target: Target = DEFAULT_TARGET) -> Dataset:
     """The dataset for use within this application."""
-    return Dataset.of(pin(aggregate(history(events, target))))
+    return Dataset.of(pin(history_features(log, target)))
 
 
-def store_dataset(folder: JobFolder, events: Callable[[], DataFrame], target: Target = DEFAULT_TARGET) -> Dataset:
+def store_dataset(
+    folder: JobFolder, log: Callable[[], EventLog], target: Target, candidates: CandidateList | None = None
+) -> Dataset:
     """Write the stages ``features``, ``dictionary`` and ``dataset``; a rerun may not need the events."""
-    features = folder.table("features", lambda: aggregate(history(events(), target)))
+    log = cache(log)
+    entries = candidates.entries(folder.spark) if candidates else None
+    features = folder.table("features", lambda: history_features(log(), target, entries))
     dictionary = folder.table("dictionary", lambda: FeatureSpace.of(features).dictionary)
     space = FeatureSpace(dictionary, dictionary.count())
-    return Dataset(folder.table("dataset", lambda: labelled_vectors(features, space)), space, features)
+
+    def patients() -> DataFrame:
+        labels = cohort.labels(log().where(F.lit(True)), target.code) if candidates else None
+        return labelled_vectors(features, space, labels)
+
+    return Dataset(folder.table("dataset", patients), space, features)
 
 
 def read_dataset(spark: SparkSession, job_dir: str) -> Dataset:
@@ -64,14 +75,18 @@ def run_dataset(
     target: Target = DEFAULT_TARGET,
     outpatient: bool = True,
     stored_as: ExportFormat = ExportFormat.CSV,
+    candidates: CandidateList | None = None,
 ) -> Dataset:
-    """Store the dataset of a data folder, and the rows that were set aside in ``quarantine``."""
+    """Store the dataset of a data folder, and the rows that were set aside in ``quarantine``.
+
+    Without a list of ``candidates``, every feature is kept.
+    """
     names = export_names(outpatient)
     exports = loading.screen_all(read_exports(spark, data_dir, names, stored_as))
-    folder = JobFolder(spark, output_dir, stored_as.paths(data_dir, names), (stored_as, target))
-    tables = loading.tallied_tables(exports)
+    inputs = stored_as.paths(data_dir, names) + ([candidates.path] if candidates else [])
+    folder = JobFolder(spark, output_dir, inputs, (stored_as, target, candidates))
     stages = {
         "quarantine": lambda: folder.table("quarantine", lambda: loading.quarantine(exports)),
-        "dataset": lambda: store_dataset(folder, lambda: loading.reusable_events(tables), target),
+        "dataset": lambda: store_dataset(folder, lambda: EventLog.of_exports(exports), target, candidates),
     }
     return run_concurrently(spark, stages)["dataset"]

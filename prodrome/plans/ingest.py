@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from prodrome.concurrency import run_concurrently
 from prodrome.operators import loading
-from prodrome.operators.loading import DIAGNOSIS, EVENT_SOURCES, PATIENT_EXPORTS
+from prodrome.operators.loading import EVENT_SOURCES
 from prodrome.operators.summaries import with_row_for_each
 from prodrome.sources.exports import ExportFormat, read_exports
 from prodrome.sources.job_folder import JobFolder
@@ -27,8 +27,7 @@ class Ingested:
 
     def account(self) -> DataFrame:
         """Per event source: the rows written and refused, their patients, and the time they span."""
-        fed_source = [F.when(F.col("table_name") == name, source) for source, name in PATIENT_EXPORTS.items()]
-        refused = self.quarantine.select(F.coalesce(*fed_source, F.lit(DIAGNOSIS)).alias("event_source"))
+        refused = self.quarantine.select(loading.refused_source())
         rows = self.events().unionByName(refused, allowMissingColumns=True)
         account = rows.groupBy("event_source").agg(
             F.count("patient_id").alias("loaded_rows"),
@@ -43,19 +42,21 @@ class Ingested:
 def ingest(folder: JobFolder, screened_exports: loading.Exports) -> Ingested:
     """Write the stages ``quarantine``, ``diagnosis``, ``lab``, ``medication`` and ``vital``.
 
-    Each export is parsed and checked once; its few needed columns are cached for the second use.
+    Each export is parsed and checked once, into the stage ``screened/<export>``. That holds only the needed
+    columns, with accepted and refused rows in separate files, so each later stage reads just its own part.
     """
-    exports = {name: loading.essentials(export).persist() for name, export in screened_exports.items()}
-    try:
-        quarantine = folder.table("quarantine", partial(loading.quarantine, exports))
-        stages = {
-            source: partial(folder.table, source, partial(loading.typed_table, exports, source))
-            for source in EVENT_SOURCES
-        }
-        return Ingested(run_concurrently(folder.spark, stages), quarantine)
-    finally:
-        for export in exports.values():
-            export.unpersist()
+
+    def screened(name: str) -> DataFrame:
+        rows = loading.essentials(screened_exports[name])
+        path = folder.stage(f"screened/{name}", rows.write.partitionBy("accepted").parquet)
+        return folder.spark.read.schema(rows.schema).parquet(path)
+
+    exports = run_concurrently(folder.spark, {name: partial(screened, name) for name in screened_exports})
+    builders = {source: partial(loading.typed_table, exports, source) for source in EVENT_SOURCES}
+    builders["quarantine"] = partial(loading.quarantine, exports)
+    stages = {name: partial(folder.table, name, build) for name, build in builders.items()}
+    tables = run_concurrently(folder.spark, stages)
+    return Ingested({source: tables[source] for source in EVENT_SOURCES}, tables["quarantine"])
 
 
 def run_ingest(

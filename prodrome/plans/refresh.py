@@ -7,19 +7,27 @@ takes events that were already counted out of a patient's history.
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.operators import cohort, loading
-from prodrome.operators.features import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_SCHEMA, aggregate, compare
+from prodrome.functions.constants import constant_rows
+from prodrome.operators import cohort, features, loading
+from prodrome.operators.features import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_SCHEMA
 from prodrome.operators.joins import Lookup, lookup_join
-from prodrome.settings import DEFAULT_TARGET, Target
+from prodrome.settings import DAY_MS, DEFAULT_TARGET, Target
 from prodrome.sources.exports import ExportFormat, read_exports
+from prodrome.sources.files import Location
 from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.keyed_table import DELETED, KeyedTable
 from prodrome.sources.layouts import CODES, export_names
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_DAY_MICROS = 1000 * DAY_MS
+_DAY_OF_DELIVERY = f"unix_micros(received_at) - pmod(unix_micros(received_at), {_DAY_MICROS})"
+_LEDGER_SCHEMA = "export string, day bigint, rows bigint, until bigint"
+
+# The number of rows by export and day of delivery, a day being its first microsecond.
+Ledger = dict[tuple[str, int], int]
 
 
 def run_refresh(
@@ -32,42 +40,63 @@ def run_refresh(
 ) -> KeyedTable:
     """Merge the deliveries in a Parquet data folder that the feature table doesn't hold yet.
 
-    ``received_before`` needs a time zone, and defaults to just after the latest delivery. All
-    deliveries before it must have arrived in full. Each merge is one version of the table, numbered
-    by that bound in microseconds, so the table itself records how far it has got, and repeating a
-    merge changes nothing.
+    ``received_before`` needs a time zone, defaults to just after the latest delivery, and never moves back.
+    Each merge is one version of the table. A ledger then records how many rows each export had per day of
+    delivery, and the next run merges every day whose count has changed. So the tables of a delivery may land in
+    any order and in parts. Repeating a merge changes nothing.
     """
     exports = loading.screen_all(read_exports(spark, data_dir, export_names(outpatient), ExportFormat.PARQUET))
     folder = JobFolder(spark, output_dir, settings=(target, outpatient))
     table = folder.keyed_table("features", FEATURE_SCHEMA, FEATURE_KEY)
-    since = max(table.versions(), default=None)
-    if received_before is None:
-        until = _after_last_delivery(exports)
-    else:
-        until = (received_before - _EPOCH) // timedelta(microseconds=1)
-
-    received = _received(exports, "<", until)
-    if since is None:
-        events = loading.reusable_events(loading.tallied_tables(received))
-        table.merge(until, aggregate(cohort.history(events, target)).select(FEATURE_COLUMNS))
-    elif until > since:
-        affected = Lookup(_affected_patients(received, _received(received, ">=", since)), ["patient_id"])
-        differences = compare(affected.join(table.read(), "left_semi"), _features_of(affected, received, target))
+    merged, reached = _last_ledger(folder)
+    if received_before is not None:
+        bound = max((received_before - _EPOCH) // timedelta(microseconds=1), reached)
+        exports = {name: export.where(f"received_at < timestamp_micros({bound})") for name, export in exports.items()}
+    entries = _deliveries(exports).collect()
+    changed = {(row.export, row.day) for row in entries if merged.get((row.export, row.day)) != row.rows}
+    versions = table.versions()
+    if versions and not changed:
+        return table
+
+    if versions:
+        affected = Lookup(_affected_patients(exports, _delivered_on(exports, changed)), ["patient_id"])
+        known = affected.join(table.read(near=affected.table), "left_semi")
+        differences = features.compare(known, _features_of(affected, exports, target))
         changes = differences.where("old_value IS DISTINCT FROM new_value").selectExpr(
             *FEATURE_KEY, "new_value AS feature_value", f"presence = 'removed' AS {DELETED}"
         )
-        table.merge(until, changes)
+    else:
+        changes = features.history_features(loading.EventLog.of_exports(exports), target).select(FEATURE_COLUMNS)
+    version = max([max(versions, default=-1) + 1, *(row.until for row in entries)])
+    table.merge(version, changes)
+    folder.table(f"ledger/{version}", lambda: constant_rows(spark, (row.asDict() for row in entries), _LEDGER_SCHEMA))
     return table
 
 
-def _received(exports: loading.Exports, comparison: str, micros: int) -> dict[str, DataFrame]:
-    condition = f"received_at {comparison} timestamp_micros({micros})"
-    return {name: export.where(condition) for name, export in exports.items()}
+def _deliveries(exports: loading.Exports) -> DataFrame:
+    """The rows of a ledger, from a scan of nothing but the times of delivery."""
+    times = (export.select(F.lit(name).alias("export"), "received_at") for name, export in exports.items())
+    days = reduce(DataFrame.union, times).groupBy("export", F.expr(_DAY_OF_DELIVERY).alias("day"))
+    return days.agg(F.count("*").alias("rows"), (F.unix_micros(F.max("received_at")) + 1).alias("until"))
+
+
+def _last_ledger(folder: JobFolder) -> tuple[Ledger, int]:
+    """What has been merged, and the time just after its latest delivery."""
+    versions = [name for name in Location(folder.spark, folder.path("ledger")).names() if name.isdigit()]
+    if not versions:
+        return {}, 0
+    rows = folder.spark.read.schema(_LEDGER_SCHEMA).parquet(folder.path(f"ledger/{max(versions, key=int)}")).collect()
+    return {(row.export, row.day): row.rows for row in rows}, max((row.until for row in rows), default=0)
+
+
+def _delivered_on(exports: loading.Exports, days: set[tuple[str, int]]) -> dict[str, DataFrame]:
+    """The rows of some days of each export. The lower bound lets Parquet skip older deliveries."""
 
+    def condition(name: str) -> Column:
+        own = [day for export, day in days if export == name]
+        return F.expr(f"received_at >= timestamp_micros({min(own, default=0)})") & F.expr(_DAY_OF_DELIVERY).isin(own)
 
-def _after_last_delivery(exports: loading.Exports) -> int:
-    times = reduce(DataFrame.union, (export.select("received_at") for export in exports.values()))
-    return (times.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0) + 1
+    return {name: export.where(condition(name)) for name, export in exports.items()}
 
 
 def _affected_patients(exports: loading.Exports, new: loading.Exports) -> DataFrame:
@@ -79,12 +108,14 @@ def _affected_patients(exports: loading.Exports, new: loading.Exports) -> DataFr
 
 
 def _features_of(patients: Lookup, exports: loading.Exports, target: Target) -> DataFrame:
-    """The features of some patients. Visits are narrowed first, so that few codes find a partner."""
+    """The features of some patients. Visits are narrowed first, and only their codes are tallied."""
     visits = patients.join(loading.visits(exports), "left_semi")
-    diagnoses = loading.tallied_diagnoses(visits, loading.codes(exports[CODES]))
+    visit_ids = visits.select("encounter_id").distinct()
+    codes = lookup_join(loading.codes(exports[CODES]), visit_ids, ["encounter_id"], "left_semi")
+    diagnoses = loading.tallied_diagnoses(visits, codes)
     events = loading.reusable_events({loading.DIAGNOSIS: diagnoses, **loading.patient_tables(exports)})
     onsets = patients.table.join(cohort.onsets(events, target.code), "patient_id", "left")
     if patients.is_small:
         # A semi join moves down to the scans, and spares converting the rows of everyone else.
         events = patients.join(events, "left_semi")
-    return aggregate(cohort.cut(lookup_join(events, onsets, ["patient_id"]), target.gap_ms))
+    return features.aggregate(cohort.cut(lookup_join(events, onsets, ["patient_id"]), target.gap_ms))

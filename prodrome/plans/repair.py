@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from prodrome.operators import loading
 from prodrome.operators.joins import lookup_join
 from prodrome.operators.repair import count_lines, rejoin_records, screen_records
-from prodrome.sources.exports import ExportFormat, read_exports
+from prodrome.sources.exports import ExportFormat, read_exports, repair_location
 from prodrome.sources.job_folder import JobFolder
-from prodrome.sources.layouts import CODES
+from prodrome.sources.layouts import CODES, visit_exports
 from prodrome.sources.scratch import pin
 from prodrome.sources.text_exports import export_label, read_lines, read_record_lines, write_records
 
@@ -44,6 +44,19 @@ def run_repair(spark: SparkSession, broken_exports: str, output_dir: str) -> Dat
     return repair(JobFolder(spark, output_dir, [broken_exports]), read_lines(spark, broken_exports))
 
 
+def repair_in_place(spark: SparkSession, data_dir: str, outpatient: bool = True) -> None:
+    """Replace the broken encounter exports of a CSV data folder by their repairs, for every batch job that reads it.
+
+    The delivered files stay as they are. A repair appears beside them, whole or not at all, and takes their place
+    from then on. So repeating this, also after a stop, neither loses nor doubles a record.
+    """
+    for name in visit_exports(outpatient):
+        location = repair_location(spark, data_dir, name)
+        if not location.exists():
+            records = rejoin_records(read_lines(spark, ExportFormat.CSV.path(data_dir, name))).where("record_no > 0")
+            location.publish(records.select("record_text").write.option("lineSep", "\n").text)
+
+
 def run_diagnosis_recovery(
     spark: SparkSession,
     broken_exports: str,

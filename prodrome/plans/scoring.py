@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.learning.logistic import MAJORITY_VOTE, MEAN_MARGIN, MEAN_PROBABILITY
 from prodrome.operators import loading
-from prodrome.operators.cohort import history
-from prodrome.operators.features import aggregate
+from prodrome.operators.features import history_features
 from prodrome.operators.forest_scoring import by_forest_vote
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.settings import DEFAULT_TARGET, DEFAULT_THRESHOLD, Target
@@ -38,7 +37,7 @@ def run_scoring(
     inputs = [model_path, *stored_as.paths(data_dir, names)]
 
     def scores() -> DataFrame:
-        features = aggregate(history(loading.reusable_events(loading.tallied_tables(exports)), target))
+        features = history_features(loading.EventLog.of_exports(exports), target)
         if "tree_id" in model.columns:
             return by_forest_vote(features, model)
         return ENSEMBLE_RULES[rule](StoredEnsemble(model), features, threshold)

@@ -3,15 +3,16 @@
 Stages of the output folder, in order:
 
 ``repaired``, ``repaired_index``             the repaired exports, if broken ones were given
+``screened/<export>``                        the checked rows of each export
 ``quarantine``, one table per event source   the refused rows and the typed events
 ``features``, ``dictionary``, ``dataset``    the cut histories, as long table and as labelled vectors
-``split``                                    the dataset with ``in_train`` and ``in_test``
+``split``                                    each patient's ``label``, ``in_train`` and ``in_test``
 ``models/<name>``                            its ``search``, its refitted ``model`` and its ``confusion`` counts
 ``report/<name>``                            the tables that ``run_study`` returns
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 
 from prodrome.concurrency import map_concurrently, run_concurrently
 from prodrome.learning import Search, TrainingSet, evaluate
-from prodrome.operators import loading, metrics, overview, sampling
-from prodrome.operators.repair import screen_records
+from prodrome.operators import features, loading, metrics, overview, sampling
+from prodrome.operators.repair import is_outpatient_file, screen_records
 from prodrome.operators.summaries import with_row_for_each
 from prodrome.plans.dataset import Dataset, store_dataset
 from prodrome.plans.ingest import Ingested, ingest
 from prodrome.plans.repair import read_repaired, repair
 from prodrome.plans.training import BAG_COUNTS, PENALTIES, TREE_COUNTS, tune_forest, tune_logistic
 from prodrome.settings import DEFAULT_SEED, DEFAULT_TARGET, Target
-from prodrome.sources.exports import ExportFormat, read_exports
+from prodrome.sources.exports import CandidateList, ExportFormat, read_exports
 from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.layouts import export_names
 from prodrome.sources.text_exports import read_lines
@@ -39,7 +40,7 @@ Report = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class StudySettings:
-    """What a study predicts, from which visits, and which settings its learners choose among."""
+    """What a study predicts, from which visits and features, and which settings its learners choose among."""
 
     target: Target = DEFAULT_TARGET
     outpatient: bool = False
@@ -51,6 +52,7 @@ class StudySettings:
     tree_counts: tuple[int, ...] = TREE_COUNTS
     folds: int = sampling.DEFAULT_FOLDS
     seed: int = DEFAULT_SEED
+    candidates: CandidateList | None = None
 
 
 DEFAULT_STUDY = StudySettings()
@@ -68,31 +70,56 @@ def run_study(
 
     Returns the report's tables by name: ``quality`` (confusion counts, accuracy and ROC area per
     model and subset; empty if training lacks a class), ``roc_points``, ``row_counts``,
-    ``subset_sizes``, ``overview``, ``heart_codes`` and ``preview``.
+    ``subset_sizes``, ``overview``, ``heart_codes``, ``preview`` and, for a candidate list,
+    ``feature_sources``. The outpatient switch also governs the broken exports.
     """
     names = export_names(settings.outpatient)
     inputs = stored_as.paths(data_dir, names) + ([broken_exports] if broken_exports else [])
+    inputs += [settings.candidates.path] if settings.candidates else []
     exports = loading.screen_all(read_exports(spark, data_dir, names, stored_as))
     folder = JobFolder(spark, output_dir, inputs, (stored_as, settings))
     if broken_exports:
         repair(folder, read_lines(spark, broken_exports))
-        exports[loading.REPAIRED] = screen_records(read_repaired(folder))
-
-    ingested = ingest(folder, exports)
-    dataset = store_dataset(folder, ingested.events, settings.target)
-    split = folder.table(
-        "split",
-        lambda: sampling.case_control_split(
-            dataset.patients, settings.test_fraction, settings.seed, settings.disjoint_controls
-        ),
+        records = read_repaired(folder).where(F.lit(settings.outpatient) | ~is_outpatient_file())
+        exports[loading.REPAIRED] = screen_records(records)
+    return _study(folder, ingest(folder, exports), settings)
+
+
+def run_list_studies(
+    spark: SparkSession,
+    data_dir: str,
+    candidates_path: str,
+    output_dir: str,
+    settings: StudySettings = DEFAULT_STUDY,
+    stored_as: ExportFormat = ExportFormat.CSV,
+) -> dict[str, Report]:
+    """Load the exports once, and run a study on each candidate list of a table, in ``lists/<number>``."""
+    names = export_names(settings.outpatient)
+    folder = JobFolder(spark, output_dir, [*stored_as.paths(data_dir, names), candidates_path], (stored_as, settings))
+    ingested = ingest(folder, loading.screen_all(read_exports(spark, data_dir, names, stored_as)))
+    studies = {}
+    for number, candidates in enumerate(CandidateList.all_in(spark, candidates_path)):
+        own_folder = JobFolder(spark, folder.path(f"lists/{number}"), settings=candidates)
+        studies[candidates.name] = partial(_study, own_folder, ingested, replace(settings, candidates=candidates))
+    return run_concurrently(spark, studies)
+
+
+def _study(folder: JobFolder, ingested: Ingested, settings: StudySettings) -> Report:
+    log = partial(loading.EventLog.of, ingested.events())
+    dataset = store_dataset(folder, log, settings.target, settings.candidates)
+    split = sampling.case_control_split(
+        dataset.patients, settings.test_fraction, settings.seed, settings.disjoint_controls, stored=True
     )
     parts = run_concurrently(
-        spark,
+        folder.spark,
         {
+            "split": partial(folder.table, "split", partial(split.drop, "features")),
             "data": partial(_report_on_data, folder, ingested, dataset, split),
             "models": partial(_report_on_models, folder, dataset, split, settings),
         },
     )
+    if settings.candidates:
+        parts["data"] |= _report(folder, feature_sources=partial(features.source_profile, dataset.features))
     return parts["data"] | parts["models"]
 
 
@@ -140,7 +167,7 @@ def _report_on_models(folder: JobFolder, dataset: Dataset, split: DataFrame, set
     counts = reduce(DataFrame.unionByName, map_concurrently(folder.spark, confusion, names))
     return _report(
         folder,
-        quality=lambda: metrics.with_rates(counts).select(*counts.columns, "accuracy", "tpr", "fpr", "auroc"),
+        quality=lambda: metrics.quality_report(counts),
         roc_points=lambda: metrics.prediction_roc_points(counts, ["model", "subset"]),
     )
 

@@ -49,8 +49,7 @@ def candidate_list_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def five_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient features from only the last five years of each cut history."""
-    observed = cohort.recent_history(inputs.reusable_events(spark, data_dir), days=5 * 365)
-    return features.aggregate(observed).select(FEATURE_COLUMNS)
+    return features.history_features(inputs.event_log(spark, data_dir), days=5 * 365).select(FEATURE_COLUMNS)
 
 
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,16 @@ def reusable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.reusable_events(loading.tallied_tables(exports(spark, data_dir)))
 
 
+def event_log(spark: SparkSession, data_dir: str) -> loading.EventLog:
+    return loading.EventLog.of_exports(exports(spark, data_dir))
+
+
 def diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir, *DIAGNOSIS_EXPORTS)
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.aggregate(cohort.history(reusable_events(spark, data_dir)))
+    return features.history_features(event_log(spark, data_dir))
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +47,4 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return build_dataset(reusable_events(spark, data_dir))
+    return build_dataset(event_log(spark, data_dir))

@@ -3,25 +3,35 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prodrome.operators import features
+from prodrome.functions.constants import constant_rows
+from prodrome.operators import cohort, features, loading
 from prodrome.operators.encoding import as_lists
+from prodrome.operators.repair import is_outpatient_file, unrepaired_records
 from prodrome.plans.dataset import run_dataset
 from prodrome.plans.ingest import run_ingest
 from prodrome.plans.refresh import run_refresh
-from prodrome.plans.repair import run_diagnosis_recovery, run_repair
-from prodrome.plans.study import StudySettings, run_study
+from prodrome.plans.repair import repair_in_place, run_diagnosis_recovery, run_repair
+from prodrome.plans.study import Report, StudySettings, run_list_studies, run_study
+from prodrome.queries import inputs
 from prodrome.sources.exports import ExportFormat, read_exports, write_csv_exports
-from prodrome.sources.layouts import EXPORT_LINES, export_names
-from prodrome.sources.scratch import scratch_path
+from prodrome.sources.layouts import CANDIDATE_FEATURES, EXPORT_LINES, INPATIENT, OUTPATIENT, export_names
+from prodrome.sources.scratch import pin, scratch_path
+from prodrome.sources.text_exports import read_lines, write_records
 
 FIRST_LOAD_ENDS = datetime(2014, 1, 1, tzinfo=timezone.utc)
+_LIST_STUDY_SCHEMA = (
+    "list_name string, model string, subset string, features bigint, cases bigint, controls bigint, chosen double, "
+    "tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, tpr double, fpr double, auroc double"
+)
 
 
-def _as_csv(spark: SparkSession, data_dir: str, outpatient: bool) -> tuple[str, ExportFormat]:
+def _as_csv(spark: SparkSession, data_dir: str, outpatient: bool) -> str:
     tables = read_exports(spark, data_dir, export_names(outpatient), ExportFormat.PARQUET)
     csv_dir = scratch_path(spark, "exports")
-    return csv_dir, write_csv_exports(spark, tables, csv_dir)
+    write_csv_exports(spark, tables, csv_dir)
+    return csv_dir
 
 
 def _export_lines(data_dir: str) -> str:
@@ -29,8 +39,8 @@ def _export_lines(data_dir: str) -> str:
 
 
 def _study(spark: SparkSession, data_dir: str, settings: StudySettings, broken: str | None = None) -> DataFrame:
-    csv_dir, stored_as = _as_csv(spark, data_dir, settings.outpatient)
-    return run_study(spark, csv_dir, scratch_path(spark, "study"), settings, stored_as, broken)["quality"]
+    csv_dir = _as_csv(spark, data_dir, settings.outpatient)
+    return run_study(spark, csv_dir, scratch_path(spark, "study"), settings, broken_exports=broken)["quality"]
 
 
 def heart_failure_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +63,53 @@ def repair_and_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir, StudySettings(outpatient=True), _export_lines(data_dir))
 
 
+def _quality_with_sizes(report: Report, size: DataFrame) -> DataFrame:
+    """A study's quality table, after the one value in ``size`` and the dataset's numbers of cases and controls."""
+    sizes = size.first().asDict() | report["subset_sizes"].where("subset = 'all'").drop("subset").first().asDict()
+    counts = [F.lit(count).cast("bigint").alias(name) for name, count in sizes.items()]
+    return report["quality"].select("model", "subset", *counts, *report["quality"].columns[2:])
+
+
+def repair_in_place_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study of a folder whose only encounter exports are the broken ones, after repairing them where they lie."""
+    folder, settings = scratch_path(spark, "exports"), StudySettings()
+    broken = {INPATIENT: ~is_outpatient_file(), OUTPATIENT: is_outpatient_file()}
+    intact = [name for name in export_names() if name not in broken]
+    write_csv_exports(spark, read_exports(spark, data_dir, intact, ExportFormat.PARQUET), folder)
+    records = pin(unrepaired_records(read_lines(spark, _export_lines(data_dir))))
+    for name, belongs in broken.items():
+        write_records(records.where(belongs), ExportFormat.CSV.path(folder, name))
+
+    repair_in_place(spark, folder)
+    report = run_study(spark, folder, scratch_path(spark, "study"), settings)
+    diagnoses = report["row_counts"].where(F.col("event_source") == loading.DIAGNOSIS)
+    return _quality_with_sizes(report, diagnoses.selectExpr("loaded_rows AS diagnoses"))
+
+
+def candidate_list_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the features of each hand-kept list predict heart failure, by a whole study per list."""
+    lists, output_dir = ExportFormat.PARQUET.path(data_dir, CANDIDATE_FEATURES), scratch_path(spark, "list-studies")
+    reports = run_list_studies(spark, data_dir, lists, output_dir, StudySettings(outpatient=True), ExportFormat.PARQUET)
+    result = constant_rows(spark, [], _LIST_STUDY_SCHEMA)
+    for name, report in reports.items():
+        quality = _quality_with_sizes(report, report["feature_sources"].selectExpr("sum(features) AS features"))
+        result = result.unionByName(quality.withColumn("list_name", F.lit(name)))
+    return result
+
+
+def study_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event source, the rows that the default study refuses, loads and keeps, without running its models."""
+    exports = inputs.exports(spark, data_dir, *export_names(outpatient=False))
+    rejected = loading.quarantine(exports).groupBy(loading.refused_source()).agg(F.count("*").alias("rejected"))
+    counts = cohort.cut_profile(loading.reusable_events(loading.tallied_tables(exports)))
+    counts = counts.join(rejected, "event_source", "left").fillna(0)
+    return counts.select("event_source", "rejected", "loaded_rows", "kept_rows")
+
+
 def ingest_clinical_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into typed tables and a quarantine, and account for what was written."""
-    csv_dir, stored_as = _as_csv(spark, data_dir, outpatient=True)
-    return run_ingest(spark, csv_dir, scratch_path(spark, "ingest"), stored_as=stored_as).account()
+    csv_dir = _as_csv(spark, data_dir, outpatient=True)
+    return run_ingest(spark, csv_dir, scratch_path(spark, "ingest")).account()
 
 
 def repair_encounter_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,11 @@ from prodrome.learning import (
 from prodrome.operators import sampling
 from prodrome.operators.features import FEATURE_NAME
 from prodrome.plans import comparisons, training
+from prodrome.plans.backtest import backtest
+from prodrome.plans.joint_search import search_jointly
 from prodrome.queries import inputs
+from prodrome.queries.jobs import FIRST_LOAD_ENDS
+from prodrome.reporting import log_summary
 from prodrome.sources.scratch import scratch_path
 
 
@@ -60,6 +64,21 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.table.withColumnRenamed("numTrees", "trees")
 
 
+def joint_feature_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated ROC areas by which the number of features is chosen together with each learner's setting."""
+    report = search_jointly(inputs.dataset(spark, data_dir).patients).report
+    log_summary("Refitted models", report["quality"])
+    log_summary("ROC points", report["roc_points"])
+    return report["search"].drop("bags")
+
+
+def prospective_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risks that a model of the deliveries before 2014 gave the controls of that time, and who became a case."""
+    report = backtest(inputs.exports(spark, data_dir), FIRST_LOAD_ENDS)
+    log_summary("Against the later labels", report["quality"])
+    return report["patients"]
+
+
 def out_of_fold_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled patient's risk under a logistic model that never saw them."""
     return out_of_fold(plain_logistic(), TrainingSet.of(inputs.dataset(spark, data_dir).patients))

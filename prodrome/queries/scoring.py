@@ -47,7 +47,7 @@ def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = _ensemble(spark, data_dir).by_all_rules(features)
     patients = patients.join(forest.selectExpr("patient_id", "prediction AS forest"), "patient_id")
     counts = metrics.confusion_per_model(patients, ["by_margin", "by_probability", "by_vote", "forest"])
-    return metrics.with_rates(counts).select(*counts.columns, "accuracy", "tpr", "fpr", "auroc")
+    return metrics.quality_report(counts)
 
 
 def highest_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Read and write the clinical exports.
 
 A data folder holds each export as ``<name>.csv`` or ``<name>.parquet``, which may be one file or a
-folder of files.
+folder of files. Where a broken CSV export has been repaired in place, its repair is read instead.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from prodrome.concurrency import map_concurrently
-from prodrome.functions.text import table_name_of
-from prodrome.sources.layouts import TABLE_SCHEMAS, export_schema
+from prodrome.functions.text import csv_field, table_name_of
+from prodrome.sources.files import Location
+from prodrome.sources.layouts import CANDIDATE_FEATURES, TABLE_SCHEMAS, export_schema
 from prodrome.sources.scratch import measure_during
 
 # RFC 4180: quotes are doubled, backslashes mean nothing, and padding belongs to the field.
@@ -24,13 +26,16 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _ROWS_PER_CSV_FILE = 2_000_000
+_MULTILINE_MARK = "_multiline"
+_REPAIRS = "_repaired"
 
 
 class ExportFormat(str, Enum):
     """How the exports in a data folder are stored.
 
     ``CSV`` has one record per line, so Spark splits even a single huge file among tasks.
-    ``MULTILINE_CSV`` allows line breaks inside quotes, at the price of one task per file.
+    ``MULTILINE_CSV`` allows line breaks inside quotes, at the price of one task per file. An empty
+    file ``_multiline`` in the folder of one ``CSV`` export has batch jobs allow them for that export alone.
     ``PARQUET`` has the same text columns and also ``received_at``, the time of delivery.
     """
 
@@ -63,12 +68,53 @@ def read_exports(
     spark: SparkSession, data_dir: str, names: Iterable[str], stored_as: ExportFormat = ExportFormat.CSV
 ) -> dict[str, DataFrame]:
     """The named exports of a data folder, with every field as text."""
-    return {
-        name: spark.read.load(
-            stored_as.path(data_dir, name), stored_as.source, stored_as.schema(name), **stored_as.options
-        )
-        for name in names
-    }
+    is_csv = stored_as is not ExportFormat.PARQUET
+    repairs = (Location(spark, data_dir) / _REPAIRS).names() if is_csv else []
+
+    def read(name: str) -> DataFrame:
+        if any(repair.startswith(f"{name}-") for repair in repairs):
+            return _read_repair(spark, data_dir, name)
+        path = stored_as.path(data_dir, name)
+        is_marked = is_csv and (Location(spark, path) / _MULTILINE_MARK).exists()
+        options = (ExportFormat.MULTILINE_CSV if is_marked else stored_as).options
+        return spark.read.load(path, stored_as.source, stored_as.schema(name), **options)
+
+    return {name: read(name) for name in names}
+
+
+def repair_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The folder for the records, one per line, that replace a broken CSV export as it is now."""
+    signature = Location(spark, ExportFormat.CSV.path(data_dir, name)).signature()
+    return Location(spark, data_dir) / _REPAIRS / "-".join(map(str, (name, *signature)))
+
+
+def _read_repair(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    repair = repair_location(spark, data_dir, name)
+    if not repair.exists():
+        raise ValueError(f"The export {name} has changed since it was repaired. Repair it again.")
+    fields = [csv_field(F.col("value"), at).alias(column) for at, column in enumerate(export_schema(name).names)]
+    # A generator keeps the optimizer from repeating the extraction in every check of a field.
+    return spark.read.text(repair.path, lineSep="\n").select(F.inline(F.array(F.struct(*fields))))
+
+
+@dataclass(frozen=True)
+class CandidateList:
+    """One list of features to study, in a Parquet table of ``list_name, event_source, feature``."""
+
+    path: str
+    name: str
+
+    @classmethod
+    def all_in(cls, spark: SparkSession, path: str) -> list["CandidateList"]:
+        names = spark.read.schema(TABLE_SCHEMAS[CANDIDATE_FEATURES]).parquet(path).select("list_name").distinct()
+        return [cls(path, name) for (name,) in sorted(names.dropna().collect())]
+
+    def entries(self, spark: SparkSession) -> DataFrame:
+        table = spark.read.schema(TABLE_SCHEMAS[CANDIDATE_FEATURES]).parquet(self.path)
+        entries = table.where(F.col("list_name") == self.name)
+        if entries.isEmpty():
+            raise ValueError(f"{self.path} has no list {self.name!r}.")
+        return entries
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,13 +129,10 @@ def register_csv(spark: SparkSession, path: str, name: str | None = None) -> Dat
     return table
 
 
-def write_csv_exports(spark: SparkSession, exports: Mapping[str, DataFrame], data_dir: str) -> ExportFormat:
-    """Lay tables out as a new folder of CSV exports, and return the format that reads them back.
-
-    That is plain, splittable ``CSV`` unless some field turned out to hold a line break.
-    """
+def write_csv_exports(spark: SparkSession, exports: Mapping[str, DataFrame], data_dir: str) -> None:
+    """Lay tables out as new CSV exports. Each stays splittable unless a field of its own holds a line break."""
 
-    def write(name: str) -> bool:
+    def write(name: str) -> None:
         def save(rows: DataFrame) -> None:
             writer = rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
             writer.csv(ExportFormat.CSV.path(data_dir, name))
@@ -97,6 +140,7 @@ def write_csv_exports(spark: SparkSession, exports: Mapping[str, DataFrame], dat
         columns = export_schema(name).names
         text = F.expr(f"concat_ws('', {', '.join(columns)})")
         has_breaks = F.bool_or(text.contains("\n") | text.contains("\r"))
-        return measure_during(save, exports[name].selectExpr(columns), has_breaks=has_breaks)[1]["has_breaks"]
+        if measure_during(save, exports[name].selectExpr(columns), has_breaks=has_breaks)[1]["has_breaks"]:
+            (Location(spark, ExportFormat.CSV.path(data_dir, name)) / _MULTILINE_MARK).touch()
 
-    return ExportFormat.MULTILINE_CSV if any(map_concurrently(spark, write, exports)) else ExportFormat.CSV
+    map_concurrently(spark, write, exports)

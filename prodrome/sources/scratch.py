@@ -44,11 +44,16 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    """Evaluate named aggregates over rows."""
+    return rows.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+
+
 def measure_during(
     action: Callable[[DataFrame], Result], rows: DataFrame, **measures: Column
 ) -> tuple[Result, dict[str, Any]]:
     """Run an action on rows, and evaluate aggregates over them in the same pass."""
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    aggregates = [value.alias(name) for name, value in measures.items()]
     observation = Observation()
     result = action(rows.observe(observation, *aggregates))
     # Observed values come by Spark's listener bus, which drops events when it is overloaded.
@@ -57,7 +62,7 @@ def measure_during(
     try:
         return result, inbox.get(timeout=_OBSERVATION_WAIT_SECONDS)
     except Empty:
-        return result, rows.agg(*aggregates).first().asDict()
+        return result, measure(rows, **measures)
 
 
 def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

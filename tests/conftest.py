@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 from tests import made_up
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, which must never show in a result."""
@@ -33,13 +39,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """Large enough, with some 250 cases, for models to have to be good."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    """Over 2,000 cases, from which models have to be very good."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -80,10 +80,11 @@ def assert_plausible_draw(drawn, candidates, chance):
     assert abs(drawn - candidates * chance) <= 5 * math.sqrt(candidates * chance * (1 - chance)) + 1
 
 
-def dense_dataset(data_dir):
+def dense_dataset(data_dir, received_before="infinity"):
     """The patient ids, feature matrix and labels of a data folder, and each feature name's column."""
-    patients = stated("labelled_dataset", data_dir).to_pylist()
-    columns = {(source, name): index for source, name, index in rows_of(stated("feature_dictionary", data_dir))}
+    patients = stated("labelled_dataset", data_dir, received_before).to_pylist()
+    dictionary = rows_of(stated("feature_dictionary", data_dir, received_before))
+    columns = {(source, name): index for source, name, index in dictionary}
     matrix = np.zeros((len(patients), len(columns)))
     for row, patient in zip(matrix, patients):
         row[patient["feature_indices"]] = patient["feature_values"]

@@ -7,6 +7,8 @@ import pytest
 from prodrome.functions.constants import constant_rows
 from prodrome.operators import cohort
 from prodrome.operators.encoding import as_lists
+from prodrome.operators.features import history_features
+from prodrome.operators.loading import EventLog
 from prodrome.plans.dataset import build_dataset
 from prodrome.settings import DEFAULT_GAP_MS, YEAR_GAP_MS, Target
 from tests.support import assert_same_rows
@@ -54,11 +56,12 @@ def test_the_target_code_decides_whose_history_is_cut(events):
 
 
 def test_an_observation_window_includes_both_ends(events):
-    assert features_of("case", cohort.recent_history(events, 1825)) == {"just in time", "five years earlier"}
+    recent = history_features(EventLog.of(events), days=1825)
+    assert features_of("case", recent) == {"just in time", "five years earlier"}
 
 
 def test_the_dataset_numbers_the_features_of_all_patients_but_holds_only_labelled_ones(events):
-    patients = as_lists(build_dataset(events).patients)
+    patients = as_lists(build_dataset(EventLog.of(events)).patients)
     assert_same_rows(patients, [("case", 1, 6, [2, 3, 4], [0.0, 1.0, 1.0]), ("control", 0, 6, [0, 1], [1.0, 0.0])])
     assert_same_rows(cohort.members(events), [("case", 1), ("control", 0)])
 

@@ -2,6 +2,7 @@ import json
 from collections import Counter
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from prodrome.learning import BaggedLogisticRegression, VotingForest
@@ -12,10 +13,12 @@ from prodrome.operators.scoring import StoredEnsemble
 from prodrome.plans.dataset import read_dataset, run_dataset
 from prodrome.plans.ingest import run_ingest
 from prodrome.plans.refresh import run_refresh
+from prodrome.plans.repair import repair_in_place
 from prodrome.plans.study import StudySettings, run_study
 from prodrome.plans.training import run_training
 from prodrome.queries import jobs
-from prodrome.sources.exports import ExportFormat
+from prodrome.sources.exports import CandidateList, ExportFormat, repair_location
+from prodrome.sources.layouts import export_names
 from tests import made_up
 from tests.support import (
     assert_plausible_draw,
@@ -188,3 +191,89 @@ def test_refresh_takes_back_features_and_touches_nobody_else(spark, tmp_path):
     run_refresh(spark, data_dir, str(output))
     run_refresh(spark, data_dir, str(output), late)
     assert file_times(output) == before
+
+
+def test_refresh_picks_up_tables_that_land_after_later_ones(spark, odd_data, tmp_path):
+    tables, output = made_up.odd_tables(), str(tmp_path / "output")
+    behind = {"medication_fulfillment": [], "encounter_dx": tables["encounter_dx"][::2]}
+    run_refresh(spark, made_up.write_tables(tmp_path, tables | behind), output)
+    assert_same_rows(run_refresh(spark, odd_data, output).read(), stated("patient_features", odd_data))
+
+
+def write_broken_folder(folder):
+    """Made-up exports whose two visits are deliberately broken over several lines."""
+    folder.mkdir()
+    bodies = {
+        "encounter": "Exact,E1,P1,x,x,x,2011-01-\r\n  01T00:00:00Z,note\nExact,E3,cut short\n",
+        "encounter_outpatient": "Exact,E2,P\n2,x,x,2012-01-01T00:00:00Z,note\n",
+        "encounter_dx": "Exact,401.1,x,x,x,E1\nExact,402.0,x,x,x,E2\n",
+    }
+    for name in export_names():
+        (folder / f"{name}.csv").write_text(f"header\n{bodies.get(name, '')}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("outpatient", [False, True])
+def test_a_folder_repaired_in_place_serves_other_jobs_across_stops(spark, tmp_path, outpatient):
+    data_dir = write_broken_folder(tmp_path / "exports")
+    for after in (False, True):
+        with stopping(repair_location(spark, data_dir, "encounter").path, after):
+            repair_in_place(spark, data_dir, outpatient)
+    repair_in_place(spark, data_dir, outpatient)
+
+    ingested = run_ingest(spark, data_dir, str(tmp_path / "ingest"), outpatient)
+    diagnoses = [("P1", "401.1"), ("P2", "402.0")][: 1 + outpatient]
+    assert_same_rows(ingested.tables["diagnosis"].drop("event_time"), diagnoses)
+    assert [row.encounter_id for row in ingested.quarantine.collect()] == ["E3"]
+    report = run_study(spark, data_dir, str(tmp_path / "study"), StudySettings(outpatient=outpatient))
+    assert report["heart_codes"].count() == 1 + outpatient
+
+    (tmp_path / "exports/encounter.csv").write_text("a new delivery")
+    with pytest.raises(ValueError, match="Repair it again"):
+        run_ingest(spark, data_dir, str(tmp_path / "stale"), outpatient)
+
+
+def test_the_outpatient_switch_governs_further_broken_exports(spark, tmp_path):
+    broken = write_broken_folder(tmp_path / "broken")
+    codes = [{"encounter_id": "E1", "icd9_code": "401.1"}, {"encounter_id": "E2", "icd9_code": "402.0"}]
+    data_dir = made_up.write_tables(tmp_path, {"encounter_dx": codes})
+    report = run_study(spark, data_dir, str(tmp_path / "study"), stored_as=PARQUET, broken_exports=broken)
+    assert [row.icd9_code for row in report["heart_codes"].collect()] == ["401.1"]
+
+
+def test_the_study_of_a_repaired_folder_counts_only_inpatient_records(spark, medium_data, tmp_path):
+    tables = {name: pq.read_table(f"{medium_data}/{name}.parquet").to_pylist() for name in export_names()[2:]}
+    lines = pq.read_table(f"{medium_data}/encounter_export_lines.parquet").to_pylist()
+    tables["encounter_export_lines"] = [line for line in lines if "outpatient" not in line["file_path"]]
+    inpatient = made_up.write_tables(tmp_path, tables)
+    sizes = (len(stated("diagnoses_from_broken_exports", inpatient)), *class_sizes(inpatient, False, True))
+    assert [row[2:5] for row in jobs.repair_in_place_study(spark, medium_data).collect()] == [sizes] * 4
+
+
+def test_candidate_lists_limit_the_features_but_move_no_label(spark, small_data, tmp_path):
+    listed = rows_of(stated("candidate_list_features", small_data))
+    labels, expected = dict(rows_of(stated("patient_labels", small_data))), {}
+    for name in {row[0] for row in listed}:
+        own = [row[1:] for row in listed if row[0] == name]
+        classes = Counter(labels.get(patient) for patient in {row[0] for row in own})
+        expected[name, len({row[1:3] for row in own}), classes[1], classes[0]] = 4
+    assert Counter((row[0], *row[3:6]) for row in jobs.candidate_list_study(spark, small_data).collect()) == expected
+
+    candidates = CandidateList(f"{small_data}/candidate_features.parquet", name)
+    dataset = run_dataset(spark, small_data, str(tmp_path), stored_as=PARQUET, candidates=candidates)
+    assert_same_rows(dataset.features.drop("is_case", "events"), own)
+
+
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+def test_row_counts_are_those_without_outpatient_visits(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    loads = stated("ingest_clinical_exports", data_dir, outpatient=False)
+    cuts = stated("history_cut_profile", data_dir, outpatient=False)
+    expected = loads.select(["event_source", "rejected"]).join(cuts, "event_source")
+    result = jobs.study_row_counts(spark, data_dir)
+    assert_same_rows(result, expected.select(["event_source", "rejected", "loaded_rows", "kept_rows"]))
+
+
+def test_studies_of_empty_tables_report_nothing(spark, empty_data):
+    assert jobs.repair_in_place_study(spark, empty_data).count() == 0
+    assert jobs.candidate_list_study(spark, empty_data).count() == 0

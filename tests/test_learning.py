@@ -14,6 +14,7 @@ from prodrome.learning import (
     FeatureRange,
     GradientDescentLogistic,
     LogisticEnsembleModel,
+    TopFeatures,
     TrainingSet,
     VotingForest,
     grid_search,
@@ -107,11 +108,18 @@ def test_a_seed_reproduces_a_forest_whatever_the_row_order(training):
     assert VotingForest(seed=1).fit(training.rows).getNodes() != nodes
 
 
-def test_forests_of_several_sizes_share_their_trees(training):
+def test_a_forest_from_a_grid_is_the_one_fitted_alone(training):
     forest = VotingForest(maxDepth=3)
     small, large = forest.fit(training.rows, [{forest.numTrees: 2}, {forest.numTrees: 5}])
     assert {node.tree_id for node in large.getNodes()} == set(range(5))
-    assert small.getNodes() == [node for node in large.getNodes() if node.tree_id < 2]
+    assert small.getNodes() == forest.setNumTrees(2).fit(training.rows).getNodes()
+
+
+def test_the_telling_features_are_chosen_first(training):
+    subset = TopFeatures(numFeatures=2).fit(training.rows)
+    assert subset.getIndices() == [0, 1]
+    assert list(subset.transform(training.rows).first().features) == [*training.rows.first().features][:2] + [0] * 4
+    assert TopFeatures(numFeatures=50).fit(training.rows).getIndices() == list(range(6))
 
 
 @pytest.mark.parametrize(

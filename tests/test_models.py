@@ -6,12 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from prodrome.queries import models
+from prodrome.queries import jobs, models
 from prodrome.queries.catalog import QUERIES
 from prodrome.queries.features import patient_features
 from tests import made_up
 from tests.numpy_models import descend, logistic_minimum, logistic_objective, sigmoid
-from tests.support import assert_plausible_draw, dense_dataset, pairwise_auroc, run_side_by_side
+from tests.support import assert_plausible_draw, dense_dataset, pairwise_auroc, rows_of, run_side_by_side, stated
 
 
 @pytest.fixture(scope="module")
@@ -162,11 +162,49 @@ def test_huge_placeholder_values_overflow_no_mean_and_break_no_learner(spark, tm
     failed = {"date_text": "2000-01-01T00:00:00Z", "lab_name": "failing", "value_text": "1.7e308"}
     tables["lab_results"] += [failed | {"patient_id": f"P{number}"} for number in range(20)] * 3
     data_dir = made_up.write_tables(tmp_path, tables)
-    fits = [models.logistic_fit, models.random_forest_fit, models.out_of_fold_risk]
+    descent = models.gradient_descent_logistic_fit
+    fits = [models.logistic_fit, models.random_forest_fit, models.out_of_fold_risk, descent]
     result = run_side_by_side(spark, [patient_features, *fits], data_dir)
     means = [row.feature_value for row in result(patient_features) if row.feature == "failing"]
     assert means == pytest.approx([1.7e308] * 20)
-    weights = [row.weight for row in result(models.logistic_fit)]
-    assert np.isfinite(weights).all() and np.any(weights)
+    for fit in (models.logistic_fit, descent):
+        weights = [row.weight for row in result(fit)]
+        assert np.isfinite(weights).all() and np.any(weights)
     assert all(0 <= row.probability <= 1 for row in result(models.out_of_fold_risk))
     assert {row.tree_id for row in result(models.random_forest_fit)} == set(range(9))
+
+
+def test_the_joint_search_tries_every_combination_and_chooses_the_best(sample_result, medium_data):
+    rows, width = sample_result(models.joint_feature_model_search), len(dense_dataset(medium_data)[3])
+    assert len({row[:4] for row in rows}) == len(rows) == 36
+    assert all(row.kept_indices == sorted(set(row.kept_indices) & set(range(width))) for row in rows)
+    assert all(len(row.kept_indices) == min(row.feature_count, width) for row in rows)
+    assert len({tuple(row.kept_indices) for row in rows if row.feature_count == 100}) == 3
+    for model, bound in {"bagged_logistic": 0.68, "forest": 0.6}.items():
+        own = [row for row in rows if row.model == model]
+        assert [row.mean_auroc for row in own if row.chosen] == [max(row.mean_auroc for row in own)] * 3
+        assert np.mean([row.auroc for row in own if row.chosen]) > bound
+
+
+def test_the_backtest_scores_past_controls_with_a_model_of_the_past_alone(sample_result, medium_data):
+    ids, matrix, labels, _ = dense_dataset(medium_data, "2014-01-01 00:00:00Z")
+    risks = dict(zip(ids, sigmoid(matrix @ logistic_minimum(matrix, labels, 0.1))))
+    later = dict(rows_of(stated("patient_labels", medium_data)))
+    rows = sample_result(models.prospective_backtest)
+    assert sorted(row.patient_id for row in rows) == sorted(who for who, label in zip(ids, labels) if not label)
+    assert np.mean([abs(row.probability - risks[row.patient_id]) < 0.02 for row in rows]) >= 0.99
+    assert all(row.later_label == later[row.patient_id] == (row.onset_time is not None) for row in rows)
+    assert all(row.prediction == (row.probability > 0.5) for row in rows) and any(row.later_label for row in rows)
+
+
+def test_thousands_of_cases_make_very_good_models(spark, large_data):
+    searches = {models.bagged_logistic_grid_search: 0.85, models.forest_grid_search: 0.7}
+    others = [models.joint_feature_model_search, models.prospective_backtest, jobs.candidate_list_study]
+    result = run_side_by_side(spark, [*others, *searches, jobs.heart_failure_study], large_data)
+    for search, bound in searches.items():
+        assert min(row.mean_auroc for row in result(search) if row.chosen) > bound
+    joint = {row.model: row.mean_auroc for row in result(models.joint_feature_model_search) if row.chosen}
+    assert joint["bagged_logistic"] > 0.85 and joint["forest"] > 0.7
+    assert min(row.auroc for row in result(jobs.heart_failure_study) + result(jobs.candidate_list_study)) > 0.7
+    risks = [(row.probability, row.later_label) for row in result(models.prospective_backtest)]
+    assert pairwise_auroc(*zip(*risks)) > 0.7

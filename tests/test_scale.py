@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from prodrome.operators import loading
+from prodrome.operators.encoding import FeatureSpace
+from prodrome.operators.features import history_features
 from prodrome.operators.joins import broadcast_limit, lookup_join, salted_join
 from prodrome.operators.ordering import number_distinct
 from prodrome.operators.repair import LINES_PER_BLOCK, count_lines
-from prodrome.queries import cohort, features, sampling
+from prodrome.queries import cohort, features, inputs, sampling
+from prodrome.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, plan_of, session_settings, without_broadcasts, without_coalescing
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -117,3 +120,39 @@ def test_all_sources_share_one_aggregation_and_diagnoses_are_not_paired_again(sp
 def test_splits_by_label_need_no_feature_values(spark, small_data):
     plan = plan_of(sampling.cross_validation_folds(spark, small_data))
     assert not any(column in plan for column in ("value_text", "lab_name", "medicine#", "height"))
+
+
+@pytest.mark.parametrize("days", [None, 100])
+def test_ordinary_patients_are_shuffled_once_and_a_hot_one_only_in_aggregate(spark, lopsided, days):
+    events = lopsided.selectExpr(
+        "string(key) AS patient_id",
+        "timestamp_seconds(detail * 1000) AS event_time",
+        "'lab' AS event_source",
+        "string(detail % 7) AS feature",
+        "detail / 10 AS event_value",
+        "1L AS copies",
+        "if(detail % 11 = 5, '428.0', NULL) AS icd9_code",
+    )
+    log, space = loading.EventLog.of(events), FeatureSpace.of(events)
+    expected = sorted(space.encode(history_features(log, days=days)).collect())
+    with without_broadcasts(spark):
+        vectors = space.encode(history_features(log, days=days))
+        ordinary, hot = vectors._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_COL")
+        assert "Exchange hash" not in ordinary[: ordinary.index("SortMergeJoin")]
+        assert "SortMergeJoin" not in hot and "Window" not in hot
+        assert sorted(vectors.collect()) == expected
+    never_hot = loading.EventLog(events.where, log.patient_ids.limit(0))
+    assert sorted(space.encode(history_features(never_hot, days=days)).collect()) == expected
+
+
+def test_hot_patients_are_found_without_reading_a_date(spark, small_data):
+    assert "date_text" not in plan_of(inputs.event_log(spark, small_data).patient_ids)
+
+
+def test_a_batch_of_one_key_reads_only_the_pages_of_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.merge(0, spark.range(2_000_000).withColumn("value", F.col("id") * 2))
+    near = table.read(near=spark.range(7, 8))
+    assert (7, 14) in near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000

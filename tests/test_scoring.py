@@ -1,11 +1,15 @@
+import numpy as np
+import pandas as pd
 import pytest
 
+from prodrome.operators.features import FEATURE_SCHEMA
 from prodrome.operators.forest_scoring import by_forest_vote
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.queries.inputs import history_features
 from prodrome.sources.exports import read_table
-from prodrome.sources.layouts import BAG_WEIGHTS, FOREST_NODES
+from prodrome.sources.layouts import BAG_WEIGHTS, FOREST_NODES, TABLE_SCHEMAS
 from prodrome.sources.scratch import pin
+from tests.numpy_models import sigmoid
 from tests.support import assert_same_rows, rows_of, stated
 
 
@@ -53,3 +57,28 @@ def test_an_empty_forest_predicts_zero_for_everybody(spark, empty_data, odd_data
 def test_a_forest_too_large_to_embed_votes_the_same(spark, odd_data, features):
     scored = by_forest_vote(features, read_table(spark, odd_data, FOREST_NODES), max_embedded_nodes=10)
     assert_same_rows(scored, stated("score_forest_vote", odd_data))
+
+
+def test_thousands_of_bags_score_like_numpy_under_every_rule(spark):
+    random, names = np.random.default_rng(0), [("lab", "a"), ("lab", "b"), ("intercept", "")]
+    matrix = random.normal(size=(5000, 3)) * (random.random((5000, 3)) < [0.5, 0.9, 1])
+    weights = pd.DataFrame([(bag, *names[at], matrix[bag, at]) for bag, at in zip(*np.nonzero(matrix))])
+    model = StoredEnsemble(spark.createDataFrame(weights, TABLE_SCHEMAS[BAG_WEIGHTS]))
+    rows = [("P0", "lab", "a", 2.0), ("P1", "lab", "a", -1.0), ("P1", "lab", "b", 3.0), ("P2", "lab", "unknown", 9.0)]
+    patients, ids = spark.createDataFrame(rows, FEATURE_SCHEMA), ["P0", "P1", "P2"]
+    margins = np.array([[2, 0, 1], [-1, 3, 1], [0, 0, 1]]) @ matrix.T
+    expected = [margins.mean(axis=1), sigmoid(margins).mean(axis=1), (margins > 0).sum(axis=1)]
+    for rule, values in zip([model.by_mean_margin, model.by_mean_probability, model.by_majority_vote], expected):
+        assert_same_rows([row[:2] for row in rows_of(rule(patients))], list(zip(ids, values.tolist())))
+
+
+def test_margins_that_overflow_on_the_way_keep_their_sign(spark):
+    weights = [(bag, "lab", name, weight) for bag in (0, 1) for name, weight in (("a", 2.0), ("b", -3.0))]
+    model = StoredEnsemble(spark.createDataFrame(weights, TABLE_SCHEMAS[BAG_WEIGHTS]))
+    # Made-up placeholder results near the largest double.
+    rows = [(who, "lab", name, 1.7e308) for who, name in (("low", "a"), ("low", "b"), ("high", "a"))]
+    patients, certain = spark.createDataFrame(rows, FEATURE_SCHEMA), [("high", 1.0, 1), ("low", 0.0, 0)]
+    assert_same_rows(model.by_mean_margin(patients).drop("margin"), certain)
+    assert_same_rows(model.by_mean_probability(patients), certain)
+    assert_same_rows(model.by_majority_vote(patients), [("high", 2, 2, 1), ("low", 0, 2, 0)])
+    assert model.mean_margins(patients).where("patient_id = 'low'").first().margin == pytest.approx(-1.7e308)

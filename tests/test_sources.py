@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.constants import constant_rows
 from prodrome.operators import loading
 from prodrome.sources import scratch
-from prodrome.sources.exports import ExportFormat, read_exports, register_csv, write_csv_exports
+from prodrome.sources.exports import read_exports, register_csv, write_csv_exports
 from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.keyed_table import KeyedTable
 from prodrome.sources.layouts import CODES, MEDICATIONS, export_schema
@@ -18,16 +18,14 @@ AWKWARD_FIELDS = ["a,b", '"', '""', '"a"', 'a"b', '",', "\\", '\\"', "a\\", " a
 AWKWARD_FIELDS += ["\ufeffa", "a\x00b", "\x00", ' "a" ', "x" * 50_000]
 
 
-@pytest.mark.parametrize(
-    ("more_fields", "expected_format"),
-    [([], ExportFormat.CSV), (["a\nb", "a\r\nb", "a\rb", "\n", "\r", '"\n"'], ExportFormat.MULTILINE_CSV)],
-)
-def test_fields_survive_csv_files(spark, tmp_path, more_fields, expected_format):
+@pytest.mark.parametrize("more_fields", [[], ["a\nb", "a\r\nb", "a\rb", "\n", "\r", '"\n"']])
+def test_fields_survive_csv_files_and_only_an_export_with_breaks_is_unsplittable(spark, tmp_path, more_fields):
     rows = [(field,) * 6 for field in [*more_fields, *AWKWARD_FIELDS, None]]
     table = spark.createDataFrame(rows, export_schema(CODES))
-    stored_as = write_csv_exports(spark, {CODES: table}, str(tmp_path))
-    assert stored_as is expected_format
-    assert_same_rows(read_exports(spark, str(tmp_path), [CODES], stored_as)[CODES].fillna(""), table.fillna(""))
+    plain = spark.createDataFrame([("x",) * 8], export_schema(MEDICATIONS))
+    write_csv_exports(spark, {CODES: table, MEDICATIONS: plain}, str(tmp_path))
+    assert [mark.parent.stem for mark in tmp_path.glob("*/_multiline")] == [CODES] * bool(more_fields)
+    assert_same_rows(read_exports(spark, str(tmp_path), [CODES])[CODES].fillna(""), table.fillna(""))
 
 
 def test_csv_columns_are_read_by_position(spark, tmp_path):
