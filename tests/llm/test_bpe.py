@@ -15,9 +15,9 @@ from tests.llm.corpus import frame, odd_rows, sample_rows
 AWKWARD = [
     "I'm sure they'll say it's Bob'S 'd''re",
     "two  spaces,   three\n\n\nlines \n and a trailing one ",
-    "no-break\xa0space, em space  \x85next \x1c\x1f separators ﻿mark",
+    "no-break\xa0space, em\u2003space\u2028 \x85next \x1c\x1f separators \ufeffmark",
     "日本語のテキスト、한국어, русский, عربى, हिन्दी ½ ² Ⅷ ٣",
-    "👨‍👩‍👧 🏳️‍🌈 é <|endoftext|>",
+    "👨\u200d👩\u200d👧 🏳️\u200d🌈 e\u0301 <|endoftext|>",
     "aaaaaaa " + "a" * 511 + " " + "a" * 513 + " " + "ab" * 20_000,
     "#" * 3000 + " " * 3000 + "1234567890" * 300,
 ]
@@ -28,8 +28,9 @@ def vocabulary():
     return Vocabulary.read(Path(os.environ["TOKENIZER_DIR"]) / queries.RANK_FILE)
 
 
-def reference(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+def tiktoken_encoder(vocabulary):
+    pattern, ranks = vocabulary.pattern, vocabulary.ranks
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -39,7 +40,7 @@ def test_tokens_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     rows = [*enumerate(AWKWARD + noise), *odd_rows()]
     encoded = encode(frame(spark, rows), vocabulary, frequent_words=500)
     found = encoded.select("doc_id", "ids", vocabulary.decode(F.col("ids")).alias("decoded")).collect()
-    tokens = reference(vocabulary)
+    tokens = tiktoken_encoder(vocabulary)
     wanted = [(doc_id, tokens(text), (text or "").encode()) for doc_id, text in rows]
     assert sorted(((row.doc_id, row.ids, bytes(row.decoded)) for row in found), key=str) == sorted(wanted, key=str)
 
@@ -60,7 +61,7 @@ def test_no_documents(spark):
 
 
 def test_the_query_gives_the_digests_of_tiktoken(spark, small_data, vocabulary):
-    tokens, wanted = reference(vocabulary), []
+    tokens, wanted = tiktoken_encoder(vocabulary), []
     for doc_id, text in sample_rows(small_data):
         ids = tokens(text)
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))

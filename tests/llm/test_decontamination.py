@@ -53,7 +53,8 @@ def test_leaks_are_those_of_comparing_everything(spark, error_rate, block_bytes)
 
 def test_odd_rows_and_items(spark):
     rows, item = odd_rows(), "Die Straße ist lang und führt nach Hause."
-    items = [(1, item), (1, item), (2, None), (3, ""), (4, "ba"), (5, dict(rows)[9006][-90:]), (6, dict(rows)[9004][:80])]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "ba")]
+    items += [(5, dict(rows)[9006][-90:]), (6, dict(rows)[9004][:80])]
     rows += [(1, f"x {item.upper()} y".replace(" ", "\n  ")), (2, item[:20]), (3, item[20:])]
     docs, benchmark = frame(spark, rows, partitions=1), frame(spark, items, "item_id")
     marked = mark_contaminated(docs, benchmark).collect()

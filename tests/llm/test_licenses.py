@@ -16,6 +16,7 @@ NO_ENDORSEMENT = """ * 3. Neither the name of the holder nor the names of its co
  *    endorse or promote products derived from this software without specific prior written permission."""
 MIT_PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."
 GPL = """# This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 # General Public License as published by the Free Software Foundation, either version 2 of the License, or
 # (at your option) any later version."""
@@ -28,7 +29,7 @@ CASES = {
     MIT_NOTICE + MIT_PERMISSION: ([], "unknown"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
     "// SPDX-License-Identifier: LGPL-2.1-only": (["LGPL-2.1-only"], "weak_copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    MPL: (["MPL-2.0"], "weak_copyleft"),
     "RELEASED UNDER THE MIT LICENCE!! Released under the MIT License.": (["MIT"], "permissive"),
     "Available under the Apache License 2.0 or under GPLv3+.": (["Apache-2.0", "GPL-3.0-or-later"], "copyleft"),
     "Shared under Creative Commons Attribution-NonCommercial-ShareAlike 3.0": (["CC-BY-NC-SA-3.0"], "non_commercial"),
@@ -65,6 +66,7 @@ def test_the_query_finds_the_sample_notices_in_one_native_pass(spark, medium_dat
         "under the apache license, version 2.0": "Apache-2.0",
     }
     result = queries.license_notices(spark, medium_data)
-    stated = {i: {name for words, name in notices.items() if words in text.lower()} for i, text in sample_rows(medium_data)}
+    rows = sample_rows(medium_data)
+    stated = {i: {name for words, name in notices.items() if words in text.lower()} for i, text in rows}
     assert {row.doc_id: set(row.licenses) for row in result.collect()} == stated
     assert not re.search("Exchange|Python|Arrow", plan_of(result))

@@ -38,7 +38,8 @@ def spans_by_id(spark, texts, **settings):
 
 def test_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    pieces = ["a@b.c", "_x", "@", ".", "+", "-", " ", "😀", "1", "0", "256", "10.0.0.1", "4111111111111111", "+1 (555) 0100"]
+    pieces = ["a@b.c", "_x", "@", ".", "+", "-", " ", "😀", "1", "0", "256"]
+    pieces += ["10.0.0.1", "4111111111111111", "+1 (555) 0100"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "0000000000001.2.3.4", "99999999999.1.1.1", "1.2.3.4.5.6.7.8", "4111111111111111@b.cc"]
     rows = [*enumerate(texts), *odd_rows()]
@@ -78,8 +79,8 @@ def test_checksums_confirm_and_context_words_raise_the_score(spark):
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     cases = {
-        "😀 a@b.cc﻿ or 10.0.0.1": "😀 [EMAIL]﻿ or [IP]",
-        "﻿x4111111111111111@10.0.0.1, é": "﻿[EMAIL], é",
+        "😀 a@b.cc\ufeff or 10.0.0.1": "😀 [EMAIL]\ufeff or [IP]",
+        "\ufeffx4111111111111111@10.0.0.1, é": "\ufeff[EMAIL], é",
         "nothing here": "nothing here",
         None: "",
     }

@@ -9,7 +9,7 @@ import pytest
 
 from prodrome.llm import queries
 from prodrome.llm.pseudo_likelihood import WindowNetwork, fit_masked_model, gradients, log_probabilities
-from tests.llm.corpus import frame, numeric_gradient, odd_rows, prose, sample_rows
+from tests.llm.corpus import frame, numeric_gradient, odd_rows, sample_rows
 
 
 def float64_weights():
