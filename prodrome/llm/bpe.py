@@ -64,7 +64,8 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The token ids of a non-empty word: neighbouring pieces merge, lowest rank and leftmost first."""
-        return let(F.hex(word).cast("binary"), partial(_fold_merges, rank_map=self._rank_map()))
+        digits = F.hex(word).cast("binary")
+        return let(self._rank_map(), lambda rank_map: let(digits, partial(_fold_merges, rank_map=rank_map)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of token ids. Null gives null, and an id outside the vocabulary adds nothing."""
@@ -98,7 +99,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUE
     table = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow()
 
     context = docs.sparkSession.sparkContext
-    look_up = partial(_look_up, table=context.broadcast(_by_hash(table)), ranks=context.broadcast(vocabulary.ranks))
+    look_up = partial(_look_up, table=context.broadcast(table), ranks=context.broadcast(vocabulary.ranks))
     parts = split.mapInArrow(look_up, "doc_id bigint, known array<array<int>>, rare array<string>, gaps array<int>")
 
     def fill_gaps(rare_ids: Column) -> Column:
@@ -158,11 +159,22 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return hash_bytes(data, offsets[:-1], offsets[1:])
 
 
-def _by_hash(table: pa.Table) -> pa.RecordBatch:
-    """``word, ids, hash`` in the order of the hashes, ending with a row for no word that stops every search."""
-    hashes = [*(_hashes(words) for words in table["word"].chunks), np.array([np.iinfo(np.uint64).max])]
-    table = pa.concat_tables([table, pa.table({"word": [""], "ids": [[]]}, table.schema)])
-    return table.append_column("hash", pa.chunked_array(hashes)).sort_by("hash").combine_chunks().to_batches()[0]
+class _FrequentWords:
+    """Finds words in a table of ``word, ids`` by their hashes, and confirms them by their bytes."""
+
+    def __init__(self, table: pa.Table):
+        # The empty word, which no text has, keeps the table from being empty.
+        table = pa.concat_tables([table, pa.table({"word": [""], "ids": [[]]}, table.schema)])
+        hashes = np.concatenate([_hashes(batch["word"]) for batch in table.to_batches()])
+        self._order = np.argsort(hashes)
+        self._hashes = hashes[self._order]
+        self._words, self._ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
+
+    def ids(self, words: pa.Array) -> pa.ListArray:
+        """Null for a word that isn't in the table."""
+        position = self._order.take(np.searchsorted(self._hashes, _hashes(words)), mode="clip")
+        unknown = pc.not_equal(self._words.take(position), words).to_numpy(zero_copy_only=False)
+        return self._ids.take(pa.array(position, mask=unknown))
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], table: Broadcast, ranks: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -171,12 +183,13 @@ def _look_up(batches: Iterable[pa.RecordBatch], table: Broadcast, ranks: Broadca
     A document becomes its runs of ``known`` ids, its distinct ``rare`` words, and for each of the ``gaps`` between
     two runs the number of the rare word that belongs there.
     """
+    frequent = _FrequentWords(table.value)
     for batch in batches:
         sizes = pc.list_value_length(batch["words"]).to_numpy()
         for rows in slices(sizes, _WORDS_AT_ONCE):
             words = batch["words"][rows].flatten().dictionary_encode()
             distinct, codes, offsets = words.dictionary, words.indices.to_numpy(), offsets_of(sizes[rows])
-            ids = _known_ids(distinct, table.value, ranks).take(codes)
+            ids = _with_long_words(frequent.ids(distinct), distinct, ranks).take(codes)
 
             gaps = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
             documents, gap_offsets = np.arange(len(offsets)), np.searchsorted(gaps, offsets)
@@ -193,11 +206,8 @@ def _look_up(batches: Iterable[pa.RecordBatch], table: Broadcast, ranks: Broadca
             yield pa.record_batch(columns)
 
 
-def _known_ids(words: pa.Array, table: pa.RecordBatch, ranks: Broadcast) -> pa.ListArray:
-    """The ids of frequent and of very long words; null for the words that are left to the fold."""
-    position = np.searchsorted(table["hash"].to_numpy(), _hashes(words))
-    unknown = pc.not_equal(table["word"].take(position), words).to_numpy(zero_copy_only=False)
-    ids = table["ids"].take(pa.array(position, mask=unknown))
+def _with_long_words(ids: pa.ListArray, words: pa.Array, ranks: Broadcast) -> pa.ListArray:
+    """Fill in the ids of the words that are too long for the fold."""
     long = np.flatnonzero(pc.binary_length(words).to_numpy() > _FOLDED_WORD_BYTES)
     merged = pa.array([_merge_in_heap(word.encode(), ranks.value) for word in words.take(long).to_pylist()], ids.type)
     source = np.arange(len(words))
