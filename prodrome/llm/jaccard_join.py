@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.llm.components import connected_components
-from prodrome.llm.links import BLOCK_SETS, colliding, fetch_sets, verified_links
+from prodrome.llm.links import BLOCK_SETS, Verifier, colliding, fetch_sets
 from prodrome.llm.minhash import SHINGLE_WORDS, SIMILARITY, collision_chance, shingle_sets
 from prodrome.llm.tables import ROW_TYPE, keyed_texts, lookup, one_per_group
 from prodrome.llm.words import as_lists, chunks, split_words
@@ -92,7 +92,7 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _search(docs: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
-    """The ``verified_links`` at the longest prefix that reaches the target recall."""
+    """The verified links at the longest prefix that reaches the target recall."""
     # No corpus needs shorter prefixes than one whose links all lie on the threshold.
     # Subtrees that hold a single set at that depth are pruned.
     shallowest = forest.depth_for({forest.threshold: 1})
@@ -101,14 +101,15 @@ def _search(docs: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
     tries = store(branching.hint("rebalance", "band", "key").sortWithinPartitions("band", "label"), "lsh-forest")
     sets = fetch_sets(docs, tries, partial(_sketch, forest=forest, with_shingles=True))
 
-    depth = LEVELS
+    # Every tree at every depth is one band, so a shorter prefix verifies only the pairs that it adds.
+    verifier, depths = Verifier(sets, forest.threshold, block_sets=forest.block_sets), [LEVELS]
     while True:
-        nodes = tries.withColumn("key", _prefix(F.col("label"), depth))
-        prefixes = F.transform("keys", lambda label: _prefix(label, depth))
-        links = verified_links(nodes, sets.withColumn("keys", prefixes), forest.threshold, block_sets=forest.block_sets)
+        depth, band = depths[-1], F.col("band") + forest.trees * (len(depths) - 1)
+        nodes = tries.withColumns({"band": band, "key": _prefix(F.col("label"), depth)})
+        links = verifier.links(nodes, F.concat(*map(_prefixes, depths)))
         if depth == shallowest or (needed := forest.depth_for(_estimated_links(links, depth, forest))) >= depth:
             return links
-        depth = max(needed, shallowest)
+        depths.append(max(needed, shallowest))
 
 
 def _estimated_links(links: DataFrame, depth: int, forest: Forest) -> dict[float, float]:
@@ -128,6 +129,10 @@ def _prefix(label: Column, depth: int) -> Column:
     return F.shiftright(label, 8 * (LEVELS - depth))
 
 
+def _prefixes(depth: int) -> Column:
+    return F.transform("keys", lambda label: _prefix(label, depth))
+
+
 def _sketch(docs: DataFrame, forest: Forest, with_shingles: bool = False) -> DataFrame:
     """Each document's shingle set: its fingerprint ``id``, its ``size`` and, as ``keys``, its label in each tree."""
 

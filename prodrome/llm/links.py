@@ -11,18 +11,21 @@ work in a task bounded while no pair is given up:
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import attrgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from prodrome.llm.tables import lookup
 from prodrome.llm.words import offsets_of, owners
+from prodrome.operators.joins import Lookup
 from prodrome.sources.scratch import pin, store
 
 BLOCK_SETS = 256
@@ -34,6 +37,16 @@ _BUCKET = ["band", "key"]
 _TILE = [*_BUCKET, "left_block", "right_block"]
 
 
+class _Member(NamedTuple):
+    tile: tuple[int, int, int, int]
+    id: Any
+    core: Any
+    block: int
+    copies: int
+    keys: np.ndarray
+    shingles: np.ndarray | None = None
+
+
 def colliding(postings: DataFrame) -> DataFrame:
     """The postings in buckets that hold different sets, once per set, with its ``copies`` and one ``row``."""
     member = F.xxhash64("id")
@@ -53,25 +66,39 @@ def fetch_sets(docs: DataFrame, postings: DataFrame, sketch: Callable[[DataFrame
     return store(wanted.join(sets).drop("row").dropDuplicates(["id"]), "shingle-sets")
 
 
-def verified_links(
-    postings: DataFrame, sets: DataFrame, threshold: float, count_links: bool = True, block_sets: int = BLOCK_SETS
-) -> DataFrame:
-    """Summarise the links, at Jaccard similarity ``threshold`` or more, between sets that share a bucket.
+class Verifier:
+    """Finds the links, at Jaccard similarity ``threshold`` or more, between ``sets`` that share a bucket.
 
-    ``sets.keys`` holds a set's key for every band. The result has some rows ``(id, root, links, weakest)`` for
-    each linked set. The edges from ``id`` to ``root`` connect exactly what the links connect. The sum of
-    ``links`` counts the set's partners with their copies, and ``weakest`` is the lowest similarity measured.
-    Without ``count_links`` cores are wider, and only the edges are meaningful.
+    Without ``count_links`` cores are wider, and only the edges of a result are meaningful.
     """
-    members, crowded = _bucket_members(postings, block_sets)
-    alone = {"core": F.lit(None).cast(sets.schema["id"].dataType), "block": F.lit(0), "partner_blocks": F.lit(1)}
-    placed = members.where("NOT crowded").select("id", *_BUCKET).withColumns(alone)
-    if not crowded:
-        return pin(_links_in_tiles(placed, sets, threshold))
-    crowd = pin(members.where("crowded"))
-    cores = lookup(_cores(crowd, sets, (1 + threshold) / 2 if count_links else threshold), "id")
-    placed = placed.unionByName(_cut_into_blocks(cores.join(crowd, "left"), block_sets))
-    return pin(_links_in_tiles(placed, sets, threshold).unionByName(_links_in_cores(cores.table)))
+
+    def __init__(self, sets: DataFrame, threshold: float, count_links: bool = True, block_sets: int = BLOCK_SETS):
+        self._sets, self._threshold, self._block_sets = sets, threshold, block_sets
+        self._closeness = (1 + threshold) / 2 if count_links else threshold
+        self._cores: Lookup | None = None
+        self._found: list[DataFrame] = []
+
+    def links(self, postings: DataFrame, keys: Column) -> DataFrame:
+        """Verify more buckets, and summarise all links so far in some rows ``(id, root, links, weakest)`` per set.
+
+        ``keys`` gives a set's key for every band, and a later call must number its bands after those it follows.
+        The edges from ``id`` to ``root`` connect exactly what the links connect. The sum of ``links`` counts a set's
+        partners with their copies, and ``weakest`` is the lowest similarity measured.
+        """
+        members, crowded = _bucket_members(postings, self._block_sets)
+        no_core = F.lit(None).cast(self._sets.schema["id"].dataType)
+        placed = members.where("NOT crowded").select("id", *_BUCKET)
+        placed = placed.withColumns({"core": no_core, "block": F.lit(0), "partner_blocks": F.lit(1)})
+        if crowded:
+            crowd = pin(members.where("crowded"))
+            # A core formed after the first call would count some links a second time.
+            if not self._found:
+                self._cores = lookup(_cores(crowd, self._sets, self._closeness), "id")
+                self._found.append(_links_in_cores(self._cores.table))
+            crowd = self._cores.join(crowd, "left") if self._cores else crowd.withColumn("core", no_core)
+            placed = placed.unionByName(_cut_into_blocks(crowd, self._block_sets))
+        self._found.append(pin(_links_in_tiles(placed, self._sets.withColumn("keys", keys), self._threshold)))
+        return reduce(DataFrame.unionByName, self._found)
 
 
 def _bucket_members(postings: DataFrame, block_sets: int) -> tuple[DataFrame, int]:
@@ -126,38 +153,38 @@ def _cut_into_blocks(crowd: DataFrame, block_sets: int) -> DataFrame:
 
 
 def _links_in_tiles(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    partner = F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))
-    blocks = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
-    tiles = placed.join(sets, "id").withColumn("partner", partner).withColumns(blocks)
-    id_type = sets.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, root {id_type}, links bigint, weakest double"
-    verify = partial(_verify_tiles, threshold=threshold)
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "id").mapInArrow(verify, schema)
+    """Go through the tiles twice, so that shingles are sent only to where their set has a pair to verify."""
 
+    def by_tile(members: DataFrame, work: Callable[[list[_Member]], Iterator[dict]], schema: StructType) -> DataFrame:
+        ordered = members.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
+        return ordered.mapInArrow(partial(_map_tiles, work=work, schema=to_arrow_schema(schema)), schema)
 
-class _Member(NamedTuple):
-    tile: tuple[int, int, int, int]
-    id: Any
-    core: Any
-    block: int
-    copies: int
-    keys: np.ndarray
-    shingles: np.ndarray
+    partner = F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))
+    blocks = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
+    tiles = placed.join(sets.drop("shingles"), "id").withColumn("partner", partner).withColumns(blocks)
+    paired = by_tile(tiles, _paired_members, tiles.select(*_TILE, "id", "core", "block").schema)
+    id_type = sets.schema["id"].dataType
+    summary = StructType().add("id", id_type).add("root", id_type).add("links", "long").add("weakest", "double")
+    return by_tile(paired.join(sets, "id"), partial(_verify_tile, threshold=threshold), summary)
 
 
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[_Member]:
     for batch in batches:
         tiles = zip(*(batch[name].to_pylist() for name in _TILE))
         scalars = [batch[name].to_pylist() for name in ("id", "core", "block", "copies")]
-        arrays = [(row.values.to_numpy() for row in batch[name]) for name in ("keys", "shingles")]
-        yield from map(_Member, tiles, *scalars, *arrays)
+        lists = [batch[name] for name in ("keys", "shingles") if name in batch.schema.names]
+        yield from map(_Member, tiles, *scalars, *((row.values.to_numpy() for row in column) for column in lists))
+
+
+def _map_tiles(batches: Iterable[pa.RecordBatch], work: Callable, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    results = (row for _, members in groupby(_members(batches), attrgetter("tile")) for row in work(list(members)))
+    while rows := list(islice(results, _OUTPUT_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _verify_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    tiles = groupby(_members(batches), attrgetter("tile"))
-    summaries = (row for _, members in tiles for row in _verify_tile(list(members), threshold))
-    while rows := list(islice(summaries, _OUTPUT_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows)
+def _paired_members(members: list[_Member]) -> Iterator[dict]:
+    for i in np.union1d(*_owned_pairs(members)):
+        yield dict(zip(_TILE, members[i].tile), id=members[i].id, core=members[i].core, block=members[i].block)
 
 
 def _verify_tile(members: list[_Member], threshold: float) -> Iterator[dict]:

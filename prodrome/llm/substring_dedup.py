@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.llm.components import connected_components
-from prodrome.llm.links import BLOCK_SETS, colliding, fetch_sets, verified_links
+from prodrome.llm.links import BLOCK_SETS, Verifier, colliding, fetch_sets
 from prodrome.llm.minhash import SHINGLE_WORDS, SIMILARITY, collision_chance, shingle_sets
 from prodrome.llm.tables import ROW_TYPE, keyed_texts, lookup
 from prodrome.llm.words import Words, as_lists, chunks, ngrams, ranges, split_words
@@ -94,8 +94,8 @@ def _paragraph_clusters(docs: DataFrame, units: DataFrame, repeats: Repeats) ->
     postings = store(colliding(banded), "paragraph-buckets")
     shingled, schema = partial(_shingled_paragraphs, repeats=repeats), f"{_UNIT_SCHEMA}, shingles array<bigint>"
     sets = fetch_sets(docs, postings, lambda sources: sources.mapInArrow(shingled, schema))
-    links = verified_links(postings, sets, repeats.threshold, count_links=False, block_sets=repeats.block_sets)
-    return connected_components(links.select("id", "root"))
+    verifier = Verifier(sets, repeats.threshold, count_links=False, block_sets=repeats.block_sets)
+    return connected_components(verifier.links(postings, F.col("keys")).select("id", "root"))
 
 
 def _repeated_spans(occurrences: DataFrame) -> DataFrame:
