@@ -11,7 +11,7 @@ A window is too short to stay similar when a word inside it changes, so only equ
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from prodrome.llm.links import BLOCK_SETS, Verifier, colliding, fetch_sets
 from prodrome.llm.minhash import SHINGLE_WORDS, SIMILARITY, collision_chance, shingle_sets
 from prodrome.llm.tables import ROW_TYPE, keyed_texts, lookup
 from prodrome.llm.words import Words, as_lists, chunks, ngrams, ranges, split_words
+from prodrome.operators.joins import key_classes
 from prodrome.sources.scratch import store
 
 _UNIT_SCHEMA = f"row {ROW_TYPE}, id bigint, start int, end int, size bigint, keys array<bigint>"
@@ -101,8 +102,11 @@ def _paragraph_clusters(docs: DataFrame, units: DataFrame, repeats: Repeats) ->
 def _repeated_spans(occurrences: DataFrame) -> DataFrame:
     """For each document that shares a cluster ``id`` with another, its word counts and merged ``removed`` ranges."""
     document = F.coalesce("row.doc_id", F.lit(_LAST_ID))
-    extent = occurrences.groupBy("id").agg(F.min(document).alias("keeper"), F.max(document).alias("last"))
-    shared = lookup(extent.where("keeper < last").drop("last"), "id").join(occurrences)
+    parts = (
+        ids.with_aggregates(occurrences.where(ids.holds), keeper=F.min(document), last=F.max(document))
+        for ids in key_classes(occurrences, ["id"])
+    )
+    shared = reduce(DataFrame.unionByName, parts).where("keeper < last")
     shared = shared.select("row", "start", "end", (document != F.col("keeper")).alias("goes"))
 
     start, end, goes = F.col("start"), F.col("end"), F.col("goes")
