@@ -10,6 +10,8 @@ ROW_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # Sparing the corpus a shuffle is worth a broadcast of this measured size, even above the session's limit.
 _BROADCAST_ALLOWANCE = 16 << 20
 _LEVELS_PER_DOUBLING = 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 
 
 def _doc_id() -> Column:
@@ -27,12 +29,22 @@ def row_key() -> Column:
 
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null."""
-    return docs.select(_doc_id(), text_or_empty().alias("text"))
+    return _in_small_batches(docs).select(_doc_id(), text_or_empty().alias("text"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``row``, the ``row_key``, and a ``text`` that is never null."""
-    return docs.select(row_key(), text_or_empty().alias("text"))
+    return _in_small_batches(docs).select(row_key(), text_or_empty().alias("text"))
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """Lower the session's limit on Arrow batches, unless it has been chosen.
+
+    The JVM and each Python worker hold several copies of a batch outside the heap, and texts fill the default 64 MB.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return docs
 
 
 def lookup(table: DataFrame, *keys: str) -> Lookup:
