@@ -163,7 +163,7 @@ def test_equal_vectors_read_alike_however_they_are_stored(spark):
     results = spark.createDataFrame([(vector,) for vector in stored], ["x"]).select(
         vectors.vector_size("x"),
         vectors.dot(indices, values, constant([1, 10, 100], "array<double>")),
-        forest_votes([Node(0, 1, feature_index=0, threshold=0.0), Node(0, 3, vote=1)], *vector_entries("x")),
+        forest_votes([Node(0, 1, feature_index=0, threshold=0.0), Node(0, 3, vote=1)], *vectors.vector_entries("x")),
         vectors.fingerprint("x"),
     )
     first, second, third, other = results.collect()
