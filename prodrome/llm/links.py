@@ -86,17 +86,15 @@ class Verifier:
         partners with their copies, and ``weakest`` is the lowest similarity measured.
         """
         members, crowded = _bucket_members(postings, self._block_sets)
+        # A core formed after the first call would count some links a second time.
+        if crowded and not self._found:
+            self._cores = lookup(_cores(members.where("crowded"), self._sets, self._closeness), "id")
+            self._found.append(_links_in_cores(self._cores.table))
         no_core = F.lit(None).cast(self._sets.schema["id"].dataType)
-        placed = members.where("NOT crowded").select("id", *_BUCKET)
-        placed = placed.withColumns({"core": no_core, "block": F.lit(0), "partner_blocks": F.lit(1)})
+        members = self._cores.join(members, "left") if self._cores else members.withColumn("core", no_core)
+        placed = members.where("NOT crowded").selectExpr("id", *_BUCKET, "core", "0 AS block", "1 AS partner_blocks")
         if crowded:
-            crowd = pin(members.where("crowded"))
-            # A core formed after the first call would count some links a second time.
-            if not self._found:
-                self._cores = lookup(_cores(crowd, self._sets, self._closeness), "id")
-                self._found.append(_links_in_cores(self._cores.table))
-            crowd = self._cores.join(crowd, "left") if self._cores else crowd.withColumn("core", no_core)
-            placed = placed.unionByName(_cut_into_blocks(crowd, self._block_sets))
+            placed = placed.unionByName(_cut_into_blocks(members.where("crowded"), self._block_sets))
         self._found.append(pin(_links_in_tiles(placed, self._sets.withColumn("keys", keys), self._threshold)))
         return reduce(DataFrame.unionByName, self._found)
 

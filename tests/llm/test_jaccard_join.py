@@ -46,11 +46,12 @@ def test_classes_and_links_are_those_of_all_pairs(spark):
     assert {(3, 1, 4, 3, False), (4, 4, 1, 0, True), (21, 10, 12, 1, False)} <= set(found)
 
 
-def test_crowded_buckets_lose_and_repeat_no_link(spark):
+@pytest.mark.parametrize("block_sets", [8, 70], ids=["many tiles", "some buckets not crowded"])
+def test_crowded_buckets_lose_and_repeat_no_link(spark, block_sets):
     draw, base = random.Random(1), prose("crowd", 200)
     texts = [changed(base, set(draw.sample(range(200), draw.randint(0, 4))), f"v{i % 110}-") for i in range(150)]
     rows = list(enumerate(texts + texts[:20] + [prose(i, 50) for i in range(30)]))
-    found = similar_documents(frame(spark, rows), Forest(block_sets=8, trees=48))
+    found = similar_documents(frame(spark, rows), Forest(block_sets=block_sets, trees=48))
     assert Counter(map(tuple, found.collect())) == Counter(expected(rows))
 
 
