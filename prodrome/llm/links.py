@@ -28,10 +28,11 @@ from prodrome.llm.words import offsets_of, owners
 from prodrome.operators.joins import Lookup
 from prodrome.sources.scratch import pin, store
 
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
 # A longer set counts as several, so that a block is bounded in shingles too.
-_SHINGLES_PER_SET = 1024
-_MATRIX_COLUMNS = 4096
+_SHINGLES_PER_SET = 256
+_MATRIX_COLUMNS = 2048
+_BANDS_AT_ONCE = 16
 _OUTPUT_ROWS = 10_000
 _BUCKET = ["band", "key"]
 _TILE = [*_BUCKET, "left_block", "right_block"]
@@ -211,7 +212,10 @@ def _owned_pairs(members: list[_Member]) -> tuple[np.ndarray, np.ndarray]:
     first_of_core = {}
     cores = np.array([i if m.core is None else first_of_core.setdefault(m.core, i) for i, m in enumerate(members)])
     earlier = np.stack([member.keys[:band] for member in members])
-    owned = (cores[left, None] != cores[right]) & (earlier[left, None] != earlier[right]).all(axis=2)
+    owned = cores[left, None] != cores[right]
+    for first in range(0, band, _BANDS_AT_ONCE):
+        keys = earlier[:, first : first + _BANDS_AT_ONCE]
+        owned &= (keys[left, None] != keys[right]).all(axis=2)
     one, other = np.nonzero(owned & (left[:, None] < right) if left_block == right_block else owned)
     return left[one], right[other]
 
