@@ -65,7 +65,7 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The token ids of a non-empty word: neighbouring pieces merge, lowest rank and leftmost first."""
         digits = F.hex(word).cast("binary")
-        return let(self._rank_map(), lambda rank_map: let(digits, partial(_fold_merges, rank_map=rank_map)))
+        return _with_table(self._rank_map(), lambda rank_map: let(digits, partial(_fold_merges, rank_map=rank_map)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of token ids. Null gives null, and an id outside the vocabulary adds nothing."""
@@ -151,7 +151,13 @@ def _fold_merges(digits: Column, rank_map: Column) -> Column:
 def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     """Join binary pieces by number. The casts only relabel bytes, and joining strings takes linear time."""
     table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
+    joined = _with_table(table, lambda bound: F.array_join(F.transform(ids, lambda number: F.get(bound, number)), ""))
+    return joined.cast("binary")
+
+
+def _with_table(literal: Column, body: Callable[[Column], Column]) -> Column:
+    """``let`` for a large literal, kept out of the plan descriptions that Spark retains: they show 25 arguments."""
+    return let(F.lit(None), lambda nothing: let(F.coalesce(*[nothing] * 25, literal), body))
 
 
 def _hashes(words: pa.Array) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from prodrome.llm import queries
 from prodrome.llm.bpe import Vocabulary, encode
-from tests.llm.corpus import frame, odd_rows, sample_rows
+from tests.llm.corpus import frame, odd_rows, plan_of, sample_rows
 
 AWKWARD = [
     "I'm sure they'll say it's Bob'S 'd''re",
@@ -66,4 +66,6 @@ def test_the_query_gives_the_digests_of_tiktoken(spark, small_data, vocabulary):
         ids = tokens(text)
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
         wanted.append((doc_id, len(ids), *digests))
-    assert sorted(map(tuple, queries.token_round_trip(spark, small_data).collect())) == sorted(wanted)
+    result = queries.token_round_trip(spark, small_data)
+    assert sorted(map(tuple, result.collect())) == sorted(wanted)
+    assert len(plan_of(result)) < 50_000
