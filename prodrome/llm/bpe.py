@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.constants import constant
 from prodrome.llm.columns import let
 from prodrome.llm.tables import most_frequent, texts
+from prodrome.llm.unicode_classes import with_unicode_16
 from prodrome.llm.words import as_lists, hash_bytes, offsets_of, raw_bytes, slices
 from prodrome.sources.scratch import pin
 
@@ -43,7 +44,7 @@ _WORDS_AT_ONCE = 1 << 19
 class Vocabulary:
     """Byte strings by rank, which is also their token id, and the pattern that splits a text into words.
 
-    The pattern's character classes follow the Unicode version of the JVM.
+    The pattern's letters and numbers are those of Unicode 16, as in tiktoken.
     """
 
     ranks: dict[bytes, int]
@@ -60,7 +61,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def split(self, text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"(?U){self.pattern}"), 0)
+        return F.regexp_extract_all(text, F.lit(f"(?U){with_unicode_16(self.pattern)}"), 0)
 
     def encode_word(self, word: Column) -> Column:
         """The token ids of a non-empty word: neighbouring pieces merge, lowest rank and leftmost first."""

@@ -18,6 +18,7 @@ AWKWARD = [
     "no-break\xa0space, em\u2003space\u2028 \x85next \x1c\x1f separators \ufeffmark",
     "日本語のテキスト、한국어, русский, عربى, हिन्दी ½ ² Ⅷ ٣",
     "👨\u200d👩\u200d👧 🏳️\u200d🌈 e\u0301 <|endoftext|>",
+    "letters newer than Java 17: \U00031350's \u0870't, and a digit: \U00016ac0're",
     "aaaaaaa " + "a" * 511 + " " + "a" * 513 + " " + "ab" * 20_000,
     "#" * 3000 + " " * 3000 + "1234567890" * 300,
 ]
@@ -45,6 +46,14 @@ def test_tokens_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert sorted(((row.doc_id, row.ids, bytes(row.decoded)) for row in found), key=str) == sorted(wanted, key=str)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_classed_as_in_tiktoken(spark, pattern):
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = Vocabulary({bytes([byte]): byte for byte in range(256)}, pattern)
+    ((matched,),) = frame(spark, [(1, text)]).select(F.array_join(single_bytes.split(F.col("text")), "")).collect()
+    assert not set(matched) ^ set(bytes(tiktoken_encoder(single_bytes)(text)).decode())
+
+
 def test_ties_merge_leftmost_and_a_whole_word_needs_no_merges(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"bc": 257, b"ab": 258, b"xyz": 259}
     encoded = encode(frame(spark, list(enumerate(["aaa", "abc", "xyz", "xyzz"]))), Vocabulary(ranks), frequent_words=0)
