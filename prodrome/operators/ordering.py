@@ -9,13 +9,14 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from prodrome.functions.constants import constant
 from prodrome.sources.scratch import pin, pin_and_measure
 
 SLICE = "_slice"
+_INNER_SLICE = "_inner_slice"
 ROWS_PER_SLICE = 1_000_000
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -30,30 +31,41 @@ def in_range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Column | str, amounts: Sequence[str]
+    rows: DataFrame, groups: Sequence[str], order: Column | str, amounts: Sequence[str], many_slices: bool = False
 ) -> DataFrame:
     """Add ``running_<amount>``, this row included, and the group's ``total_<amount>``.
 
     ``rows`` needs a ``SLICE`` column that never decreases along ``order`` within a group, and
-    ``order`` must be unique within a slice.
+    ``order`` must be unique within a slice. Set ``many_slices`` if a group can have about as many slices
+    as rows; their totals are then accumulated in slices too.
     """
     slice_keys = [*groups, SLICE]
-    group = Window.partitionBy(*groups)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    slices_so_far = group.orderBy(SLICE).rowsBetween(*so_far)
-    rows_so_far = Window.partitionBy(*slice_keys).orderBy(order).rowsBetween(*so_far)
-
     per_slice = rows.groupBy(slice_keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    carried = per_slice.select(
+    if many_slices:
+        ranged = in_range_slices(per_slice.withColumnRenamed(SLICE, _INNER_SLICE), *groups, _INNER_SLICE)
+        accumulated = with_running_totals(ranged, groups, _INNER_SLICE, amounts).withColumnRenamed(_INNER_SLICE, SLICE)
+    else:
+        group = Window.partitionBy(*groups)
+        accumulated = per_slice.select(
+            "*",
+            *(F.sum(name).over(_so_far(groups, SLICE)).alias(f"running_{name}") for name in amounts),
+            *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+        )
+    carried = accumulated.select(
         *slice_keys,
-        *((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+        *((F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in amounts),
+        *(f"total_{name}" for name in amounts),
     )
-    running = {f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(rows_so_far) for name in amounts}
+    in_slice = _so_far(slice_keys, order)
+    running = {f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(in_slice) for name in amounts}
     helpers = [SLICE, *(f"_before_{name}" for name in amounts)]
     return rows.join(carried, slice_keys).withColumns(running).drop(*helpers)
 
 
+def _so_far(keys: Sequence[str], order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def number_distinct(rows: DataFrame, name: str, rows_per_slice: int = ROWS_PER_SLICE) -> tuple[DataFrame, int]:
     """Number the distinct rows from 0 in ascending order, and say how many there are."""
     order = rows.columns

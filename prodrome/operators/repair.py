@@ -22,10 +22,11 @@ LINES_PER_BLOCK = 16_384
 
 def count_lines(lines: DataFrame, counted: Column, name: str) -> DataFrame:
     """Add column ``name``: how many lines of the file, up to and including this one, are ``counted``."""
-    if "block" not in lines.columns:
+    # Where line numbers have wide gaps, every line is a block of its own.
+    if by_number := "block" not in lines.columns:
         lines = lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}"))
     marked = lines.withColumns({"counted": counted.cast("int"), SLICE: F.col("block")})
-    totals = with_running_totals(marked, ["file_path"], "line_no", ["counted"])
+    totals = with_running_totals(marked, ["file_path"], "line_no", ["counted"], many_slices=by_number)
     return totals.select(*lines.columns, F.col("running_counted").alias(name))
 
 

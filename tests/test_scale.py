@@ -1,5 +1,7 @@
 """Properties that small results don't show: what is read, what is broadcast, and where hot keys go."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def plan_nodes(rows, pattern):
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return [node for node in nodes if re.match(pattern, node.simpleString(25))]
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """A third of the rows are copies of one row, and another sixth share a key that no lookup has."""
@@ -93,6 +102,16 @@ def test_one_huge_file_is_numbered_by_many_tasks(spark):
         assert largest_task_share(numbered) < 1 / 3
 
 
+def test_a_file_with_wide_gaps_in_its_line_numbers_is_in_no_single_window(spark):
+    gap = 3 * LINES_PER_BLOCK
+    lines = spark.range(1, 20_001).selectExpr("'sparse.csv' AS file_path", f"id * {gap} AS line_no")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = count_lines(lines, F.lit(True), "position").where(f"position = line_no div {gap}")
+        assert len(numbered.collect()) == 20_000
+    by_file = plan_nodes(numbered, r"Exchange hashpartitioning\(file_path#\d+, \d")
+    assert by_file and all(node.metrics().apply("shuffleRecordsWritten").value() <= 8 for node in by_file)
+
+
 def test_a_dictionary_too_large_for_one_task_is_numbered_in_order(spark):
     names = spark.range(3000).selectExpr("string(id % 1000) AS name")
     numbered, size = number_distinct(names, "index", rows_per_slice=150)
