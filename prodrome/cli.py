@@ -27,6 +27,7 @@ from prodrome.session import with_recommended_settings
 from prodrome.settings import DAY_MS, DEFAULT_GAP_MS, DEFAULT_SEED, DEFAULT_THRESHOLD, HEART_FAILURE, Target
 from prodrome.sources.exports import CandidateList, ExportFormat, read_exports
 from prodrome.sources.layouts import export_names
+from prodrome.streaming.onsets import DEFAULT_SALTS
 
 logger = logging.getLogger("prodrome")
 
@@ -155,7 +156,7 @@ def stream_events(spark: SparkSession, args: Namespace) -> Shown:
 
 def stream_onsets(spark: SparkSession, args: Namespace) -> Shown:
     """Keep a register of onsets current."""
-    streaming.maintain_onsets(_landing(spark, args), args.output_dir, args.target_code, args.outpatient)
+    streaming.maintain_onsets(_landing(spark, args), args.output_dir, args.target_code, args.outpatient, args.salts)
     return {}
 
 
@@ -222,6 +223,7 @@ _ARGUMENTS = {
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "predict 1 above this probability"},
     "--received-before": {"type": _instant, "help": "leave later deliveries for another run; ISO time, UTC by default"},
     "--poll-interval": {"help": "keep running and look for files this often, such as '10 minutes'"},
+    "--salts": {"type": int, "default": DEFAULT_SALTS, "help": "ways to split the visits of one encounter id"},
     "--output": {"help": "write the whole result to this new Parquet table"},
 }
 
@@ -241,7 +243,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], Shown], str] = {
     score: f"data_dir model_path output_dir --format --rule --threshold {_COHORT}",
     refresh: f"data_dir output_dir --received-before {_COHORT}",
     stream_events: "data_dir output_dir --format --poll-interval",
-    stream_onsets: "data_dir output_dir --format --poll-interval --outpatient --target-code",
+    stream_onsets: "data_dir output_dir --format --poll-interval --outpatient --target-code --salts",
     stream_lab_means: "data_dir output_dir --format --poll-interval",
     stream_heart_codes: "data_dir output_dir --format --poll-interval --outpatient",
     stream_risks: f"data_dir model_path output_dir --format --poll-interval --threshold {_COHORT}",

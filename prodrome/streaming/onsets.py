@@ -9,33 +9,37 @@ from prodrome.sources.keyed_table import KeyedTable
 from prodrome.sources.layouts import CODES, visit_exports
 from prodrome.streaming.landing import Landing, upserting
 
-# The visits of one encounter id are spread over this many keys of the join state. A running
-# register depends on the value.
-_SALTS = 8
+DEFAULT_SALTS = 8
 # A stream deduplicates only after its shuffle, so the codes of one id are first thinned out in this many parts.
 _CODE_PARTS = 1024
 
 
 def maintain_onsets(
-    landing: Landing, output_dir: str, code: str = HEART_FAILURE, outpatient: bool = True
+    landing: Landing, output_dir: str, code: str = HEART_FAILURE, outpatient: bool = True, salts: int = DEFAULT_SALTS
 ) -> KeyedTable:
     """Upsert new and earlier onsets into the table ``onsets``.
 
     A visit and its code may arrive in either order and any time apart, so both wait in the state of
     a stream-stream join for good. Of the codes, that state holds only each encounter id's first row
     with the target code, so the join never has more pairs than there are visits.
+
+    The visits of one encounter id are spread over ``salts`` keys of that state, and each id with the target code is
+    held as many times. Raise it where very many visits share a placeholder id. It changes no result, but a register
+    can only be resumed with the value that it was started with.
     """
-    folder = landing.output(output_dir, settings=("onsets", code, outpatient, _SALTS))
+    if salts < 1:
+        raise ValueError("salts must be at least 1.")
+    folder = landing.output(output_dir, settings=("onsets", code, outpatient, salts))
     table = folder.keyed_table("onsets", "patient_id string, onset_time timestamp", ["patient_id"])
     exports = landing.arriving([*visit_exports(outpatient), CODES])
 
-    salt = F.pmod(F.hash("patient_id", "event_time"), F.lit(_SALTS))
+    salt = F.pmod(F.hash("patient_id", "event_time"), F.lit(salts))
     visits = loading.visits(exports).drop("setting").withColumn("salt", salt)
     target_codes = loading.codes(exports[CODES]).where(F.col("icd9_code") == code)
     thinned = target_codes.select("encounter_id", (F.spark_partition_id() % _CODE_PARTS).alias("part")).distinct()
     coded_ids = thinned.select("encounter_id").distinct()
     target_visits = visits.join(
-        coded_ids.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))), ["encounter_id", "salt"]
+        coded_ids.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["encounter_id", "salt"]
     )
 
     def first_visits(pairs: DataFrame) -> DataFrame:
