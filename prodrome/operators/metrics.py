@@ -7,12 +7,13 @@ zero is null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.operators.joins import lookup_join
 from prodrome.operators.ordering import in_range_slices, with_running_totals
 from prodrome.settings import DEFAULT_THRESHOLD
+from prodrome.sources.scratch import pin
 
 # The cells of a confusion matrix, by label and prediction.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -159,26 +160,37 @@ def roc_curve(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
     return _with_both_labels(_ranked(tallies, groups)).select(*groups, F.inline(F.array_compact(points)))
 
 
-def condensed_roc_curve(tallies: DataFrame, groups: Sequence[str], max_points: int = 200) -> DataFrame:
+def _binned(scores: DataFrame, groups: Sequence[str], cuts: int) -> DataFrame:
+    """Replace scores by the number of their bin. Groups without positives are left out.
+
+    The edges are ``cuts`` sketched quantiles of a group's positives. Each edge is a bin of its own, between the
+    open stretches below and above it.
+    """
+    scores = pin(scores.select(*groups, "label", "score"))
+    quantiles = F.percentile_approx("score", [cut / (cuts + 1) for cut in range(1, cuts + 1)])
+    edges = scores.where("label = 1").groupBy(*groups).agg(quantiles.alias("edges"))
+    placed, below = lookup_join(scores, edges, groups).withColumn("below", F.lit(0)), F.col("below")
+    # A binary search, unrolled so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range(cuts.bit_length()))):
+        is_passed = F.get("edges", below + step - 1) < F.col("score")
+        placed = placed.withColumn("below", F.when(is_passed, below + step).otherwise(below))
+    return placed.withColumn("score", 2 * below + F.get("edges", below).eqNullSafe(F.col("score")).cast("int"))
+
+
+def condensed_roc_curve(scores: DataFrame, groups: Sequence[str], max_points: int = 200) -> DataFrame:
     """Each group's curve as lists ``fpr`` and ``tpr`` of at most ``max_points`` of its exact points.
 
-    ``fpr + tpr`` rises from 0 to 2 along the curve. That length is cut into equal stretches, and the
-    first and last point of each is kept. Jumps from tied scores thus stay exact, and ``auroc``, the
-    area under the kept points, is off by at most a quarter of a stretch: 0.005 for 200 points.
+    Scores are counted in bins instead of being sorted. Jumps from tied scores stay exact, and no other step raises
+    ``tpr`` by much more than ``2 / max_points``. So ``auroc``, the area under the points, is off by at most half
+    of that: about 0.005 for 200 points. Which points are kept can depend on the order of the rows.
     """
-    stretches = max_points // 2 - 1
-    point = F.struct("fpr", "tpr")
-    stretch_ends = (
-        _with_both_labels(_ranked(tallies, groups))
-        .groupBy(*groups, F.expr(f"ceil((fpr + tpr) / 2 * {stretches})"))
-        .agg(
-            F.sum("positives").alias("positives"),
-            F.sum("negatives").alias("negatives"),
-            F.array(F.min(point), F.max(point)).alias("ends"),
-        )
-    )
-    kept = F.array_distinct(F.sort_array(F.flatten(F.collect_list("ends"))))
-    curves = stretch_ends.groupBy(*groups).agg(
+    group = Window.partitionBy(*groups)
+    frames = {"total": group, "running": group.orderBy(F.desc("score"))}
+    sums = {f"{kind}_{name}": F.sum(name).over(frames[kind]) for kind in frames for name in ("positives", "negatives")}
+    bins = score_tallies(_binned(scores, groups, cuts=max_points // 2 - 1), groups)
+    points = _with_both_labels(bins.withColumns(sums))
+    kept = F.sort_array(F.collect_list(F.struct("fpr", "tpr")))
+    curves = points.groupBy(*groups).agg(
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
         F.array_prepend(kept["fpr"], 0.0).alias("fpr"),

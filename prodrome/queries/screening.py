@@ -56,7 +56,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's ROC curve in few enough points to plot."""
-    return metrics.condensed_roc_curve(_tallies(spark, data_dir), _TOOL)
+    return metrics.condensed_roc_curve(_pairs(spark, data_dir), _TOOL)
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:

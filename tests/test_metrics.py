@@ -88,7 +88,15 @@ def check_condensed(curves, exact_points, exact_areas):
 def test_condensed_curves_keep_exact_points_and_the_area(scores):
     tallies = metrics.score_tallies(scores, ["tool"])
     exact = (rows_of(measure(tallies, ["tool"])) for measure in (metrics.roc_curve, metrics.area_under_roc))
-    check_condensed(metrics.condensed_roc_curve(tallies, ["tool"]).collect(), *exact)
+    check_condensed(metrics.condensed_roc_curve(scores, ["tool"]).collect(), *exact)
+
+
+def test_condensed_area_holds_when_all_negatives_hide_between_two_edges(spark):
+    scores = spark.range(20_000).selectExpr(
+        "'hiding' AS tool", "int(id < 10000) AS label", "if(label = 1, id / 1e4, 0.50025D + id / 1e12) AS score"
+    )
+    (curve,) = metrics.condensed_roc_curve(scores, ["tool"]).collect()
+    assert len(curve.fpr) == 200 and curve.auroc == pytest.approx(0.4997, abs=0.0052)
 
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
