@@ -60,6 +60,18 @@ def test_ties_merge_leftmost_and_a_whole_word_needs_no_merges(spark):
     assert dict(encoded.collect()) == {0: [256, 97], 1: [97, 257], 2: [259], 3: [120, 121, 122, 122]}
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_ranks_in_any_order_merge_as_in_tiktoken(spark, ansi):
+    draw = random.Random(1)
+    made_up = dict.fromkeys(bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(120))
+    vocabulary = Vocabulary({token: rank for rank, token in enumerate([*made_up, *(bytes([b]) for b in range(256))])})
+    words = ["".join(draw.choices("abc", k=draw.randint(1, 30))) for _ in range(500)] + [t.decode() for t in made_up]
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    found = frame(session, list(enumerate(words))).select("text", vocabulary.encode_word(F.col("text")).alias("ids"))
+    assert dict(found.collect()) == dict(zip(words, map(tiktoken_encoder(vocabulary), words)))
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})
