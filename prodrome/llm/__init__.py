@@ -10,7 +10,7 @@
 ``licenses``           recognises licence notices
 ``url_filter``         judges URLs by host and path rules
 ``bpe``                encodes and decodes texts with a byte-level BPE vocabulary
-``queries``            each of these with its default settings, over a data folder
+``queries``            each of these with its default settings, over a data folder; ``python -m prodrome.llm`` runs one
 
 Documents are a DataFrame with an integer ``doc_id`` and a ``text``. For every operator, a null text is
 an empty one, texts are processed whole however long they are, and an empty table gives an empty result.
