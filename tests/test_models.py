@@ -208,3 +208,14 @@ def test_thousands_of_cases_make_very_good_models(spark, large_data):
     assert min(row.auroc for row in result(jobs.heart_failure_study) + result(jobs.candidate_list_study)) > 0.7
     risks = [(row.probability, row.later_label) for row in result(models.prospective_backtest)]
     assert pairwise_auroc(*zip(*risks)) > 0.7
+
+
+def test_thousands_of_cases_sharpen_the_comparisons(spark, large_data):
+    basic, sources = models.basic_classifier_comparison, models.single_source_comparison
+    result = run_side_by_side(spark, [basic, sources, models.prediction_window_comparison], large_data)
+    error_rates = {row.model: row.error_rate for row in result(basic)}
+    assert error_rates["forest_3"] < 0.3 and error_rates["forest_9"] < 0.3
+    assert min(row.auroc for row in result(sources) if row.feature_set != "vital") > 0.6
+    short, long = sorted(result(models.prediction_window_comparison))
+    assert short.cases >= 2000 and short.auroc > 0.78
+    assert long.auroc > (0.78 if long.cases >= 2000 else 0.62)
