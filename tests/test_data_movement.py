@@ -1,9 +1,12 @@
 """What the jobs shuffle, write and repeat on the way to their results."""
 
+import re
+
+from prodrome.operators import features, loading
 from prodrome.plans.ingest import run_ingest
 from prodrome.sources.exports import ExportFormat
 from tests import made_up
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def test_exports_are_screened_without_being_sorted_into_folders(spark, tmp_path):
@@ -14,3 +17,29 @@ def test_exports_are_screened_without_being_sorted_into_folders(spark, tmp_path)
     assert not list(output.glob("screened/*/accepted=*"))
     assert_same_rows(ingested.tables["lab"].select("patient_id"), [("P1",)])
     assert_same_rows(ingested.quarantine.select("patient_id", "reason"), [("P2", "invalid_date")])
+
+
+def shuffle_keys(rows):
+    """The column names of every shuffle that involves the patient."""
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*)", plan_of(rows))]
+    return [keys for keys in shuffles if "patient_id" in keys]
+
+
+def lab_events(spark, count, patient):
+    """Made-up results of two tests."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        f"string({patient}) AS patient_id",
+        "timestamp_seconds(id) AS event_time",
+        "'lab' AS event_source",
+        "string(id % 2) AS feature",
+        "double(id) AS event_value",
+        "1L AS copies",
+        "string(NULL) AS icd9_code",
+    )
+
+
+def test_features_and_later_steps_share_one_shuffle_also_when_onsets_are_broadcast(spark):
+    values = features.history_features(loading.EventLog.of(lab_events(spark, 8, "id div 4")))
+    totals = values.groupBy("patient_id").sum("feature_value")
+    assert shuffle_keys(totals) == [["patient_id"]]
+    assert_same_rows(totals, [("0", 3.0), ("1", 11.0)])
