@@ -60,11 +60,13 @@ class StoredEnsemble:
         """Per patient, the bags' mean ``margin`` and ``probability``, their ``votes``, and the ``label``.
 
         A patient has a row only for each bag that weighs one of their features. The other bags give just their
-        intercepts, so their part is that of all intercepts less that of the bags met.
+        intercepts, so their part is that of all intercepts less that of the bags met. A patient's features are brought
+        together first, so that the terms of a broadcast model, one per feature and bag, are never shuffled.
         """
         entries = F.collect_list(F.struct("bag_id", "intercept", "weight")).alias("bags")
         weights = self._weights.join(self._intercepts, "bag_id").groupBy(FEATURE_NAME).agg(entries)
-        terms = join_by_name(features, weights).where(F.lit(self.bags > 0)).select("*", F.inline_outer("bags"))
+        weighted = join_by_name(features.repartition("patient_id"), weights)
+        terms = weighted.where(F.lit(self.bags > 0)).select("*", F.inline_outer("bags"))
         label = history_label() if labelled else F.lit(None).cast("int").alias("label")
         met = terms.groupBy("patient_id", "bag_id", "intercept").agg(_margin(F.col("intercept")), label)
 

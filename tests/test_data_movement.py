@@ -2,9 +2,13 @@
 
 import re
 
+import pytest
+
 from prodrome.operators import features, loading
+from prodrome.operators.scoring import StoredEnsemble
 from prodrome.plans.ingest import run_ingest
 from prodrome.sources.exports import ExportFormat
+from prodrome.sources.scratch import pin
 from tests import made_up
 from tests.support import assert_same_rows, plan_of
 
@@ -43,3 +47,22 @@ def test_features_and_later_steps_share_one_shuffle_also_when_onsets_are_broadca
     totals = values.groupBy("patient_id").sum("feature_value")
     assert shuffle_keys(totals) == [["patient_id"]]
     assert_same_rows(totals, [("0", 3.0), ("1", 11.0)])
+
+
+@pytest.fixture(scope="module")
+def ensemble(spark):
+    columns = "id AS bag_id", "'diagnosis' AS event_source", "'0' AS feature", "id - 0.5D AS weight"
+    return StoredEnsemble(spark.range(3, numPartitions=1).selectExpr(*columns))
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """One made-up patient, with a feature in each of two partitions."""
+    columns = "'P1' AS patient_id", "'diagnosis' AS event_source", "string(id) AS feature", "2D AS feature_value"
+    return pin(spark.range(2, numPartitions=2).selectExpr(*columns, "true AS is_case"))
+
+
+def test_all_rules_shuffle_no_row_per_bag(ensemble, scattered):
+    scored = ensemble.by_all_rules(scattered)
+    assert shuffle_keys(scored) == [["patient_id"]]
+    assert_same_rows(scored, [("P1", 1, 1, 1, 1)])
