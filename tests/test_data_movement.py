@@ -66,3 +66,9 @@ def test_all_rules_shuffle_no_row_per_bag(ensemble, scattered):
     scored = ensemble.by_all_rules(scattered)
     assert shuffle_keys(scored) == [["patient_id"]]
     assert_same_rows(scored, [("P1", 1, 1, 1, 1)])
+
+
+def test_rule_agreement_shuffles_no_row_per_bag(ensemble, scattered):
+    agreement = ensemble.rule_agreement(scattered)
+    assert shuffle_keys(agreement) == [["patient_id"]]
+    assert_same_rows(agreement, [(1, 1, 1, 1, 1)])
