@@ -1,5 +1,6 @@
 """What the jobs shuffle, write and repeat on the way to their results."""
 
+import math
 import re
 
 import pytest
@@ -72,3 +73,9 @@ def test_rule_agreement_shuffles_no_row_per_bag(ensemble, scattered):
     agreement = ensemble.rule_agreement(scattered)
     assert shuffle_keys(agreement) == [["patient_id"]]
     assert_same_rows(agreement, [(1, 1, 1, 1, 1)])
+
+
+def test_mean_probability_shuffles_no_row_per_bag(ensemble, scattered):
+    scored = ensemble.by_mean_probability(scattered)
+    assert shuffle_keys(scored) == [["patient_id"]]
+    assert_same_rows(scored, [("P1", sum(1 / (1 + math.exp(-margin)) for margin in (-1, 1, 3)) / 3, 1)])
