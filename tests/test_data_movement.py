@@ -79,3 +79,9 @@ def test_mean_probability_shuffles_no_row_per_bag(ensemble, scattered):
     scored = ensemble.by_mean_probability(scattered)
     assert shuffle_keys(scored) == [["patient_id"]]
     assert_same_rows(scored, [("P1", sum(1 / (1 + math.exp(-margin)) for margin in (-1, 1, 3)) / 3, 1)])
+
+
+def test_majority_vote_shuffles_no_row_per_bag(ensemble, scattered):
+    scored = ensemble.by_majority_vote(scattered)
+    assert shuffle_keys(scored) == [["patient_id"]]
+    assert_same_rows(scored, [("P1", 2, 3, 1)])
