@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.functions.constants import constant_rows
-from prodrome.operators import cohort, features, loading
+from prodrome.operators import features, loading
 from prodrome.operators.features import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_SCHEMA
-from prodrome.operators.joins import Lookup, lookup_join
+from prodrome.operators.joins import KeyClass, Lookup, lookup_join
 from prodrome.settings import DAY_MS, DEFAULT_TARGET, Target
 from prodrome.sources.exports import ExportFormat, read_exports
 from prodrome.sources.files import Location
@@ -60,7 +60,8 @@ def run_refresh(
 
     if versions:
         affected = Lookup(_affected_patients(exports, _delivered_on(exports, changed)), ["patient_id"])
-        known = affected.join(table.read(near=affected.table), "left_semi")
+        # A patient has one stored row per feature, so none is hot.
+        known = KeyClass(affected.keys, F.lit(True)).join(table.read(near=affected.table), affected, "left_semi")
         differences = features.compare(known, _features_of(affected, exports, target))
         changes = differences.where("old_value IS DISTINCT FROM new_value").selectExpr(
             *FEATURE_KEY, "new_value AS feature_value", f"presence = 'removed' AS {DELETED}"
@@ -108,14 +109,11 @@ def _affected_patients(exports: loading.Exports, new: loading.Exports) -> DataFr
 
 
 def _features_of(patients: Lookup, exports: loading.Exports, target: Target) -> DataFrame:
-    """The features of some patients. Visits are narrowed first, and only their codes are tallied."""
-    visits = patients.join(loading.visits(exports), "left_semi")
-    visit_ids = visits.select("encounter_id").distinct()
-    codes = lookup_join(loading.codes(exports[CODES]), visit_ids, ["encounter_id"], "left_semi")
-    diagnoses = loading.tallied_diagnoses(visits, codes)
-    events = loading.reusable_events({loading.DIAGNOSIS: diagnoses, **loading.patient_tables(exports)})
-    onsets = patients.table.join(cohort.onsets(events, target.code), "patient_id", "left")
+    """The features of some patients. If they are few, visits are narrowed first, and only their codes are tallied."""
     if patients.is_small:
-        # A semi join moves down to the scans, and spares converting the rows of everyone else.
-        events = patients.join(events, "left_semi")
-    return features.aggregate(cohort.cut(lookup_join(events, onsets, ["patient_id"]), target.gap_ms))
+        exports = {name: rows if name == CODES else patients.join(rows, "left_semi") for name, rows in exports.items()}
+        visit_ids = loading.visits(exports).select("encounter_id").distinct()
+        codes = loading.essentials(exports[CODES]).where("accepted")
+        exports[CODES] = lookup_join(codes, visit_ids, ["encounter_id"], "left_semi")
+        return features.history_features(loading.EventLog.of_exports(exports), target)
+    return features.history_features(loading.EventLog.of_exports(exports), target, among=patients)

@@ -6,12 +6,13 @@ import re
 import pytest
 
 from prodrome.operators import features, loading
+from prodrome.operators.joins import Lookup
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.plans.ingest import run_ingest
 from prodrome.sources.exports import ExportFormat
 from prodrome.sources.scratch import pin
 from tests import made_up
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, without_broadcasts
 
 
 def test_exports_are_screened_without_being_sorted_into_folders(spark, tmp_path):
@@ -85,3 +86,15 @@ def test_majority_vote_shuffles_no_row_per_bag(ensemble, scattered):
     scored = ensemble.by_majority_vote(scattered)
     assert shuffle_keys(scored) == [["patient_id"]]
     assert_same_rows(scored, [("P1", 2, 3, 1)])
+
+
+def test_many_patients_are_chosen_aggregated_and_compared_on_one_partitioning(spark):
+    log = loading.EventLog.of(lab_events(spark, 8, "id div 4"))
+    columns = "'1' AS patient_id", "'lab' AS event_source", "string(id) AS feature", "9D AS feature_value"
+    stored = pin(spark.range(1, 3, numPartitions=2).selectExpr(*columns))
+    with without_broadcasts(spark):
+        affected = Lookup(stored.select("patient_id").distinct(), ["patient_id"])
+        compared = features.compare(stored, features.history_features(log, among=affected))
+        assert shuffle_keys(compared) == [["patient_id"]] * 3
+        expected = [("0", "added", None, 5.0), ("1", "both", 9.0, 6.0), ("2", "removed", 9.0, None)]
+        assert_same_rows(compared, [("1", "lab", *row) for row in expected])
