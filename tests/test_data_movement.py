@@ -8,8 +8,11 @@ import pytest
 from prodrome.operators import features, loading
 from prodrome.operators.joins import Lookup
 from prodrome.operators.scoring import StoredEnsemble
+from prodrome.plans.dataset import store_dataset
 from prodrome.plans.ingest import run_ingest
-from prodrome.sources.exports import ExportFormat
+from prodrome.settings import DEFAULT_TARGET
+from prodrome.sources.exports import CandidateList, ExportFormat
+from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.scratch import pin
 from tests import made_up
 from tests.support import assert_same_rows, plan_of, without_broadcasts
@@ -98,3 +101,12 @@ def test_many_patients_are_chosen_aggregated_and_compared_on_one_partitioning(sp
         assert shuffle_keys(compared) == [["patient_id"]] * 3
         expected = [("0", "added", None, 5.0), ("1", "both", 9.0, 6.0), ("2", "removed", 9.0, None)]
         assert_same_rows(compared, [("1", "lab", *row) for row in expected])
+
+
+def test_a_list_picks_from_stored_features_without_aggregating_events(spark, scattered, tmp_path):
+    entries = [{"list_name": "short", "event_source": "diagnosis", "feature": "1"}] * 2
+    data_dir = made_up.write_tables(tmp_path, {"candidate_features": entries})
+    candidates = CandidateList(f"{data_dir}/candidate_features.parquet", "short")
+    folder, log = JobFolder(spark, str(tmp_path / "output")), loading.EventLog.of(lab_events(spark, 2, "id"))
+    dataset = store_dataset(folder, lambda: log, DEFAULT_TARGET, candidates, scattered)
+    assert_same_rows(dataset.features, [("P1", "diagnosis", "1", 2.0, True)])
