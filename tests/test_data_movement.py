@@ -1,5 +1,6 @@
 """What the jobs shuffle, write and repeat on the way to their results."""
 
+import gzip
 import math
 import re
 
@@ -11,8 +12,9 @@ from prodrome.operators.scoring import StoredEnsemble
 from prodrome.plans.dataset import store_dataset
 from prodrome.plans.ingest import run_ingest
 from prodrome.settings import DEFAULT_TARGET
-from prodrome.sources.exports import CandidateList, ExportFormat
+from prodrome.sources.exports import CandidateList, ExportFormat, read_exports, write_csv_exports
 from prodrome.sources.job_folder import JobFolder
+from prodrome.sources.layouts import CODES, export_schema
 from prodrome.sources.scratch import pin
 from tests import made_up
 from tests.support import assert_same_rows, plan_of, without_broadcasts
@@ -110,3 +112,13 @@ def test_a_list_picks_from_stored_features_without_aggregating_events(spark, sca
     folder, log = JobFolder(spark, str(tmp_path / "output")), loading.EventLog.of(lab_events(spark, 2, "id"))
     dataset = store_dataset(folder, lambda: log, DEFAULT_TARGET, candidates, scattered)
     assert_same_rows(dataset.features, [("P1", "diagnosis", "1", 2.0, True)])
+
+
+def test_csv_exports_are_compressed_files_that_several_tasks_can_read(spark, tmp_path):
+    # Made-up codes, each with its row number in every field.
+    fields = [f"string(id) AS {name}" for name in export_schema(CODES).names]
+    write_csv_exports(spark, {CODES: spark.range(250_001, numPartitions=1).selectExpr(fields)}, str(tmp_path))
+    files = list(tmp_path.glob("*/part-*"))
+    assert len(files) == 2
+    assert all(gzip.decompress(file.read_bytes()).startswith(b"source_system,") for file in files)
+    assert read_exports(spark, str(tmp_path), [CODES])[CODES].count() == 250_001
