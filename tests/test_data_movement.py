@@ -3,9 +3,14 @@
 import gzip
 import math
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from prodrome.learning import TopFeatures, TrainingSet, grid_search, plain_logistic
 from prodrome.operators import features, loading
 from prodrome.operators.joins import Lookup
 from prodrome.operators.scoring import StoredEnsemble
@@ -122,3 +127,19 @@ def test_csv_exports_are_compressed_files_that_several_tasks_can_read(spark, tmp
     assert len(files) == 2
     assert all(gzip.decompress(file.read_bytes()).startswith(b"source_system,") for file in files)
     assert read_exports(spark, str(tmp_path), [CODES])[CODES].count() == 250_001
+
+
+def labelled_rows(spark, partitions):
+    """Made-up patients whose second feature tells their label."""
+    vector = array_to_vector(F.expr("array(double(id % 7), id % 2 - 0.5D)")).alias("features")
+    rows = spark.range(60, numPartitions=partitions)
+    return pin(rows.select(F.expr("string(id) AS patient_id"), F.expr("int(id % 2) AS label"), vector))
+
+
+def test_a_joint_search_ranks_features_once_per_fold_and_once_to_refit(spark):
+    stage, learner = TopFeatures(), plain_logistic(maxIter=1)
+    training = TrainingSet(labelled_rows(spark, 1), 30, 30)
+    with patch.object(TopFeatures, "_ranking", autospec=True, side_effect=TopFeatures._ranking) as ranking:
+        search = grid_search(Pipeline(stages=[stage, learner]), {stage.numFeatures: [1, 2]}, training, folds=2)
+    assert ranking.call_count == 3
+    assert_same_rows(search.table.select("numFeatures", "kept_indices"), [(1, [1]), (2, [0, 1])] * 2)
