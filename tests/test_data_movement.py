@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -143,3 +144,11 @@ def test_a_joint_search_ranks_features_once_per_fold_and_once_to_refit(spark):
         search = grid_search(Pipeline(stages=[stage, learner]), {stage.numFeatures: [1, 2]}, training, folds=2)
     assert ranking.call_count == 3
     assert_same_rows(search.table.select("numFeatures", "kept_indices"), [(1, [1]), (2, [0, 1])] * 2)
+
+
+def test_a_logistic_iteration_runs_no_more_tasks_than_there_are_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with patch.object(LogisticRegression, "_fit", autospec=True, side_effect=LogisticRegression._fit) as fit:
+        model = plain_logistic(maxIter=1).fit(labelled_rows(spark, cores + 3))
+    assert fit.call_args.args[1].rdd.getNumPartitions() == cores
+    assert model.getWeights()[0][1] > 0
