@@ -16,6 +16,12 @@ def _over_whole_record(events: DataFrame) -> DataFrame:
     return features.aggregate(events).select("patient_id", "feature", "feature_value")
 
 
+def _over_whole_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    patient_ids = inputs.export(spark, data_dir, name).select("patient_id")
+    log = loading.EventLog(inputs.events(spark, data_dir, name).where, patient_ids)
+    return features.record_features(log).select("patient_id", "feature", "feature_value")
+
+
 def diagnosis_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's number of diagnoses per code, without a history cut."""
     return _over_whole_record(inputs.diagnoses(spark, data_dir))
@@ -23,12 +29,12 @@ def diagnosis_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medication_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's number of fills per medicine, without a history cut."""
-    return _over_whole_record(inputs.events(spark, data_dir, MEDICATIONS))
+    return _over_whole_export(spark, data_dir, MEDICATIONS)
 
 
 def lab_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's mean result per lab test, without a history cut."""
-    return _over_whole_record(inputs.events(spark, data_dir, LABS))
+    return _over_whole_export(spark, data_dir, LABS)
 
 
 def vital_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from prodrome.operators.joins import Lookup
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.plans.dataset import store_dataset
 from prodrome.plans.ingest import run_ingest
+from prodrome.queries.features import lab_mean_features
 from prodrome.settings import DEFAULT_TARGET
 from prodrome.sources.exports import CandidateList, ExportFormat, read_exports, write_csv_exports
 from prodrome.sources.job_folder import JobFolder
@@ -152,3 +153,13 @@ def test_a_logistic_iteration_runs_no_more_tasks_than_there_are_cores(spark):
         model = plain_logistic(maxIter=1).fit(labelled_rows(spark, cores + 3))
     assert fit.call_args.args[1].rdd.getNumPartitions() == cores
     assert model.getWeights()[0][1] > 0
+
+
+def test_lab_means_are_aggregated_after_the_shuffle(spark, odd_data):
+    assert shuffle_keys(lab_mean_features(spark, odd_data))[0] == ["patient_id"]
+
+
+def test_a_hot_record_is_aggregated_before_the_shuffle(spark):
+    values = features.record_features(loading.EventLog.of(lab_events(spark, 10_000, "least(id, 1)")))
+    assert sum("feature" in keys for keys in shuffle_keys(values)) == 1
+    assert_same_rows(values.drop("event_source"), [("0", "0", 1, 0.0), ("1", "0", 4999, 5e3), ("1", "1", 5000, 5e3)])
