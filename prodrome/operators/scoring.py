@@ -62,13 +62,16 @@ class StoredEnsemble:
         A patient has a row only for each bag that weighs one of their features. The other bags give just their
         intercepts, so their part is that of all intercepts less that of the bags met. A patient's features are brought
         together first, so that the terms of a broadcast model, one per feature and bag, are never shuffled.
+        Grouping them, unlike repartitioning, keeps the partitions of features that are divided by patient already.
         """
         entries = F.collect_list(F.struct("bag_id", "intercept", "weight")).alias("bags")
         weights = self._weights.join(self._intercepts, "bag_id").groupBy(FEATURE_NAME).agg(entries)
-        weighted = join_by_name(features.repartition("patient_id"), weights)
-        terms = weighted.where(F.lit(self.bags > 0)).select("*", F.inline_outer("bags"))
         label = history_label() if labelled else F.lit(None).cast("int").alias("label")
-        met = terms.groupBy("patient_id", "bag_id", "intercept").agg(_margin(F.col("intercept")), label)
+        record = F.collect_list(F.struct(*FEATURE_NAME, "feature_value")).alias("record")
+        patients = features.groupBy("patient_id").agg(record, label)
+        weighted = join_by_name(patients.select("patient_id", "label", F.inline("record")), weights)
+        terms = weighted.where(F.lit(self.bags > 0)).select("*", F.inline_outer("bags"))
+        met = terms.groupBy("patient_id", "label", "bag_id", "intercept").agg(_margin(F.col("intercept")))
 
         bags = max(self.bags, 1)
         parts = {

@@ -12,11 +12,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from prodrome.learning import TopFeatures, TrainingSet, grid_search, plain_logistic
-from prodrome.operators import features, loading
+from prodrome.operators import features, joins, loading
 from prodrome.operators.joins import Lookup
 from prodrome.operators.scoring import StoredEnsemble
 from prodrome.plans.dataset import store_dataset
 from prodrome.plans.ingest import run_ingest
+from prodrome.queries import scoring
 from prodrome.queries.features import lab_mean_features
 from prodrome.settings import DEFAULT_TARGET
 from prodrome.sources.exports import CandidateList, ExportFormat, read_exports, write_csv_exports
@@ -24,7 +25,7 @@ from prodrome.sources.job_folder import JobFolder
 from prodrome.sources.layouts import CODES, export_schema
 from prodrome.sources.scratch import pin
 from tests import made_up
-from tests.support import assert_same_rows, plan_of, without_broadcasts
+from tests.support import assert_same_rows, plan_of, stated, without_broadcasts
 
 
 def test_exports_are_screened_without_being_sorted_into_folders(spark, tmp_path):
@@ -163,3 +164,39 @@ def test_a_hot_record_is_aggregated_before_the_shuffle(spark):
     values = features.record_features(loading.EventLog.of(lab_events(spark, 10_000, "least(id, 1)")))
     assert sum("feature" in keys for keys in shuffle_keys(values)) == 1
     assert_same_rows(values.drop("event_source"), [("0", "0", 1, 0.0), ("1", "0", 4999, 5e3), ("1", "1", 5000, 5e3)])
+
+
+def shuffle_sizes(rows, key):
+    """The numbers of partitions of the shuffles by this key alone."""
+    return [int(size) for size in re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rows))]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make a few thousand rows as many tasks' work as a large table is."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200, raising=False)
+
+
+@pytest.mark.parametrize("days", [None, 100])
+def test_the_tasks_that_aggregate_histories_multiply_with_the_events(spark, small_tasks, days):
+    def tasks(count):
+        code = F.expr("if(event_value = 0, '428.0', NULL)")
+        events = lab_events(spark, count, "id div 4").withColumn("icd9_code", code)
+        with without_broadcasts(spark):
+            values = features.history_features(loading.EventLog.of(events), days=days)
+            of_events, of_onsets = shuffle_sizes(values, "patient_id")
+            assert of_events == of_onsets and values.count() == count / 2 - 2
+        return of_events
+
+    assert tasks(12_000) > 2 * tasks(3_000)
+
+
+def assert_scored_in_sized_tasks(spark, data_dir, name):
+    scored = getattr(scoring, name)(spark, data_dir)
+    (tasks,) = set(shuffle_sizes(scored, "patient_id"))
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(scored, stated(name, data_dir))
+
+
+def test_rule_agreement_is_counted_in_tasks_sized_by_the_events(spark, small_data, small_tasks):
+    assert_scored_in_sized_tasks(spark, small_data, "ensemble_rule_agreement")
