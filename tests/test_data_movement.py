@@ -200,3 +200,7 @@ def assert_scored_in_sized_tasks(spark, data_dir, name):
 
 def test_rule_agreement_is_counted_in_tasks_sized_by_the_events(spark, small_data, small_tasks):
     assert_scored_in_sized_tasks(spark, small_data, "ensemble_rule_agreement")
+
+
+def test_mean_probabilities_are_taken_in_tasks_sized_by_the_events(spark, small_data, small_tasks):
+    assert_scored_in_sized_tasks(spark, small_data, "score_mean_probability")
