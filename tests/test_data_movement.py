@@ -204,3 +204,7 @@ def test_rule_agreement_is_counted_in_tasks_sized_by_the_events(spark, small_dat
 
 def test_mean_probabilities_are_taken_in_tasks_sized_by_the_events(spark, small_data, small_tasks):
     assert_scored_in_sized_tasks(spark, small_data, "score_mean_probability")
+
+
+def test_votes_are_counted_in_tasks_sized_by_the_events(spark, small_data, small_tasks):
+    assert_scored_in_sized_tasks(spark, small_data, "score_majority_vote")
