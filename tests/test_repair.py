@@ -2,9 +2,17 @@
 
 import random
 import textwrap
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 from prodrome.plans.repair import run_diagnosis_recovery, run_repair
-from tests.support import assert_same_rows, session_settings
+from prodrome.queries import jobs
+from prodrome.sources.exports import read_exports
+from prodrome.sources.layouts import EXPORT_LINES, INPATIENT
+from tests import made_up
+from tests.support import Stop, assert_same_rows, session_settings
 
 
 def written_text(output, name):
@@ -62,3 +70,24 @@ def test_unreadable_records_are_quarantined_with_their_place(spark, tmp_path):
         spark.read.parquet(str(tmp_path / "output/quarantine")),
         [("outpatient.csv", number, why, text) for number, (text, why) in enumerate(records.items(), 1) if why],
     )
+
+
+def many_small_exports(folder, count):
+    """A data folder whose files each have a broken header and one broken record without a valid date."""
+    lines = [
+        {"file_path": f"batch,{number}/encounter.csv", "line_no": line_no, "line_text": text}
+        for number in range(count)
+        for line_no, text in enumerate(["hea", "der", f"Exact,E{number},P", f" {number},x,x,x,never"], 1)
+    ]
+    return made_up.write_tables(folder, {EXPORT_LINES: lines})
+
+
+def test_many_small_exports_are_laid_out_unrepaired_in_few_files(spark, tmp_path):
+    with patch.object(jobs, "run_study", side_effect=Stop) as study, pytest.raises(Stop):
+        jobs.repair_in_place_study(spark, many_small_exports(tmp_path, 60))
+    folder = study.call_args.args[1]
+    files = list(Path(folder.removeprefix("file:"), "encounter.csv").rglob("part-*"))
+    assert len(files) <= 8
+    assert sum(len(file.read_text().splitlines()) for file in files) == 4 * 60
+    visits = read_exports(spark, folder, [INPATIENT])[INPATIENT].select("encounter_id", "patient_id", "date_text")
+    assert_same_rows(visits, [(f"E{number}", f"P{number}", "never") for number in range(60)])
