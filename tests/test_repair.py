@@ -1,5 +1,6 @@
 """Repair of real text files. Their records are made up, and broken on purpose."""
 
+import json
 import random
 import textwrap
 from pathlib import Path
@@ -8,11 +9,12 @@ from unittest.mock import patch
 import pytest
 
 from prodrome.plans.repair import run_diagnosis_recovery, run_repair
+from prodrome.plans.study import run_study
 from prodrome.queries import jobs
-from prodrome.sources.exports import read_exports
+from prodrome.sources.exports import ExportFormat, read_exports
 from prodrome.sources.layouts import EXPORT_LINES, INPATIENT
 from tests import made_up
-from tests.support import Stop, assert_same_rows, session_settings
+from tests.support import Stop, assert_same_rows, session_settings, stopping
 
 
 def written_text(output, name):
@@ -91,3 +93,19 @@ def test_many_small_exports_are_laid_out_unrepaired_in_few_files(spark, tmp_path
     assert sum(len(file.read_text().splitlines()) for file in files) == 4 * 60
     visits = read_exports(spark, folder, [INPATIENT])[INPATIENT].select("encounter_id", "patient_id", "date_text")
     assert_same_rows(visits, [(f"E{number}", f"P{number}", "never") for number in range(60)])
+
+
+def test_a_study_packs_its_repairs_into_few_files_and_keeps_each_record_s_place(spark, tmp_path):
+    data_dir, output, parquet = many_small_exports(tmp_path, 60), tmp_path / "output", ExportFormat.PARQUET
+    for stage in ("repaired_index", "quarantine"):
+        with stopping(stage, after=True):
+            broken = parquet.path(data_dir, EXPORT_LINES)
+            run_study(spark, data_dir, str(output), stored_as=parquet, broken_exports=broken)
+    files = list((output / "repaired").rglob("part-*"))
+    assert len(files) <= 8
+    assert sum(len(file.read_text().splitlines()) for file in files) == 2 * 60
+    refused = [json.loads(row.raw_row) for row in spark.read.parquet(str(output / "quarantine")).collect()]
+    assert_same_rows(
+        [(row["file_path"], row["record_no"], row["record_text"]) for row in refused],
+        [(f"batch,{number}/encounter.csv", 1, f"Exact,E{number},P{number},x,x,x,never") for number in range(60)],
+    )
