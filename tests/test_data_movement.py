@@ -5,6 +5,7 @@ import math
 import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -208,3 +209,22 @@ def test_mean_probabilities_are_taken_in_tasks_sized_by_the_events(spark, small_
 
 def test_votes_are_counted_in_tasks_sized_by_the_events(spark, small_data, small_tasks):
     assert_scored_in_sized_tasks(spark, small_data, "score_majority_vote")
+
+
+def test_visits_meet_their_codes_in_tasks_sized_by_their_number(spark, small_tasks):
+    # Made-up visits, of which the first has half of all codes.
+    visits = spark.range(3000).selectExpr("string(id) AS encounter_id", "'P1' AS patient_id", "id AS event_time")
+    codes = spark.range(-3000, 3000).selectExpr("string(greatest(id, 0)) AS encounter_id", "'1' AS icd9_code")
+    with without_broadcasts(spark):
+        paired = loading.diagnoses(visits, codes)
+        assert min(shuffle_sizes(paired, "encounter_id"), default=0) > 20
+        assert_same_rows(paired, [(str(max(at, 0)), "P1", max(at, 0), "1") for at in range(-3000, 3000)])
+
+
+def test_ingest_writes_compact_tables_and_shuffles_bare_ids_to_count_patients(spark, odd_data, tmp_path):
+    account = run_ingest(spark, odd_data, str(tmp_path), stored_as=ExportFormat.PARQUET).account()
+    shuffled = re.findall(r"Input \[(\d+)\]: .*\nArguments: hashpartitioning\(.*patient_id", plan_of(account))
+    assert set(shuffled) == {"1"}
+    largest = max(tmp_path.glob("lab/part-*"), key=lambda file: file.stat().st_size)
+    assert pq.read_metadata(largest).row_group(0).column(0).compression == "ZSTD"
+    assert_same_rows(account, stated("ingest_clinical_exports", odd_data))
