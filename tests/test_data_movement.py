@@ -16,7 +16,7 @@ from prodrome.learning import TopFeatures, TrainingSet, grid_search, plain_logis
 from prodrome.operators import features, joins, loading
 from prodrome.operators.joins import Lookup
 from prodrome.operators.scoring import StoredEnsemble
-from prodrome.plans.dataset import store_dataset
+from prodrome.plans.dataset import build_dataset, store_dataset
 from prodrome.plans.ingest import run_ingest
 from prodrome.queries import scoring
 from prodrome.queries.features import lab_mean_features
@@ -228,3 +228,11 @@ def test_ingest_writes_compact_tables_and_shuffles_bare_ids_to_count_patients(sp
     largest = max(tmp_path.glob("lab/part-*"), key=lambda file: file.stat().st_size)
     assert pq.read_metadata(largest).row_group(0).column(0).compression == "ZSTD"
     assert_same_rows(account, stated("ingest_clinical_exports", odd_data))
+
+
+def test_a_dataset_s_labels_are_read_without_its_names_and_values(spark):
+    events = lab_events(spark, 8, "id div 4").withColumn("event_source", F.lit("diagnosis"))
+    labels = build_dataset(loading.EventLog.of(events)).patients.select("patient_id", "label")
+    (columns,) = re.findall(r"ReadSchema: (.*)", plan_of(labels))
+    assert "feature" not in columns
+    assert_same_rows(labels, [("0", 0), ("1", 0)])
